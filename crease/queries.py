@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import cleaning, reports
-from crease.sources.raw import read_raw
+from crease.operators import cleaning, profiling, quality, reports
+from crease.sources.raw import read_raw, read_raw_tables
+from crease.sources.schemas import DELIVERY_KEY
 
 DEFAULT_SEASON = 2008
 
@@ -88,3 +89,74 @@ def scores_by_venue(spark: SparkSession, source_dir: str, season: int = DEFAULT_
     return reports.scores_by_venue(
         _raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "match_details"), season
     )
+
+
+# --- data quality and profiling ---------------------------------------------------------------
+
+
+def _raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+    return read_raw_tables(spark, source_dir)
+
+
+def null_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.null_check(_raw(spark, source_dir, "player_match"))
+
+
+def duplicate_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_check(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def duplicate_check_on_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_check_on_key(_raw(spark, source_dir, "ball_by_ball"), list(DELIVERY_KEY))
+
+
+def distinct_column(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.distinct_column(_raw(spark, source_dir, "match_details"), "win_type")
+
+
+def distinct_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.distinct_values(_raw(spark, source_dir, "match_details"), cap=1000)
+
+
+def top_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.top_value(_raw(spark, source_dir, "match_details"))
+
+
+def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.column_profile(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def value_frequencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    return profiling.value_frequencies(_raw(spark, source_dir, "player"), k=10)
+
+
+def table_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.table_overview(_raw_tables(spark, source_dir))
+
+
+def quality_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.quality_audit(_raw_tables(spark, source_dir))
+
+
+def replacement_char_values(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.replacement_char_values(
+        {"player": _raw(spark, source_dir, "player"), "player_match": _raw(spark, source_dir, "player_match")}
+    )
+
+
+def rows_by_team_season(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.value_counts_by_column(
+        _raw(spark, source_dir, "ball_by_ball"), ["team_batting", "team_bowling", "season"]
+    )
+
+
+def matches_without_win_type(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.rows_with_null(_raw(spark, source_dir, "match_details"), "win_type")
+
+
+def dedup_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.drop_repeated_rows(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def dedup_deliveries_on_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.drop_repeated_keys(_raw(spark, source_dir, "ball_by_ball"), list(DELIVERY_KEY))
