@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crease.operators import cleaning, profiling, quality, reports
+from crease.operators import cleaning, integrity, league, match_stats, profiling, quality, reports
 from crease.sources.raw import read_raw, read_raw_tables
 from crease.sources.schemas import DELIVERY_KEY
 
@@ -160,3 +160,108 @@ def dedup_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def dedup_deliveries_on_key(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.drop_repeated_keys(_raw(spark, source_dir, "ball_by_ball"), list(DELIVERY_KEY))
+
+
+# --- match statistics -------------------------------------------------------------------------
+
+
+def innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.innings_totals(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def batting_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.batting_scorecard(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def bowling_figures(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.bowling_figures(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def phase_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.phase_scoring(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def dismissal_types(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.dismissal_types(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def extras_conceded(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.extras_conceded(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def boundary_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.boundary_counts(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def batter_vs_bowler(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.batter_vs_bowler(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def career_batting(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.career_batting(_raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "player"))
+
+
+def wicketkeeper_dismissals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.wicketkeeper_dismissals(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def batting_partnerships(spark: SparkSession, source_dir: str) -> DataFrame:
+    return match_stats.batting_partnerships(_raw(spark, source_dir, "ball_by_ball"))
+
+
+# --- league tables ----------------------------------------------------------------------------
+
+
+def team_season_standings(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league.team_season_standings(_raw(spark, source_dir, "match_details"))
+
+
+def head_to_head(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league.head_to_head(_raw(spark, source_dir, "match_details"))
+
+
+def toss_decision_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league.toss_decision_summary(_raw(spark, source_dir, "match_details"))
+
+
+def player_of_match_awards(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league.player_of_match_awards(_raw(spark, source_dir, "match_details"))
+
+
+def captain_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league.captain_records(_raw(spark, source_dir, "player_match"))
+
+
+# --- integrity checks -------------------------------------------------------------------------
+
+
+def namesake_players(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.namesake_players(_raw(spark, source_dir, "player"))
+
+
+def orphan_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.orphan_deliveries(
+        _raw(spark, source_dir, "ball_by_ball"),
+        _raw(spark, source_dir, "match_details"),
+        _raw(spark, source_dir, "player_match"),
+    )
+
+
+def placeholder_roster_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.placeholder_roster_rows(_raw(spark, source_dir, "player_match"))
+
+
+def roster_player_mismatches(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.roster_player_mismatches(_raw(spark, source_dir, "player_match"), _raw(spark, source_dir, "player"))
+
+
+def conflicting_delivery_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.conflicting_delivery_keys(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def venue_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.venue_name_variants(_raw(spark, source_dir, "match_details"))
+
+
+def team_reference_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.team_reference_mapping(_raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "team"))
