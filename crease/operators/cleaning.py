@@ -45,6 +45,11 @@ def clean_matches(matches: DataFrame, season: int) -> DataFrame:
     )
 
 
+def clean_matches_all_seasons(matches: DataFrame) -> DataFrame:
+    """Matches of every season, with ``match_date`` as ``dd-MM-yyyy`` text."""
+    return matches.withColumn("match_date", month_first_to_day_first("match_date"))
+
+
 def valid_roster(roster: DataFrame) -> DataFrame:
     """Roster rows with a real key: the ``-1`` placeholder rows and NULL keys are dropped."""
     return roster.where(F.col("player_match_sk") != -1)

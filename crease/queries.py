@@ -11,8 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from crease.operators import cleaning, integrity, league, match_stats, profiling, quality, reports
+from crease.plans import jobs, maintenance
+from crease.session import work_dir
 from crease.sources.raw import read_raw, read_raw_tables
 from crease.sources.schemas import DELIVERY_KEY
+from crease.sources.tables import write_table
 
 DEFAULT_SEASON = 2008
 
@@ -265,3 +268,47 @@ def venue_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def team_reference_mapping(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.team_reference_mapping(_raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "team"))
+
+
+# --- storing jobs -----------------------------------------------------------------------------
+# Each run stores under a new folder inside the session's shared checkpoint folder.
+
+
+def land_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.land_raw_tables(spark, source_dir, work_dir(spark, "land_raw_tables"))
+
+
+def process_season(spark: SparkSession, source_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    return jobs.process_season(spark, source_dir, work_dir(spark, "process_season"), season)
+
+
+def publish_reports(spark: SparkSession, source_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    root = work_dir(spark, "publish_reports")
+    jobs.process_season(spark, source_dir, root, season)
+    return jobs.publish_reports(spark, root, season)
+
+
+def refresh_season(spark: SparkSession, source_dir: str, season: int = DEFAULT_SEASON) -> DataFrame:
+    return jobs.refresh_season(spark, source_dir, work_dir(spark, "refresh_season"), season)
+
+
+def backfill_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return jobs.backfill_seasons(spark, source_dir, work_dir(spark, "backfill_seasons"))
+
+
+def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    return maintenance.profile_raw_tables(spark, source_dir, work_dir(spark, "profile_raw_tables"))
+
+
+def quarantine_bad_dates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return maintenance.quarantine_bad_dates(spark, source_dir, work_dir(spark, "quarantine_bad_dates"))
+
+
+def upsert_season_matches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores the matches of every season as loaded, then merges the match list into them by
+    ``match_id``; returns the stored matches, one row per match."""
+    root = work_dir(spark, "upsert_season_matches")
+    raw = _raw(spark, source_dir, "match_details")
+    matches_path = jobs.zone_path(root, jobs.PROCESSED, "matches")
+    write_table(cleaning.clean_matches_all_seasons(raw), matches_path, "season_year", replace="table")
+    return maintenance.upsert_matches(spark, root, raw, f"{root}/_staging")

@@ -17,11 +17,12 @@ _TYPES = {
     "int": T.IntegerType(),
     "string": T.StringType(),
     "boolean": T.BooleanType(),
+    "double": T.DoubleType(),
     "decimal(10,0)": T.DecimalType(10, 0),
 }
 
 
-def _struct(spec: str) -> T.StructType:
+def schema_of(spec: str) -> T.StructType:
     """Build a nullable StructType from ``"name type, name type, ..."``."""
     fields = []
     for item in re.split(r",(?![^()]*\))", spec):
@@ -30,21 +31,21 @@ def _struct(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-TEAM_SCHEMA = _struct("team_sk bigint, team_id bigint, team_name string")
+TEAM_SCHEMA = schema_of("team_sk bigint, team_id bigint, team_name string")
 
-PLAYER_SCHEMA = _struct(
+PLAYER_SCHEMA = schema_of(
     "player_sk bigint, player_id bigint, player_name string, dob string, "
     "batting_hand string, bowling_skill string, country_name string"
 )
 
-MATCH_SCHEMA = _struct(
+MATCH_SCHEMA = schema_of(
     "match_sk bigint, match_id bigint, team1 string, team2 string, match_date string, "
     "season_year int, venue_name string, city_name string, country_name string, "
     "toss_winner string, match_winner string, toss_name string, win_type string, "
     "outcome_type string, manofmach string, win_margin int, country_id int"
 )
 
-PLAYER_MATCH_SCHEMA = _struct(
+PLAYER_MATCH_SCHEMA = schema_of(
     "player_match_sk bigint, playermatch_key decimal(10,0), match_id bigint, player_id bigint, "
     "player_name string, dob string, batting_hand string, bowling_skill string, "
     "country_name string, role_desc string, player_team string, opposit_team string, "
@@ -53,7 +54,7 @@ PLAYER_MATCH_SCHEMA = _struct(
     "player_captain string, opposit_captain string, player_keeper string, opposit_keeper string"
 )
 
-BALL_BY_BALL_SCHEMA = _struct(
+BALL_BY_BALL_SCHEMA = schema_of(
     "match_id bigint, over_id int, ball_id int, innings_no int, team_batting string, "
     "team_bowling string, striker_batting_position int, extra_type string, runs_scored int, "
     "extra_runs int, wides int, legbyes int, byes int, noballs int, penalty int, "
