@@ -9,9 +9,11 @@ folder inside the session's shared checkpoint folder and return what they read b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crease.operators import cleaning, integrity, league, match_stats, profiling, quality, reports
+from crease.operators import cleaning, integrity, league, match_stats, profiling, quality, reports, sketches
 from crease.plans import jobs, maintenance
+from crease.streaming import deliveries as streaming
 from crease.session import work_dir
 from crease.sources.raw import read_raw, read_raw_tables
 from crease.sources.schemas import DELIVERY_KEY
@@ -312,3 +314,66 @@ def upsert_season_matches(spark: SparkSession, source_dir: str) -> DataFrame:
     matches_path = jobs.zone_path(root, jobs.PROCESSED, "matches")
     write_table(cleaning.clean_matches_all_seasons(raw), matches_path, "season_year", replace="table")
     return maintenance.upsert_matches(spark, root, raw, f"{root}/_staging")
+
+
+# --- estimates --------------------------------------------------------------------------------
+
+
+def approx_distinct_batters(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_distinct_per_group(
+        _raw(spark, source_dir, "ball_by_ball"), "season", "striker", "estimated_batters"
+    )
+
+
+def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.approx_column_cardinality(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def approx_heavy_strikers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sketches.heavy_keys(_raw(spark, source_dir, "ball_by_ball"), "striker", min_share=0.01)
+
+
+def approx_match_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    deliveries = _raw(spark, source_dir, "ball_by_ball")
+    totals = deliveries.groupBy("match_id").agg(F.sum(match_stats.total_runs()).alias("total"))
+    matches = league.distinct_matches(_raw(spark, source_dir, "match_details")).select("match_id", "venue_name")
+    per_match = totals.join(matches, "match_id")
+    return sketches.quantiles_per_group(
+        per_match, "venue_name", "total", {"median_total": 0.5, "p90_total": 0.9}
+    )
+
+
+# --- streams ----------------------------------------------------------------------------------
+# Each run reads the delivery files of ``source_dir`` as a stream until all present are consumed,
+# with its checkpoint and output in a new folder inside the session's shared checkpoint folder.
+
+
+def stream_ingest_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_ingest_deliveries")
+    stream = streaming.read_delivery_stream(spark, source_dir)
+    streaming.ingest_deliveries(stream, f"{root}/deliveries", f"{root}/_checkpoint")
+    return streaming.read_ingested(spark, f"{root}/deliveries")
+
+
+def stream_innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_innings_totals")
+    stream = streaming.read_delivery_stream(spark, source_dir)
+    streaming.run_partial_aggregates(stream, streaming.innings_totals_batch, f"{root}/partials", f"{root}/_checkpoint")
+    return streaming.innings_totals_current(spark, f"{root}/partials")
+
+
+def stream_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_top_scorers")
+    reduce_batch = streaming.top_scorers_batch(
+        _raw(spark, source_dir, "match_details"), _raw(spark, source_dir, "player_match"), _raw(spark, source_dir, "player")
+    )
+    stream = streaming.read_delivery_stream(spark, source_dir)
+    streaming.run_partial_aggregates(stream, reduce_batch, f"{root}/partials", f"{root}/_checkpoint")
+    return streaming.top_scorers_current(spark, f"{root}/partials")
+
+
+def stream_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    root = work_dir(spark, "stream_null_counts")
+    stream = streaming.read_delivery_stream(spark, source_dir)
+    streaming.run_partial_aggregates(stream, streaming.null_counts_batch, f"{root}/partials", f"{root}/_checkpoint")
+    return streaming.null_counts_current(spark, f"{root}/partials")
