@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions import as_text
 from crease.operators.melt import attribute_name, column
@@ -18,6 +19,9 @@ from crease.operators.melt import attribute_name, column
 # well within 5% of the exact count.
 DISTINCT_RSD = 0.01
 
+# Buckets of the per-column HyperLogLog sketches, as a power of two: 2^14 gives about 0.8%.
+HLL_LG_BUCKETS = 14
+
 # Accuracy of the quantile sketches: rank error at most 1 / 10,000 of the rows.
 QUANTILE_ACCURACY = 10_000
 
@@ -27,12 +31,31 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, name: str)
     return df.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).cast("double").alias(name))
 
 
+def _sketch_input(c, data_type: T.DataType):
+    """A column as a distinct-count sketch takes it, with distinct values kept distinct: integers
+    as they are, booleans as 0/1, anything else as a 64-bit hash of its text (the sketch would skip
+    empty text, which is a value). NULL stays NULL and is not counted."""
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+        return c
+    if isinstance(data_type, T.BooleanType):
+        return c.cast("int")
+    return F.when(c.isNotNull(), F.xxhash64(as_text(c)))
+
+
 def approx_column_cardinality(df: DataFrame) -> DataFrame:
-    """``(attribute, estimated_distinct)`` for every column, in column order, from one pass that
-    keeps one distinct-count sketch per column."""
+    """``(attribute, estimated_distinct)`` for every column, in column order.
+
+    One pass keeps one HyperLogLog sketch (2^14 buckets, about 0.8% relative error) per column;
+    tasks merge sketches, never rows, so the cost is one scan whatever the cardinalities.
+    """
     names = list(df.columns)
     one_row = df.agg(
-        *[F.approx_count_distinct(as_text(column(df, c)), DISTINCT_RSD).alias(f"_e{i}") for i, c in enumerate(names)]
+        *[
+            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(column(df, f.name), f.dataType), HLL_LG_BUCKETS)).alias(
+                f"_e{i}"
+            )
+            for i, f in enumerate(df.schema.fields)
+        ]
     )
     slots = [f"_e{i}" for i in range(len(names))]
     melted = one_row.unpivot([], slots, "slot", "estimate").select(

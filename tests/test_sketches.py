@@ -66,3 +66,11 @@ def test_match_total_quantiles_within_rank_bounds(spark, odd_dir):
         assert row.matches == len(totals)
         for q, est in ((0.5, row.median_total), (0.9, row.p90_total)):
             assert exact_quantile(totals, q - 0.01) <= est <= exact_quantile(totals, q + 0.01)
+
+
+def test_cardinality_counts_empty_text_and_skips_null(spark):
+    from crease.operators import sketches
+
+    df = spark.createDataFrame([("", True, 1), ("a", False, None), (None, None, 1), ("a", True, 2)], "s string, b boolean, i int")
+    got = {r.attribute: r.estimated_distinct for r in sketches.approx_column_cardinality(df).collect()}
+    assert got == {"s": 2.0, "b": 2.0, "i": 2.0}
