@@ -163,3 +163,101 @@ def team_reference_mapping(deliveries: DataFrame, teams: DataFrame) -> DataFrame
             "row_count",
         )
     )
+
+
+def _batting_team_per_innings(deliveries: DataFrame, teams: DataFrame) -> DataFrame:
+    """``(match_id, innings_no, batting_team)``: the team named most often by the innings'
+    ``team_batting`` references, each resolved to a team name (id text first, then exact name)."""
+    refs = deliveries.groupBy("match_id", "innings_no", "team_batting").agg(F.count(F.lit(1)).alias("_rows"))
+    by_id = teams.groupBy(F.col("team_id").cast(T.StringType()).alias("team_batting")).agg(
+        F.min("team_name").alias("_by_id")
+    )
+    by_name = teams.groupBy(F.col("team_name").alias("team_batting")).agg(F.min("team_name").alias("_by_name"))
+    resolved = (
+        refs.join(by_id, "team_batting", "left")
+        .join(by_name, "team_batting", "left")
+        .withColumn("_team", F.coalesce("_by_id", "_by_name", "team_batting"))
+        .groupBy("match_id", "innings_no", "_team")
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+    return resolved.groupBy("match_id", "innings_no").agg(
+        F.max(F.struct(F.col("_rows"), F.col("_team"))).getField("_team").alias("batting_team")
+    )
+
+
+def match_result_consistency(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """Per match: the result the deliveries imply next to the recorded one.
+
+    The side batting first wins by the difference in runs when it scored more; the side batting
+    second wins by its wickets in hand (10 minus wickets lost) when it scored more; equal totals are
+    a tie. ``status`` is ``no_result`` (no recorded winner), ``tie`` (recorded or computed),
+    ``no_deliveries``, ``winner_mismatch`` (winners differ, ignoring case and outer spaces),
+    ``margin_mismatch`` (same winner, different kind or size of margin) or ``consistent``.
+    """
+    totals = deliveries.groupBy("match_id", "innings_no").agg(
+        F.sum(F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))).cast("long").alias("runs"),
+        F.count("player_out").alias("wickets"),
+    )
+    innings = totals.join(_batting_team_per_innings(deliveries, teams), ["match_id", "innings_no"])
+
+    def side(n: int) -> DataFrame:
+        return innings.where(F.col("innings_no") == n).select(
+            "match_id",
+            F.col("runs").alias(f"innings{n}_runs"),
+            F.col("wickets").alias(f"innings{n}_wickets"),
+            F.col("batting_team").alias(f"innings{n}_team"),
+        )
+
+    per_match = side(1).join(side(2), "match_id", "full")
+    r1, r2 = F.col("innings1_runs"), F.col("innings2_runs")
+    computed_winner = F.when(r1 > r2, F.col("innings1_team")).when(r2 > r1, F.col("innings2_team"))
+    computed_type = F.when(r1 > r2, "runs").when(r2 > r1, "wickets").when(r1 == r2, "tie")
+    computed_margin = F.when(r1 > r2, r1 - r2).when(r2 > r1, 10 - F.col("innings2_wickets"))
+    recorded_type = (
+        F.when(F.lower("win_type").isin("runs", "run"), "runs")
+        .when(F.lower("win_type") == "wickets", "wickets")
+        .when(F.lower("win_type") == "tie", "tie")
+    )
+    same_winner = F.lower(F.trim("match_winner")) == F.lower(F.trim(F.col("computed_winner")))
+    status = (
+        F.when(F.col("innings1_runs").isNull() & F.col("innings2_runs").isNull(), "no_deliveries")
+        .when(F.col("match_winner").isNull(), "no_result")
+        .when((F.col("computed_win_type") == "tie") | (recorded_type == "tie"), "tie")
+        .when(~F.coalesce(same_winner, F.lit(False)), "winner_mismatch")
+        .when(
+            ~F.coalesce(
+                (recorded_type == F.col("computed_win_type")) & (F.col("win_margin") == F.col("computed_margin")),
+                F.lit(False),
+            ),
+            "margin_mismatch",
+        )
+        .otherwise("consistent")
+    )
+    return (
+        distinct_matches(matches)
+        .select("match_id", "season_year", "match_winner", "win_type", "win_margin")
+        .join(per_match, "match_id", "left")
+        .withColumns(
+            {
+                "computed_winner": computed_winner,
+                "computed_win_type": computed_type,
+                "computed_margin": computed_margin.cast("long"),
+            }
+        )
+        .withColumn("status", status)
+        .select(
+            "match_id",
+            "season_year",
+            "innings1_team",
+            "innings1_runs",
+            "innings2_team",
+            "innings2_runs",
+            "computed_winner",
+            "match_winner",
+            "computed_win_type",
+            "win_type",
+            "computed_margin",
+            "win_margin",
+            "status",
+        )
+    )

@@ -377,3 +377,9 @@ def stream_null_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     stream = streaming.read_delivery_stream(spark, source_dir)
     streaming.run_partial_aggregates(stream, streaming.null_counts_batch, f"{root}/partials", f"{root}/_checkpoint")
     return streaming.null_counts_current(spark, f"{root}/partials")
+
+
+def match_result_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return integrity.match_result_consistency(
+        _raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "match_details"), _raw(spark, source_dir, "team")
+    )
