@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import cleaning, integrity, league, match_stats, profiling, quality, reports, sketches
+from crease.operators import cleaning, integrity, league, match_stats, models, profiling, quality, reports, sketches
 from crease.plans import jobs, maintenance
 from crease.streaming import deliveries as streaming
 from crease.session import work_dir
@@ -383,3 +383,14 @@ def match_result_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     return integrity.match_result_consistency(
         _raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "match_details"), _raw(spark, source_dir, "team")
     )
+
+
+# --- models -----------------------------------------------------------------------------------
+
+
+def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.match_winner_model(_raw(spark, source_dir, "match_details"))
+
+
+def wicket_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.wicket_probability_model(_raw(spark, source_dir, "ball_by_ball"))
