@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions import as_text
 
@@ -36,11 +37,43 @@ def melt(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     )
 
 
+def _holds_integers(data_type: T.DataType) -> bool:
+    """Types whose text is the decimal text of a 64-bit integer (booleans as 0/1)."""
+    if isinstance(data_type, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.BooleanType)):
+        return True
+    return isinstance(data_type, T.DecimalType) and data_type.scale == 0 and data_type.precision <= 18
+
+
 def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """``(pos, value, n)``: rows per column and distinct text value, NULL one value.
 
-    The count is partially aggregated on each map task before the shuffle, so a value that fills
-    a large share of the table - a season, or NULL in a sparse column - arrives as one row per
-    task, not as its rows.
+    Integer and boolean columns are grouped by their 64-bit value and only the distinct values are
+    turned into text afterwards, so the per-row work is hashing numbers, not building strings.
+    The count is partially aggregated on each map task before the shuffle, so a value that fills a
+    large share of the table - a season, or NULL in a sparse column - arrives as one row per task,
+    not as its rows.
     """
-    return melt(df, columns).groupBy("pos", "value").agg(F.count(F.lit(1)).alias("n"))
+    columns = list(df.columns if columns is None else columns)
+    fields = {f.name: f.dataType for f in df.schema.fields}
+    no_long, no_text = F.lit(None).cast("long"), F.lit(None).cast("string")
+    slots, booleans = [], []
+    for i, name in enumerate(columns):
+        data_type = fields[name]
+        if isinstance(data_type, T.BooleanType):
+            booleans.append(i)
+        if _holds_integers(data_type):
+            slot = F.struct(F.lit(i).alias("pos"), column(df, name).cast("long").alias("n_value"), no_text.alias("t_value"))
+        else:
+            slot = F.struct(F.lit(i).alias("pos"), no_long.alias("n_value"), as_text(column(df, name)).alias("t_value"))
+        slots.append(slot)
+    counted = (
+        df.select(F.inline(F.array(*slots)))
+        .groupBy("pos", "n_value", "t_value")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    number_text = F.col("n_value").cast("string")
+    if booleans:
+        number_text = F.when(
+            F.col("pos").isin(booleans), F.when(F.col("n_value") == 1, "true").when(F.col("n_value") == 0, "false")
+        ).otherwise(number_text)
+    return counted.select("pos", F.coalesce(F.col("t_value"), number_text).alias("value"), "n")

@@ -70,7 +70,7 @@ def distinct_values(df: DataFrame, cap: int = 1000) -> DataFrame:
     shuffle, so a near-unique column sends at most ``cap`` values per task.
     """
     names = list(df.columns)
-    distinct = melt(df).distinct()
+    distinct = value_counts(df).select("pos", "value")
     order = Window.partitionBy("pos").orderBy(F.col("value").asc_nulls_first())
     return (
         distinct.withColumn("_rank", F.row_number().over(order))
