@@ -38,7 +38,9 @@ def _log_loss(label: Column, p: Column) -> Column:
     return -(label * F.log(p) + (1 - label) * F.log(1 - p))
 
 
-def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str) -> Pipeline:
+def _categorical_pipeline(
+    categorical: list[str], numeric: list[str], label: str, weight: str | None = None
+) -> Pipeline:
     indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in categorical]
     encoder = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in categorical],
@@ -47,6 +49,8 @@ def _categorical_pipeline(categorical: list[str], numeric: list[str], label: str
     )
     assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in categorical] + numeric, outputCol="features")
     model = LogisticRegression(featuresCol="features", labelCol=label, maxIter=50, regParam=0.01)
+    if weight:
+        model = model.setWeightCol(weight)
     return Pipeline(stages=[*indexers, encoder, assembler, model])
 
 
@@ -97,26 +101,35 @@ def match_winner_model(matches: DataFrame, holdout_seasons: int = 2) -> DataFram
 
 
 def wicket_features(deliveries: DataFrame) -> DataFrame:
-    """One row per delivery with its match situation and the label ``wicket`` (a batter is out).
+    """One row per distinct delivery with its match situation, the label ``wicket`` (a batter is
+    out) and ``weight``, the number of rows it stands for.
 
-    Runs and wickets before the delivery come from a running sum over the innings, ordered by
-    over and ball; the window is partitioned by innings, so each task holds a few hundred rows.
+    Identical deliveries are collapsed first, so the running runs and wickets of the innings
+    (ordered by over and ball) are computed over distinct deliveries - a window group is at most
+    the few hundred deliveries of one innings however many copies arrive - and repeats keep their
+    weight in the fit.
     """
+    keys = [
+        "season", "match_id", "innings_no", "over_id", "ball_id", "striker", "non_striker",
+        "striker_batting_position", "runs_scored", "extra_runs", "player_out",
+    ]
+    steps = deliveries.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("weight"))
     innings = Window.partitionBy("match_id", "innings_no").orderBy(
         "over_id", "ball_id", "striker", "non_striker", "runs_scored", "extra_runs", "player_out"
     )
     before = innings.rowsBetween(Window.unboundedPreceding, -1)
     wicket = F.col("player_out").isNotNull().cast("double")
-    return deliveries.select(
+    return steps.select(
         "season",
         F.col("innings_no").cast("double").alias("innings"),
         F.col("over_id").cast("double").alias("over"),
         F.least(F.col("ball_id"), F.lit(6)).cast("double").alias("ball"),
         F.coalesce(F.col("striker_batting_position"), F.lit(0)).cast("double").alias("batting_position"),
         innings_phase(F.col("over_id")).alias("phase"),
-        F.coalesce(F.sum(total_runs()).over(before), F.lit(0)).cast("double").alias("runs_before"),
-        F.coalesce(F.sum(wicket).over(before), F.lit(0.0)).alias("wickets_before"),
+        F.coalesce(F.sum(total_runs() * F.col("weight")).over(before), F.lit(0)).cast("double").alias("runs_before"),
+        F.coalesce(F.sum(wicket * F.col("weight")).over(before), F.lit(0.0)).alias("wickets_before"),
         wicket.alias("wicket"),
+        "weight",
     ).where(F.col("season").isNotNull())
 
 
@@ -128,19 +141,19 @@ def wicket_probability_model(deliveries: DataFrame, holdout_seasons: int = 2) ->
     train = features.where(~F.col("season").isin(held_out))
     test = features.where(F.col("season").isin(held_out))
     pipeline = _categorical_pipeline(
-        ["phase"], ["innings", "over", "ball", "batting_position", "runs_before", "wickets_before"], "wicket"
+        ["phase"], ["innings", "over", "ball", "batting_position", "runs_before", "wickets_before"], "wicket", "weight"
     )
     fitted = pipeline.fit(train)
     features.unpersist()
     scored = fitted.transform(test)
     p = vector_to_array("probability")[1]
     return (
-        scored.select("season", "phase", "wicket", p.alias("p"))
+        scored.select("season", "phase", "wicket", "weight", p.alias("p"))
         .groupBy("season", "phase")
         .agg(
-            F.count(F.lit(1)).alias("deliveries"),
-            F.avg("wicket").alias("observed_wicket_rate"),
-            F.avg("p").alias("predicted_wicket_rate"),
-            F.avg(_log_loss(F.col("wicket"), F.col("p"))).alias("log_loss"),
+            F.sum("weight").cast("long").alias("deliveries"),
+            (F.sum(F.col("wicket") * F.col("weight")) / F.sum("weight")).alias("observed_wicket_rate"),
+            (F.sum(F.col("p") * F.col("weight")) / F.sum("weight")).alias("predicted_wicket_rate"),
+            (F.sum(_log_loss(F.col("wicket"), F.col("p")) * F.col("weight")) / F.sum("weight")).alias("log_loss"),
         )
     )

@@ -56,3 +56,13 @@ def test_models_on_league_tables(spark, sf_small):
     for r in wickets:
         assert 0.0 <= r.predicted_wicket_rate <= 1.0
         assert abs(r.predicted_wicket_rate - r.observed_wicket_rate) < 0.1
+
+
+def test_wicket_model_counts_every_delivery_row(spark, odd_dir):
+    from crease.sources.raw import read_raw
+
+    raw = read_raw(spark, odd_dir, "ball_by_ball")
+    result = queries.wicket_probability_model(spark, odd_dir).collect()
+    seasons = {r.season for r in result}
+    expected = raw.where(raw.season.isin(list(seasons))).count()
+    assert sum(r.deliveries for r in result) == expected
