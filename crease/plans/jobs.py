@@ -99,15 +99,27 @@ def _counts(spark: SparkSession, rows: list[tuple[str, str, DataFrame]]) -> Data
 
 def land_raw_tables(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Store each raw file, bound to its fixed schema by position, unchanged in zone ``raw``,
-    replacing an earlier copy."""
+    replacing an earlier copy.
+
+    Matches, roster and deliveries are laid out by season (rows and values unchanged), so a later
+    load of one season reads only that season's files.
+    """
     stored = []
     for table in schemas.RAW_TABLES:
         path = zone_path(root, RAW, table.name)
-        write_table(read_raw(spark, source_dir, table.name, fmt), path)
+        write_table(read_raw(spark, source_dir, table.name, fmt), path, table.season_column, replace="table")
         stored.append((RAW, table.name, read_table(spark, path, table.schema)))
     return _counts(spark, stored)
 
 
+def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The raw tables stored by :func:`land_raw_tables`, in their fixed column order."""
+    return {
+        t.name: read_table(spark, zone_path(root, RAW, t.name), t.schema, partition_by=t.season_column)
+        for t in schemas.RAW_TABLES
+    }
+
+
 def _processed(spark: SparkSession, root: str, table: schemas.RawTable, season: int | None) -> DataFrame:
     return read_table(
         spark,
@@ -123,15 +135,22 @@ def processed_tables(spark: SparkSession, root: str, season: int | None = None)
     return {t.processed_name: _processed(spark, root, t, season) for t in schemas.RAW_TABLES}
 
 
-def process_season(spark: SparkSession, source_dir: str, root: str, season: int, fmt: str = "parquet") -> DataFrame:
+def process_season(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    season: int,
+    fmt: str = "parquet",
+    raw_tables: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Load one season: clean the raw files and store the five processed tables.
 
     Teams and players are replaced whole; matches, roster and deliveries are partitioned by season
     and only season ``season`` is replaced. A season with no matches is refused before anything is
-    written.
+    written. ``raw_tables`` (for example the landed tables) replaces reading ``source_dir``.
     """
     season = cleaning.check_season(season)
-    raw = {t.name: read_raw(spark, source_dir, t.name, fmt) for t in schemas.RAW_TABLES}
+    raw = raw_tables or {t.name: read_raw(spark, source_dir, t.name, fmt) for t in schemas.RAW_TABLES}
     if raw["match_details"].where(F.col("season_year") == season).isEmpty():
         raise ValueError(f"season {season} has no matches; nothing was written")
 
@@ -165,13 +184,20 @@ def publish_reports(spark: SparkSession, root: str, season: int) -> DataFrame:
     return _counts(spark, stored)
 
 
-def refresh_season(spark: SparkSession, source_dir: str, root: str, season: int, fmt: str = "parquet") -> DataFrame:
+def refresh_season(
+    spark: SparkSession,
+    source_dir: str,
+    root: str,
+    season: int,
+    fmt: str = "parquet",
+    raw_tables: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Load a season, then publish its reports only if the load succeeded.
 
     If the load raises, nothing is published and the stored reports stay as they were. Returns the
     rows of the load followed by the rows of the publication.
     """
-    loaded = process_season(spark, source_dir, root, season, fmt)
+    loaded = process_season(spark, source_dir, root, season, fmt, raw_tables)
     published = publish_reports(spark, root, season)
     return spark.createDataFrame(loaded.collect() + published.collect(), COUNT_SCHEMA)
 
@@ -196,6 +222,9 @@ def backfill_seasons(spark: SparkSession, source_dir: str, root: str, fmt: str =
     """Refresh every season of the raw match list, recording each finished season so that a rerun
     after a stop skips them and completes the rest.
 
+    The raw files are first landed once, laid out by season, so each season's load reads only its
+    own files instead of scanning the raw deliveries once per season.
+
     Returns one row per season and stored table, read back after the run: ``season_year``, zone,
     table_name and that season's rows (for teams and players, the whole table).
     """
@@ -208,10 +237,12 @@ def backfill_seasons(spark: SparkSession, source_dir: str, root: str, fmt: str =
         .collect()
     )
     done = finished_seasons(spark, root)
-    for season in seasons:
-        if season in done:
-            continue
-        refresh_season(spark, source_dir, root, season, fmt)
+    remaining = [s for s in seasons if s not in done]
+    if remaining:
+        land_raw_tables(spark, source_dir, root, fmt)
+        landed = landed_tables(spark, root)
+    for season in remaining:
+        refresh_season(spark, source_dir, root, season, fmt, landed)
         spark.createDataFrame([(season,)], FINISHED_SCHEMA).write.mode("append").parquet(_finished_path(root))
     return stored_counts_by_season(spark, root, seasons)
 

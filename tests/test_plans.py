@@ -110,3 +110,13 @@ def test_raw_tables_bind_by_position_without_extra_casts(spark, sf_tiny):
     plan = plan_of(read_raw(spark, sf_tiny, "ball_by_ball").where("season = 2010").select("match_id"))
     assert "try_cast" not in plan.lower()
     assert "EqualTo(season,2010)" in plan
+
+
+def test_landed_raw_season_read_prunes_partitions(spark, sf_tiny):
+    from crease.operators.cleaning import clean_deliveries
+
+    root = tempfile.mkdtemp(prefix="crease-plan-")
+    jobs.land_raw_tables(spark, sf_tiny, root)
+    season = clean_deliveries(jobs.landed_tables(spark, root)["ball_by_ball"], 2011)
+    plan = plan_of(season)
+    assert re.search(r"PartitionFilters: \[.*\(season#\d+ = 2011\)", plan), plan

@@ -47,7 +47,7 @@ def test_typed_read_edge_cases(spark):
         (4, True, None, None),
         (5, False, 3, "Cy"),
         (6, True, 4, 'Smith, J "Jr"'),
-        (None, False, 7, "�bad byte"),
+        (None, False, 7, "\ufffdbad byte"),
     ]
 
 
