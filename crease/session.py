@@ -42,7 +42,11 @@ def build_session(
 
 
 def _is_local(spark: SparkSession) -> bool:
-    master = spark.conf.get("spark.master", "") or ""
+    master = spark.conf.get("spark.master", None) or ""
+    try:
+        master = spark.sparkContext.master or master
+    except Exception:
+        pass
     return master.startswith("local")
 
 
@@ -52,13 +56,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
     When none is configured and the session is local, a fresh folder is created and set; on a
     cluster a missing setting is an error, because a machine-local folder is not shared.
     """
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None
+    current = (sc.getCheckpointDir() if sc else None) or spark.conf.get("spark.checkpoint.dir", None)
     if current:
         return current.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     folder = tempfile.mkdtemp(prefix="crease-checkpoint-")
+    if sc is None:
+        return folder
     sc.setCheckpointDir(folder)
     return (sc.getCheckpointDir() or folder).rstrip("/")
 
