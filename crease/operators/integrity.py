@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from crease.functions import normalise_name
 from crease.operators.cleaning import valid_roster
 from crease.operators.league import distinct_matches
+from crease.operators.match_stats import team_per_innings
 from crease.sources.schemas import DELIVERY_KEY
 
 PLAYER_ATTRIBUTES = ("player_name", "dob", "batting_hand", "bowling_skill", "country_name")
@@ -165,26 +166,6 @@ def team_reference_mapping(deliveries: DataFrame, teams: DataFrame) -> DataFrame
     )
 
 
-def _batting_team_per_innings(deliveries: DataFrame, teams: DataFrame) -> DataFrame:
-    """``(match_id, innings_no, batting_team)``: the team named most often by the innings'
-    ``team_batting`` references, each resolved to a team name (id text first, then exact name)."""
-    refs = deliveries.groupBy("match_id", "innings_no", "team_batting").agg(F.count(F.lit(1)).alias("_rows"))
-    by_id = teams.groupBy(F.col("team_id").cast(T.StringType()).alias("team_batting")).agg(
-        F.min("team_name").alias("_by_id")
-    )
-    by_name = teams.groupBy(F.col("team_name").alias("team_batting")).agg(F.min("team_name").alias("_by_name"))
-    resolved = (
-        refs.join(by_id, "team_batting", "left")
-        .join(by_name, "team_batting", "left")
-        .withColumn("_team", F.coalesce("_by_id", "_by_name", "team_batting"))
-        .groupBy("match_id", "innings_no", "_team")
-        .agg(F.sum("_rows").alias("_rows"))
-    )
-    return resolved.groupBy("match_id", "innings_no").agg(
-        F.max(F.struct(F.col("_rows"), F.col("_team"))).getField("_team").alias("batting_team")
-    )
-
-
 def match_result_consistency(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
     """Per match: the result the deliveries imply next to the recorded one.
 
@@ -198,7 +179,8 @@ def match_result_consistency(deliveries: DataFrame, matches: DataFrame, teams: D
         F.sum(F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))).cast("long").alias("runs"),
         F.count("player_out").alias("wickets"),
     )
-    innings = totals.join(_batting_team_per_innings(deliveries, teams), ["match_id", "innings_no"])
+    batting = team_per_innings(deliveries, teams).withColumnRenamed("team", "batting_team")
+    innings = totals.join(batting, ["match_id", "innings_no"])
 
     def side(n: int) -> DataFrame:
         return innings.where(F.col("innings_no") == n).select(

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crease.functions import percent
 from crease.operators.cleaning import valid_roster
+from crease.operators.match_stats import innings_totals, team_per_innings
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
@@ -98,3 +99,45 @@ def captain_records(roster: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("matches"),
         F.count_if(F.col("won")).alias("wins"),
     )
+
+
+def season_points_table(deliveries: DataFrame, matches: DataFrame, teams: DataFrame) -> DataFrame:
+    """League table per season with points and net run rate.
+
+    ``points`` is 2 per win and 1 per match without result. ``net_run_rate`` is runs scored per
+    over faced minus runs conceded per over bowled, over every innings the team batted or bowled in
+    that season's matches (overs are legal balls / 6), rounded to 3 places; NULL before any ball.
+    Teams in deliveries are resolved to names as the result check resolves them.
+    """
+    keys = ["match_id", "innings_no"]
+    seasons = distinct_matches(matches).select("match_id", "season_year")
+    innings = (
+        innings_totals(deliveries)
+        .join(team_per_innings(deliveries, teams, "team_batting").withColumnRenamed("team", "batting"), keys)
+        .join(team_per_innings(deliveries, teams, "team_bowling").withColumnRenamed("team", "bowling"), keys)
+        .join(seasons, "match_id")
+    )
+    scored = innings.groupBy("season_year", F.col("batting").alias("team")).agg(
+        F.sum("total_runs").alias("runs_for"), F.sum("legal_balls").alias("balls_faced")
+    )
+    conceded = innings.groupBy("season_year", F.col("bowling").alias("team")).agg(
+        F.sum("total_runs").alias("runs_against"), F.sum("legal_balls").alias("balls_bowled")
+    )
+    rate_for = F.try_divide(F.col("runs_for") * 6, F.col("balls_faced"))
+    rate_against = F.try_divide(F.col("runs_against") * 6, F.col("balls_bowled"))
+    return (
+        team_season_standings(matches)
+        .join(scored, ["season_year", "team"], "left")
+        .join(conceded, ["season_year", "team"], "left")
+        .select(
+            "season_year",
+            "team",
+            "played",
+            "won",
+            "lost",
+            "no_result",
+            (F.col("won") * 2 + F.col("no_result")).alias("points"),
+            F.round(rate_for - rate_against, 3).alias("net_run_rate"),
+        )
+        .orderBy(F.asc("season_year"), F.desc("points"), F.desc_nulls_last("net_run_rate"), F.asc("team"))
+    )

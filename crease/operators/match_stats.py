@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from crease.functions import round_half_up_ratio
 
@@ -263,3 +264,24 @@ def batting_partnerships(deliveries: DataFrame) -> DataFrame:
         "runs",
         "deliveries",
     )
+
+
+def team_per_innings(deliveries: DataFrame, teams: DataFrame, column: str = "team_batting") -> DataFrame:
+    """``(match_id, innings_no, team)``: the team named most often by the innings' references in
+    ``column`` (``team_batting`` or ``team_bowling``), each resolved to a team name - id text
+    first, then exact name, else the text as it stands."""
+    refs = deliveries.groupBy("match_id", "innings_no", F.col(column).alias("ref")).agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    by_id = teams.groupBy(F.col("team_id").cast(T.StringType()).alias("ref")).agg(F.min("team_name").alias("_by_id"))
+    by_name = teams.groupBy(F.col("team_name").alias("ref")).agg(F.min("team_name").alias("_by_name"))
+    resolved = (
+        refs.join(by_id, "ref", "left")
+        .join(by_name, "ref", "left")
+        .withColumn("_team", F.coalesce("_by_id", "_by_name", "ref"))
+        .groupBy("match_id", "innings_no", "_team")
+        .agg(F.sum("_rows").alias("_rows"))
+    )
+    return resolved.groupBy("match_id", "innings_no").agg(
+        F.max(F.struct(F.col("_rows"), F.col("_team"))).getField("_team").alias("team")
+    )

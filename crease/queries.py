@@ -394,3 +394,9 @@ def match_winner_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def wicket_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.wicket_probability_model(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def season_points_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return league.season_points_table(
+        _raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "match_details"), _raw(spark, source_dir, "team")
+    )

@@ -32,6 +32,7 @@ NAMES = [
     "conflicting_delivery_keys",
     "venue_name_variants",
     "team_reference_mapping",
+    "season_points_table",
 ]
 
 
