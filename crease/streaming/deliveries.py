@@ -21,6 +21,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from crease.functions import is_null_like, month_first_to_day_first
 from crease.operators import match_stats, reports
@@ -40,25 +41,37 @@ def read_delivery_stream(spark: SparkSession, source_dir: str, max_files_per_tri
     return bind_by_position(reader.parquet(source_dir), BALL_BY_BALL)
 
 
-def ingest_deliveries(stream: DataFrame, table_path: str, checkpoint: str) -> None:
+def _run(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:
+    """Start ``writer``. Without ``trigger`` it consumes the input available now and returns when
+    done; with one (for example ``{"processingTime": "1 minute"}``) it keeps running and the
+    query is returned to the caller."""
+    writer = writer.trigger(**(trigger or {"availableNow": True}))
+    query = writer.start(path) if path else writer.start()
+    if trigger is None:
+        query.awaitTermination()
+        return None
+    return query
+
+
+def ingest_deliveries(
+    stream: DataFrame, table_path: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery | None:
     """Append each distinct whole delivery row once to the deliveries table at ``table_path``,
     partitioned by season, with ``match_date`` rewritten as ``dd-MM-yyyy`` text.
 
     Repeats are recognised on the raw columns, before the date is rewritten, so two rows that
-    differ only in how their date is written both stay. Runs until the input available now is
-    consumed; rerunning with the same ``checkpoint`` continues where the last run stopped.
+    differ only in how their date is written both stay. Rerunning with the same ``checkpoint``
+    continues where the last run stopped.
     """
     distinct = stream.dropDuplicates()
     cleaned = distinct.withColumn("match_date", month_first_to_day_first("match_date"))
-    query = (
+    writer = (
         cleaned.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
         .partitionBy(BALL_BY_BALL.season_column)
         .outputMode("append")
-        .trigger(availableNow=True)
-        .start(table_path)
     )
-    query.awaitTermination()
+    return _run(writer, trigger, table_path)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
@@ -71,20 +84,16 @@ def run_partial_aggregates(
     reduce_batch: Callable[[DataFrame], DataFrame],
     partials_path: str,
     checkpoint: str,
-) -> None:
+    trigger: dict | None = None,
+) -> StreamingQuery | None:
     """Reduce every micro-batch with ``reduce_batch`` and store the result under
     ``partials_path/batch=<id>``, replacing an earlier attempt of the same batch."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         reduce_batch(batch).write.mode("overwrite").parquet(f"{partials_path}/batch={batch_id}")
 
-    query = (
-        stream.writeStream.foreachBatch(write_batch)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger)
 
 
 def _partials(spark: SparkSession, partials_path: str) -> DataFrame:

@@ -96,3 +96,20 @@ def test_ingest_keeps_rows_that_differ_only_in_date_text(spark):
     streaming.ingest_deliveries(stream, str(work / "t"), str(work / "ck"))
     dates = sorted(r.match_date for r in streaming.read_ingested(spark, str(work / "t")).collect())
     assert dates == ["08-04-2008", "08-04-2008"]
+
+
+def test_continuous_trigger_returns_a_running_query(spark, odd_dir):
+    _, files = _split_deliveries(spark, odd_dir, 2)
+    inbox = Path(tempfile.mkdtemp(prefix="crease-inbox-"))
+    work = Path(tempfile.mkdtemp(prefix="crease-live-"))
+    _arrive(files, inbox, range(0, 2))
+    stream = streaming.read_delivery_stream(spark, str(inbox))
+    query = streaming.run_partial_aggregates(
+        stream, streaming.innings_totals_batch, str(work / "partials"), str(work / "ck"), {"processingTime": "1 second"}
+    )
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = streaming.innings_totals_current(spark, str(work / "partials"))
+    assert_same_result(result, odd_dir, sql_text("innings_totals"))
