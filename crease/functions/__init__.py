@@ -3,7 +3,7 @@
 Every function here returns a built-in Spark ``Column``; nothing runs Python on executors.
 """
 
-from crease.functions.dates import is_bad_month_first_date, month_first_to_day_first
+from crease.functions.dates import is_bad_month_first_date, month_first_to_date, month_first_to_day_first
 from crease.functions.numbers import percent, percent_label, round_half_up_ratio
 from crease.functions.text import (
     NULL_LIKE_TOKENS,
@@ -20,6 +20,7 @@ __all__ = [
     "as_text",
     "is_bad_month_first_date",
     "is_null_like",
+    "month_first_to_date",
     "month_first_to_day_first",
     "normalise_name",
     "percent",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crease.functions import month_first_to_day_first, strip_replacement_char
+from crease.functions import month_first_to_date, month_first_to_day_first, strip_replacement_char
 
 
 def check_season(season: int) -> int:
@@ -22,27 +22,35 @@ def check_season(season: int) -> int:
     return season
 
 
-def _player_fixes(df: DataFrame) -> DataFrame:
+def _date_fix(column: str, dates: str):
+    """The rewritten date column: ``dd-MM-yyyy`` text (``dates="text"``, the stored format) or a
+    ``DateType`` value (``dates="date"``, which sorts by time)."""
+    if dates == "text":
+        return month_first_to_day_first(column)
+    if dates == "date":
+        return month_first_to_date(column)
+    raise ValueError("dates must be 'text' or 'date'")
+
+
+def _player_fixes(df: DataFrame, dates: str = "text") -> DataFrame:
     return df.withColumns(
         {
-            "dob": month_first_to_day_first("dob"),
+            "dob": _date_fix("dob", dates),
             "batting_hand": strip_replacement_char("batting_hand"),
             "bowling_skill": strip_replacement_char("bowling_skill"),
         }
     )
 
 
-def clean_players(players: DataFrame) -> DataFrame:
+def clean_players(players: DataFrame, dates: str = "text") -> DataFrame:
     """Birth dates to ``dd-MM-yyyy`` text; U+FFFD removed from batting and bowling styles."""
-    return _player_fixes(players)
+    return _player_fixes(players, dates)
 
 
-def clean_matches(matches: DataFrame, season: int) -> DataFrame:
+def clean_matches(matches: DataFrame, season: int, dates: str = "text") -> DataFrame:
     """One season of matches, with ``match_date`` as ``dd-MM-yyyy`` text."""
     season = check_season(season)
-    return matches.where(F.col("season_year") == season).withColumn(
-        "match_date", month_first_to_day_first("match_date")
-    )
+    return matches.where(F.col("season_year") == season).withColumn("match_date", _date_fix("match_date", dates))
 
 
 def clean_matches_all_seasons(matches: DataFrame) -> DataFrame:
@@ -55,18 +63,16 @@ def valid_roster(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("player_match_sk") != -1)
 
 
-def clean_player_matches(roster: DataFrame, season: int) -> DataFrame:
+def clean_player_matches(roster: DataFrame, season: int, dates: str = "text") -> DataFrame:
     """One season of the roster without placeholder rows, with the player fixes applied."""
     season = check_season(season)
-    return _player_fixes(valid_roster(roster.where(F.col("season_year") == season)))
+    return _player_fixes(valid_roster(roster.where(F.col("season_year") == season)), dates)
 
 
-def clean_deliveries(deliveries: DataFrame, season: int) -> DataFrame:
+def clean_deliveries(deliveries: DataFrame, season: int, dates: str = "text") -> DataFrame:
     """One season of deliveries with ``match_date`` as ``dd-MM-yyyy`` text.
 
     ``matchdatesk`` is already ``yyyyMMdd`` and is kept as it is.
     """
     season = check_season(season)
-    return deliveries.where(F.col("season") == season).withColumn(
-        "match_date", month_first_to_day_first("match_date")
-    )
+    return deliveries.where(F.col("season") == season).withColumn("match_date", _date_fix("match_date", dates))

@@ -72,3 +72,22 @@ def test_percent_rounds_half_up(spark, n, d, want):
 
 def test_ratio_by_zero_is_null(spark):
     assert spark.range(1).select(round_half_up_ratio(F.lit(1), F.lit(0)).alias("r")).collect()[0].r is None
+
+
+def test_dates_as_date_values(spark):
+    import datetime
+
+    from crease.functions import month_first_to_date
+    from crease.operators.cleaning import clean_players
+    from crease.sources.schemas import PLAYER_SCHEMA
+
+    df = spark.createDataFrame([(d,) for d, _ in DATES], "d string")
+    got = [r.out for r in df.select(month_first_to_date("d").alias("out")).collect()]
+    want = [datetime.datetime.strptime(w, "%d-%m-%Y").date() if w else None for _, w in DATES]
+    assert got == want
+    players = spark.createDataFrame([(0, 1, "Asha", "4/8/1985", None, None, None)], PLAYER_SCHEMA)
+    cleaned = clean_players(players, dates="date")
+    assert dict(cleaned.dtypes)["dob"] == "date"
+    assert cleaned.collect()[0].dob == datetime.date(1985, 4, 8)
+    with pytest.raises(ValueError):
+        clean_players(players, dates="iso")
