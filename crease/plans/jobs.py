@@ -9,6 +9,7 @@ target, so a job stopped at any point and run again ends with the same tables as
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -97,6 +98,22 @@ def _counts(spark: SparkSession, rows: list[tuple[str, str, DataFrame]]) -> Data
     return spark.createDataFrame(result.collect(), COUNT_SCHEMA)
 
 
+def run_together(actions: list[Callable[[], None]]) -> None:
+    """Run independent Spark actions as concurrent jobs and wait for all of them.
+
+    Small jobs (one season of one table) do not fill a cluster on their own; submitted together they
+    share it. The first failure is raised once every action has finished.
+    """
+    if len(actions) <= 1:
+        for action in actions:
+            action()
+        return
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        futures = [pool.submit(action) for action in actions]
+    for future in futures:
+        future.result()
+
+
 def land_raw_tables(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Store each raw file, bound to its fixed schema by position, unchanged in zone ``raw``,
     replacing an earlier copy.
@@ -104,11 +121,12 @@ def land_raw_tables(spark: SparkSession, source_dir: str, root: str, fmt: str =
     Matches, roster and deliveries are laid out by season (rows and values unchanged), so a later
     load of one season reads only that season's files.
     """
-    stored = []
-    for table in schemas.RAW_TABLES:
+    def store(table: schemas.RawTable) -> Callable[[], None]:
         path = zone_path(root, RAW, table.name)
-        write_table(read_raw(spark, source_dir, table.name, fmt), path, table.season_column, replace="table")
-        stored.append((RAW, table.name, read_table(spark, path, table.schema)))
+        return lambda: write_table(read_raw(spark, source_dir, table.name, fmt), path, table.season_column, replace="table")
+
+    run_together([store(t) for t in schemas.RAW_TABLES])
+    stored = [(RAW, t.name, read_table(spark, zone_path(root, RAW, t.name), t.schema)) for t in schemas.RAW_TABLES]
     return _counts(spark, stored)
 
 
@@ -161,12 +179,13 @@ def process_season(
         "player_matches": cleaning.clean_player_matches(raw["player_match"], season),
         "deliveries": cleaning.clean_deliveries(raw["ball_by_ball"], season),
     }
-    for table in schemas.RAW_TABLES:
+    def store(table: schemas.RawTable) -> Callable[[], None]:
         path = zone_path(root, PROCESSED, table.processed_name)
         if table.season_column:
-            write_table(cleaned[table.processed_name], path, table.season_column, seasons=[season])
-        else:
-            write_table(cleaned[table.processed_name], path)
+            return lambda: write_table(cleaned[table.processed_name], path, table.season_column, seasons=[season])
+        return lambda: write_table(cleaned[table.processed_name], path)
+
+    run_together([store(t) for t in schemas.RAW_TABLES])
     stored = processed_tables(spark, root, season)
     return _counts(spark, [(PROCESSED, name, df) for name, df in stored.items()])
 
@@ -176,11 +195,20 @@ def publish_reports(spark: SparkSession, root: str, season: int) -> DataFrame:
     each as ``report1`` to ``report5``, partitioned by season, replacing only that season."""
     season = cleaning.check_season(season)
     tables = processed_tables(spark, root, season)
-    stored = []
-    for report in REPORTS:
+
+    def store(report: Report) -> Callable[[], None]:
         path = zone_path(root, PRESENTATION, report.table_name)
-        write_table(report.compute(tables, season), path, "season_year", seasons=[season])
-        stored.append((PRESENTATION, report.table_name, read_table(spark, path, report.schema, "season_year", season)))
+        return lambda: write_table(report.compute(tables, season), path, "season_year", seasons=[season])
+
+    run_together([store(r) for r in REPORTS])
+    stored = [
+        (
+            PRESENTATION,
+            r.table_name,
+            read_table(spark, zone_path(root, PRESENTATION, r.table_name), r.schema, "season_year", season),
+        )
+        for r in REPORTS
+    ]
     return _counts(spark, stored)
 
 
