@@ -160,12 +160,15 @@ def process_season(
     season: int,
     fmt: str = "parquet",
     raw_tables: dict[str, DataFrame] | None = None,
+    dimensions: bool = True,
 ) -> DataFrame:
     """Load one season: clean the raw files and store the five processed tables.
 
     Teams and players are replaced whole; matches, roster and deliveries are partitioned by season
     and only season ``season`` is replaced. A season with no matches is refused before anything is
-    written. ``raw_tables`` (for example the landed tables) replaces reading ``source_dir``.
+    written. ``raw_tables`` (for example the landed tables) replaces reading ``source_dir``;
+    ``dimensions=False`` leaves teams and players as stored, for loads that share one refresh of
+    them.
     """
     season = cleaning.check_season(season)
     raw = raw_tables or {t.name: read_raw(spark, source_dir, t.name, fmt) for t in schemas.RAW_TABLES}
@@ -185,7 +188,7 @@ def process_season(
             return lambda: write_table(cleaned[table.processed_name], path, table.season_column, seasons=[season])
         return lambda: write_table(cleaned[table.processed_name], path)
 
-    run_together([store(t) for t in schemas.RAW_TABLES])
+    run_together([store(t) for t in schemas.RAW_TABLES if dimensions or t.season_column])
     stored = processed_tables(spark, root, season)
     return _counts(spark, [(PROCESSED, name, df) for name, df in stored.items()])
 
@@ -219,13 +222,14 @@ def refresh_season(
     season: int,
     fmt: str = "parquet",
     raw_tables: dict[str, DataFrame] | None = None,
+    dimensions: bool = True,
 ) -> DataFrame:
     """Load a season, then publish its reports only if the load succeeded.
 
     If the load raises, nothing is published and the stored reports stay as they were. Returns the
     rows of the load followed by the rows of the publication.
     """
-    loaded = process_season(spark, source_dir, root, season, fmt, raw_tables)
+    loaded = process_season(spark, source_dir, root, season, fmt, raw_tables, dimensions)
     published = publish_reports(spark, root, season)
     return spark.createDataFrame(loaded.collect() + published.collect(), COUNT_SCHEMA)
 
@@ -234,13 +238,25 @@ def _finished_path(root: str) -> str:
     return f"{root.rstrip('/')}/_finished_seasons"
 
 
-FINISHED_SCHEMA = T.StructType([T.StructField("season_year", T.IntegerType(), False)])
+FINISHED_SCHEMA = T.StructType(
+    [T.StructField("season_year", T.IntegerType(), False), T.StructField("finished", T.BooleanType(), False)]
+)
+
+# Seasons refreshed at the same time by a backfill.
+BACKFILL_PARALLEL_SEASONS = 4
+
+
+def mark_finished(spark: SparkSession, root: str, season: int) -> None:
+    """Record that ``season`` is finished: one marker partition per season, so seasons finishing
+    at the same time never write into the same folder."""
+    marker = spark.createDataFrame([(season, True)], FINISHED_SCHEMA)
+    write_table(marker, _finished_path(root), "season_year", seasons=[season])
 
 
 def finished_seasons(spark: SparkSession, root: str) -> set[int]:
     """Seasons a backfill has completed under ``root`` (none before the first finishes)."""
     try:
-        rows = read_table(spark, _finished_path(root), FINISHED_SCHEMA).distinct().collect()
+        rows = read_table(spark, _finished_path(root), FINISHED_SCHEMA).select("season_year").distinct().collect()
     except AnalysisException:
         return set()
     return {r.season_year for r in rows}
@@ -251,7 +267,9 @@ def backfill_seasons(spark: SparkSession, source_dir: str, root: str, fmt: str =
     after a stop skips them and completes the rest.
 
     The raw files are first landed once, laid out by season, so each season's load reads only its
-    own files instead of scanning the raw deliveries once per season.
+    own files instead of scanning the raw deliveries once per season. Teams and players are stored
+    with the first remaining season; the other seasons then run a few at a time, each writing only
+    its own partitions.
 
     Returns one row per season and stored table, read back after the run: ``season_year``, zone,
     table_name and that season's rows (for teams and players, the whole table).
@@ -269,16 +287,25 @@ def backfill_seasons(spark: SparkSession, source_dir: str, root: str, fmt: str =
     if remaining:
         land_raw_tables(spark, source_dir, root, fmt)
         landed = landed_tables(spark, root)
-    for season in remaining:
-        refresh_season(spark, source_dir, root, season, fmt, landed)
-        spark.createDataFrame([(season,)], FINISHED_SCHEMA).write.mode("append").parquet(_finished_path(root))
+
+        def refresh(season: int, dimensions: bool) -> None:
+            refresh_season(spark, source_dir, root, season, fmt, landed, dimensions)
+            mark_finished(spark, root, season)
+
+        refresh(remaining[0], True)
+        rest = remaining[1:]
+        if rest:
+            with ThreadPoolExecutor(max_workers=min(BACKFILL_PARALLEL_SEASONS, len(rest))) as pool:
+                futures = [pool.submit(refresh, season, False) for season in rest]
+            for future in futures:
+                future.result()
     return stored_counts_by_season(spark, root, seasons)
 
 
 def stored_counts_by_season(spark: SparkSession, root: str, seasons: list[int]) -> DataFrame:
     """Rows per season of every processed table and report under ``root``; whole-table counts for
     teams and players, repeated for each season."""
-    season_list = spark.createDataFrame([(s,) for s in seasons], FINISHED_SCHEMA)
+    season_list = spark.createDataFrame([(s,) for s in seasons], "season_year int")
     parts = []
     for table in schemas.RAW_TABLES:
         df = _processed(spark, root, table, None)

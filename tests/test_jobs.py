@@ -90,7 +90,7 @@ def test_empty_season_content_clears_only_that_season(spark):
 def test_backfill_resumes_without_redoing_finished_seasons(spark, sf_tiny):
     root = _root()
     jobs.refresh_season(spark, sf_tiny, root, 2008)
-    spark.createDataFrame([(2008,)], jobs.FINISHED_SCHEMA).write.mode("append").parquet(jobs._finished_path(root))
+    jobs.mark_finished(spark, root, 2008)
     # A stale row in a finished season's report shows that the season is not recomputed.
     report1 = jobs.zone_path(root, jobs.PRESENTATION, "report1")
     stale_rows = read_table(spark, report1, jobs.REPORTS[0].schema).limit(1).collect()
