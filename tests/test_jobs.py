@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crease import queries
+from crease.functions import is_bad_month_first_date
 from crease.plans import jobs, maintenance
 from crease.reference_sql import sql_text
 from crease.sources.raw import read_raw
@@ -128,3 +129,18 @@ def test_upsert_replaces_a_match_and_moves_it_between_seasons(spark, sf_tiny):
     rows = stored.where(F.col("match_id") == one.match_id).collect()
     assert [(r.season_year, r.venue_name) for r in rows] == [(2009, "New Ground")]
     assert stored.count() == raw.count() - raw.where(F.col("match_id") == one.match_id).count() + 1
+
+
+def test_quarantine_stores_every_row_once_and_unchanged(spark, odd_dir):
+    root = _root()
+    maintenance.quarantine_bad_dates(spark, odd_dir, root)
+    for table_name, column, _ in maintenance.DATE_CHECKS:
+        raw = read_raw(spark, odd_dir, table_name)
+        good = spark.read.parquet(jobs.zone_path(root, "dated", table_name))
+        bad = spark.read.parquet(jobs.zone_path(root, "quarantine", table_name))
+        assert good.count() + bad.count() == raw.count()
+        assert set(bad.select("_checked_column").distinct().toPandas()["_checked_column"]) <= {column}
+        kept = good.select(*raw.columns)
+        same = [kept[c].eqNullSafe(raw[c]) for c in raw.columns]
+        assert kept.join(raw, same, "left_anti").count() == 0
+        assert good.where(is_bad_month_first_date(column)).count() == 0
