@@ -77,8 +77,9 @@ def test_whole_table_checks_scan_once(spark, sf_small, name, table):
     assert len(_scan_blocks(plan, f"{table}.parquet")) == 1, plan
 
 
-def test_value_frequencies_limits_each_column_before_the_shuffle(spark, sf_small):
-    plan = plan_of(queries.value_frequencies(spark, sf_small))
+@pytest.mark.parametrize("name", ["value_frequencies", "distinct_values"])
+def test_per_column_limits_run_before_the_shuffle(spark, sf_small, name):
+    plan = plan_of(getattr(queries, name)(spark, sf_small))
     assert "WindowGroupLimit" in plan
 
 
