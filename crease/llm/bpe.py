@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from crease.llm.hashing import span_hashes
 
 CACHED_WORDS = 400_000
-SLICE_CHARS = 4_000_000
+SLICE_CHARS = 1_000_000
+SLICE_IDS = 250_000
 _NO_RANK = np.iinfo(np.int64).max
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)
 #: Letters that, after an apostrophe at the start of a word, form a word of their own with it.
@@ -207,9 +208,14 @@ class BytePairEncoder:
 
     def decode_batch(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of joined ids, given the bounds of each text's ids."""
-        data, at = ragged_take(self._bytes, self._byte_offsets, ids.astype(np.int64))
-        raw, at = data.tobytes(), at[bounds]
-        return [raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
+        texts, row = [], 0
+        while row < len(bounds) - 1:
+            end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_IDS, "right")) - 1)
+            data, at = ragged_take(self._bytes, self._byte_offsets, ids[bounds[row] : bounds[end]])
+            raw, at = data.tobytes(), at[bounds[row : end + 1] - bounds[row]]
+            texts += [raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
+            row = end
+        return texts
 
 
 @functools.lru_cache(maxsize=2)
