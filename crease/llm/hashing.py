@@ -112,7 +112,7 @@ def words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
 
 
 def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of ``size`` words per text: (text index, hash), sorted by both.
+    """Distinct shingle hashes of ``size`` words of all texts, sorted within each, and their bounds.
 
     A text with fewer words, but not none, has its whole word sequence as its one shingle.
     """
@@ -134,8 +134,11 @@ def shingles(found: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
             sums[has] += h[bounds[short[has]] + k] * weights[k]
         value = np.concatenate([value, mix(sums + counts[short].astype(np.uint64))])
         owner = np.concatenate([owner, short])
-    order = np.lexsort((value, owner))
-    value, owner = value[order], owner[order]
+        order = np.argsort(owner, kind="stable")
+        value, owner = value[order], owner[order]
+    bounds = np.searchsorted(owner, np.arange(len(counts) + 1))
+    for a, b in zip(bounds[:-1], bounds[1:]):
+        value[a:b].sort()
     new = np.ones(len(value), bool)
     new[1:] = (value[1:] != value[:-1]) | (owner[1:] != owner[:-1])
-    return owner[new], value[new]
+    return value[new], np.searchsorted(owner[new], np.arange(len(counts) + 1))
