@@ -114,16 +114,18 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     described = spark.read.parquet(f"{path}/sets")
     same = ["n", "set_a", "set_b"]
     unique = described.where("n > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.first("common").alias("common"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("id"), F.first(F.round(100 * F.col("common")).cast("int")).alias("common"), F.first("prefix").alias("prefix")
     )
-    index = unique.select("id", "n", "common", F.posexplode("prefix").alias("at", "token"))
-    hubs = index.groupBy("token").agg(F.max(F.struct("common", "id", "n", "at")).alias("hub"), F.count("*").alias("members"))
-    index.join(hubs.where("members > 1"), "token").drop("members").write.parquet(f"{path}/index")
+    index = unique.select("id", F.col("n").cast("int"), "common", F.posexplode("prefix").alias("at", "token"))
+    # Most prefix tokens occur in one document only; they go before anything else is known of them.
+    shared = index.select("token").groupBy("token").count().where("count > 1").select("token")
+    index.join(shared, "token").write.parquet(f"{path}/index")
     index = spark.read.parquet(f"{path}/index")
-    compare = _comparer(docs, index, table, size, percent, path)
+    hubs = index.groupBy("token").agg(F.max(F.struct("common", "id", "n", "at")).alias("hub"))
+    compare = _comparer(docs, table, size, percent, path)
 
     possible = lambda a, b, at, bt: _similar(a, b, f"least({a} - {at}, {b} - {bt})", percent)
-    spokes = index.where("id != hub.id").where(possible("n", "hub.n", "at", "hub.at"))
+    spokes = index.join(hubs, "token").where("id != hub.id").where(possible("n", "hub.n", "at", "hub.at"))
     first = compare(spokes.select(F.least("id", "hub.id").alias("u"), F.greatest("id", "hub.id").alias("v")).distinct(), "first")
     groups = components(first.where("linked"))
 
@@ -142,19 +144,27 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     )
 
 
-def _comparer(docs: DataFrame, index: DataFrame, table, size: int, percent: int, path: str):
-    """A function that adds ``linked`` to pairs ``(u, v)`` of the documents in ``index``, and stores them.
+def _comparer(docs: DataFrame, table, size: int, percent: int, path: str):
+    """A function that adds ``linked`` to document pairs ``(u, v)`` and stores them.
 
-    Token sets are computed again for the documents that met others. Those are told by a table of
+    Token sets are computed again for the documents of the pairs only. Those are told by a table of
     2 ** 22 marks at most; a document marked by chance only has its set stored in vain.
     """
     spark = docs.sparkSession
-    bucket = F.pmod(F.xxhash64(F.col("id").cast("long")), F.lit(_FILTER_BUCKETS)).cast("int")
-    marks = np.zeros(_FILTER_BUCKETS, bool)
-    marks[index.select(bucket.alias("b")).distinct().toPandas()["b"].to_numpy(np.int64)] = True
-    marked = spark.sparkContext.broadcast(np.packbits(marks))
+    bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(_FILTER_BUCKETS)).cast("int")
+    firsts = [f"first_{k}" for k in range(1, ORDERS)]
+    schema = "id long, tokens array<long>, " + ", ".join(f"{f} array<int>" for f in firsts)
+
+    def token_sets(pairs: DataFrame, name: str) -> DataFrame:
+        marks = np.zeros(_FILTER_BUCKETS, bool)
+        met = pairs.select(F.explode(F.array(bucket("u"), bucket("v"))).alias("b")).distinct()
+        marks[met.toPandas()["b"].to_numpy(np.int64)] = True
+        marked = spark.sparkContext.broadcast(np.packbits(marks))
+        rows = docs.select(F.col("doc_id").alias("id"), "text", bucket("doc_id").alias("b"))
+        rows.mapInArrow(lambda batches: tokens_of(batches, marked), schema).write.parquet(f"{path}/{name}-tokens")
+        return spark.read.parquet(f"{path}/{name}-tokens")
 
-    def tokens_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def tokens_of(batches: Iterator[pa.RecordBatch], marked) -> Iterator[pa.RecordBatch]:
         met = np.unpackbits(marked.value).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(met[batch.column(2).to_numpy(zero_copy_only=False)]))
@@ -168,12 +178,10 @@ def _comparer(docs: DataFrame, index: DataFrame, table, size: int, percent: int,
                     lists.append(pa.ListArray.from_arrays(limits, pa.array(np.concatenate(parts).astype(np.uint32).view(np.int32))))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *lists], ["id", "tokens", *firsts])
 
-    firsts = [f"first_{k}" for k in range(1, ORDERS)]
-    schema = "id long, tokens array<long>, " + ", ".join(f"{f} array<int>" for f in firsts)
-    docs.select(F.col("doc_id").alias("id"), "text").withColumn("b", bucket).mapInArrow(tokens_of, schema).write.parquet(f"{path}/tokens")
-    sets = spark.read.parquet(f"{path}/tokens")
-
     def compare(pairs: DataFrame, name: str) -> DataFrame:
+        pairs.write.parquet(f"{path}/{name}-pairs")
+        pairs = spark.read.parquet(f"{path}/{name}-pairs")
+        sets = token_sets(pairs, name)
         joined = pairs.join(sets.select(F.col("id").alias("u"), F.struct("tokens", *firsts).alias("a")), "u")
         joined = joined.join(sets.select(F.col("id").alias("v"), F.struct("tokens", *firsts).alias("b")), "v")
         every_order = " AND ".join(f"arrays_overlap(a.{f}, b.{f})" for f in firsts)
