@@ -123,7 +123,7 @@ def wicket_features(deliveries: DataFrame) -> DataFrame:
         "season",
         F.col("innings_no").cast("double").alias("innings"),
         F.col("over_id").cast("double").alias("over"),
-        F.least(F.col("ball_id"), F.lit(6)).cast("double").alias("ball"),
+        F.col("ball_id").cast("double").alias("ball"),
         F.coalesce(F.col("striker_batting_position"), F.lit(0)).cast("double").alias("batting_position"),
         innings_phase(F.col("over_id")).alias("phase"),
         F.coalesce(F.sum(total_runs() * F.col("weight")).over(before), F.lit(0)).cast("double").alias("runs_before"),

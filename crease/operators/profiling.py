@@ -17,7 +17,7 @@ from crease.functions import percent, percent_label, round_half_up_ratio
 from crease.operators.melt import attribute_name, value_counts
 
 # Text that reads as a decimal number: optional sign, digits with an optional fraction.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
 
 PROFILE_COLUMNS = [
     "attribute",

@@ -34,11 +34,12 @@ FILE_PATTERN = "ball_by_ball*.parquet"
 
 def read_delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Delivery files in ``source_dir`` as a stream, bound to the fixed schema by position."""
-    sample_schema = spark.read.option("pathGlobFilter", FILE_PATTERN).parquet(source_dir).schema
-    reader = spark.readStream.schema(sample_schema).option("pathGlobFilter", FILE_PATTERN)
+    # The pattern is part of the path, so it fits single files and folders of part files alike.
+    path = f"{source_dir.rstrip('/')}/{FILE_PATTERN}"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return bind_by_position(reader.parquet(source_dir), BALL_BY_BALL)
+    return bind_by_position(reader.parquet(path), BALL_BY_BALL)
 
 
 def _run(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery | None:

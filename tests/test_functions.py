@@ -91,3 +91,10 @@ def test_dates_as_date_values(spark):
     assert cleaned.collect()[0].dob == datetime.date(1985, 4, 8)
     with pytest.raises(ValueError):
         clean_players(players, dates="iso")
+
+
+def test_date_followed_by_a_line_break_is_refused(spark):
+    from crease.functions import month_first_to_day_first
+
+    rows = spark.createDataFrame([("4/8/2008",), ("4/8/2008\n",)], "d string")
+    assert [r[0] for r in rows.select(month_first_to_day_first("d")).collect()] == ["08-04-2008", None]

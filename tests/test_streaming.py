@@ -113,3 +113,14 @@ def test_continuous_trigger_returns_a_running_query(spark, odd_dir):
         query.stop()
     result = streaming.innings_totals_current(spark, str(work / "partials"))
     assert_same_result(result, odd_dir, sql_text("innings_totals"))
+
+
+def test_folder_of_part_files_reads_like_a_single_file(spark, odd_dir, tmp_path):
+    raw = spark.read.parquet(f"{odd_dir}/ball_by_ball.parquet")
+    raw.repartition(3).write.parquet(str(tmp_path / "ball_by_ball.parquet"))
+    query = (
+        streaming.read_delivery_stream(spark, str(tmp_path))
+        .writeStream.format("memory").queryName("part_files").trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    assert spark.table("part_files").count() == raw.count() > 0
