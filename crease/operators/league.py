@@ -107,9 +107,16 @@ def season_points_table(deliveries: DataFrame, matches: DataFrame, teams: DataFr
     ``points`` is 2 per win and 1 per match without result. ``net_run_rate`` is runs scored per
     over faced minus runs conceded per over bowled, over every innings the team batted or bowled in
     that season's matches (overs are legal balls / 6), rounded to 3 places; NULL before any ball.
-    Teams in deliveries are resolved to names as the result check resolves them.
+    Teams in deliveries are resolved to names as the result check resolves them. A winner counts
+    whatever its case and outer spaces, and a delivery row that is repeated exactly counts once.
     """
     keys = ["match_id", "innings_no"]
+    deliveries = deliveries.distinct()
+    plain = lambda name: F.upper(F.trim(name))
+    winner = F.col("match_winner")
+    for side in ("team1", "team2"):
+        winner = F.when(plain("match_winner") == plain(side), F.col(side)).otherwise(winner)
+    matches = matches.withColumn("match_winner", winner)
     seasons = distinct_matches(matches).select("match_id", "season_year")
     innings = (
         innings_totals(deliveries)

@@ -1,5 +1,11 @@
 -- League table per season with points (2 per win, 1 per no result) and net run rate.
-WITH m AS (SELECT DISTINCT * FROM match_details),
+WITH balls AS (SELECT DISTINCT * FROM ball_by_ball),
+m AS (
+    SELECT DISTINCT * REPLACE (CASE WHEN upper(trim(match_winner)) = upper(trim(team1)) THEN team1
+                                    WHEN upper(trim(match_winner)) = upper(trim(team2)) THEN team2
+                                    ELSE match_winner END AS match_winner)
+    FROM match_details
+),
 entries AS (
     SELECT season_year, team1 AS team, match_winner FROM m
     UNION ALL
@@ -12,9 +18,9 @@ standings AS (
     FROM entries GROUP BY season_year, team
 ),
 refs AS (
-    SELECT match_id, innings_no, 'bat' AS side, team_batting AS ref, COUNT(*) AS n FROM ball_by_ball GROUP BY ALL
+    SELECT match_id, innings_no, 'bat' AS side, team_batting AS ref, COUNT(*) AS n FROM balls GROUP BY ALL
     UNION ALL
-    SELECT match_id, innings_no, 'bowl', team_bowling, COUNT(*) FROM ball_by_ball GROUP BY ALL
+    SELECT match_id, innings_no, 'bowl', team_bowling, COUNT(*) FROM balls GROUP BY ALL
 ),
 resolved AS (
     SELECT match_id, innings_no, side,
@@ -36,7 +42,7 @@ innings AS (
     SELECT match_id, innings_no,
            SUM(COALESCE(runs_scored, 0) + COALESCE(extra_runs, 0)) AS runs,
            COUNT(CASE WHEN extra_type IS NULL OR extra_type NOT IN ('wides', 'noballs') THEN 1 END) AS balls
-    FROM ball_by_ball GROUP BY match_id, innings_no
+    FROM balls GROUP BY match_id, innings_no
 ),
 joined AS (
     SELECT s.season_year, i.runs, i.balls, b.team AS batting, w.team AS bowling

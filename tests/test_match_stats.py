@@ -42,3 +42,14 @@ def test_matches_reference_sql(spark, request, name, folder):
     source_dir = request.getfixturevalue(folder)
     df = getattr(queries, name)(spark, source_dir)
     assert_same_result(df, source_dir, sql_text(name))
+
+
+def test_winner_in_another_case_gets_its_points(spark, sf_small):
+    from pyspark.sql import functions as F
+
+    from crease.operators.league import season_points_table
+
+    read = lambda name: spark.read.parquet(f"{sf_small}/{name}.parquet")
+    shouted = read("match_details").withColumn("match_winner", F.concat(F.upper("match_winner"), F.lit(" ")))
+    tables = [season_points_table(read("ball_by_ball"), m, read("team")).collect() for m in (read("match_details"), shouted)]
+    assert tables[0] == tables[1] and sum(r.won for r in tables[0]) > 0
