@@ -82,7 +82,9 @@ def roster_player_mismatches(roster: DataFrame, players: DataFrame) -> DataFrame
     listed = players.dropDuplicates(["player_id"]).select(
         "player_id", *[F.col(a).alias(f"_p_{a}") for a in PLAYER_ATTRIBUTES]
     )
-    joined = valid_roster(roster).select("player_id", *PLAYER_ATTRIBUTES).join(listed, "player_id")
+    # A player's many roster rows are counted first, so a player in every match is a few rows in the join.
+    copies = valid_roster(roster).groupBy("player_id", *PLAYER_ATTRIBUTES).agg(F.count(F.lit(1)).alias("_rows"))
+    joined = copies.join(listed, "player_id")
     checks = F.array(
         *[
             F.struct(F.lit(a).alias("attribute"), (~F.col(a).eqNullSafe(F.col(f"_p_{a}"))).alias("differs"))
@@ -90,10 +92,10 @@ def roster_player_mismatches(roster: DataFrame, players: DataFrame) -> DataFrame
         ]
     )
     differing = (
-        joined.select("player_id", F.inline(checks))
+        joined.select("player_id", "_rows", F.inline(checks))
         .where(F.col("differs"))
         .groupBy("attribute", "player_id")
-        .agg(F.count(F.lit(1)).alias("rows"))
+        .agg(F.sum("_rows").alias("rows"))
     )
     return differing.groupBy("attribute").agg(
         F.sum("rows").alias("rows"),
@@ -103,9 +105,13 @@ def roster_player_mismatches(roster: DataFrame, players: DataFrame) -> DataFrame
 
 def conflicting_delivery_keys(deliveries: DataFrame) -> DataFrame:
     """Delivery keys found in two or more distinct whole rows (such as later corrections): the
-    number of distinct versions, all copies, and the distinct ``runs_scored`` values among them."""
+    number of distinct versions, all copies, and the distinct ``runs_scored`` values among them.
+    Whole rows are compared only where the key occurs more than once."""
     keys = list(DELIVERY_KEY)
-    versions = deliveries.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = deliveries.groupBy(*keys).count().where("count > 1").select([F.col(k).alias(f"_{k}") for k in keys])
+    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    suspects = deliveries.join(repeated, same_key, "left_semi")
+    versions = suspects.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(*keys)
         .agg(
@@ -171,26 +177,48 @@ def match_result_consistency(deliveries: DataFrame, matches: DataFrame, teams: D
 
     The side batting first wins by the difference in runs when it scored more; the side batting
     second wins by its wickets in hand (10 minus wickets lost) when it scored more; equal totals are
-    a tie. ``status`` is ``no_result`` (no recorded winner), ``tie`` (recorded or computed),
-    ``no_deliveries``, ``winner_mismatch`` (winners differ, ignoring case and outer spaces),
-    ``margin_mismatch`` (same winner, different kind or size of margin) or ``consistent``.
+    a tie. Each delivery key counts once. Where its rows disagree on runs or dismissal, the largest
+    value counts, and such a match, or one with unknown runs, is never called a mismatch.
+
+    ``status`` is ``no_deliveries``, ``no_result`` (no recorded winner), ``tie`` (recorded or
+    computed), ``consistent``, ``uncertain`` (not confirmed, but the deliveries are in doubt),
+    ``winner_mismatch`` (winners differ, ignoring case and outer spaces) or ``margin_mismatch``
+    (same winner, different kind or size of margin).
     """
-    totals = deliveries.groupBy("match_id", "innings_no").agg(
-        F.sum(F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))).cast("long").alias("runs"),
+    rows = F.count(F.lit(1))
+    balls = deliveries.groupBy(*DELIVERY_KEY).agg(
+        F.max("runs_scored").alias("bat"),
+        F.max("extra_runs").alias("extra"),
+        F.max("player_out").alias("player_out"),
+        (
+            (F.count("runs_scored") < rows)
+            | (F.count("extra_runs") < rows)
+            | ~F.count("player_out").isin(0, rows)
+            | ~F.min("runs_scored").eqNullSafe(F.max("runs_scored"))
+            | ~F.min("extra_runs").eqNullSafe(F.max("extra_runs"))
+            | ~F.min("player_out").eqNullSafe(F.max("player_out"))
+        ).alias("in_doubt"),
+    )
+    totals = balls.groupBy("match_id", "innings_no").agg(
+        F.sum(F.coalesce("bat", F.lit(0)) + F.coalesce("extra", F.lit(0))).cast("long").alias("runs"),
         F.count("player_out").alias("wickets"),
+        F.max("in_doubt").alias("in_doubt"),
     )
     batting = team_per_innings(deliveries, teams).withColumnRenamed("team", "batting_team")
-    innings = totals.join(batting, ["match_id", "innings_no"])
-
-    def side(n: int) -> DataFrame:
-        return innings.where(F.col("innings_no") == n).select(
-            "match_id",
-            F.col("runs").alias(f"innings{n}_runs"),
-            F.col("wickets").alias(f"innings{n}_wickets"),
-            F.col("batting_team").alias(f"innings{n}_team"),
+    of_innings = lambda n, name: F.max(F.when(F.col("innings_no") == n, F.col(name)))
+    per_match = (
+        totals.join(batting, ["match_id", "innings_no"])
+        .where(F.col("innings_no").isin(1, 2))
+        .groupBy("match_id")
+        .agg(
+            *[
+                of_innings(n, name).alias(f"innings{n}_{out}")
+                for n in (1, 2)
+                for name, out in (("runs", "runs"), ("wickets", "wickets"), ("batting_team", "team"))
+            ],
+            F.max("in_doubt").alias("in_doubt"),
         )
-
-    per_match = side(1).join(side(2), "match_id", "full")
+    )
     r1, r2 = F.col("innings1_runs"), F.col("innings2_runs")
     computed_winner = F.when(r1 > r2, F.col("innings1_team")).when(r2 > r1, F.col("innings2_team"))
     computed_type = F.when(r1 > r2, "runs").when(r2 > r1, "wickets").when(r1 == r2, "tie")
@@ -201,19 +229,17 @@ def match_result_consistency(deliveries: DataFrame, matches: DataFrame, teams: D
         .when(F.lower("win_type") == "tie", "tie")
     )
     same_winner = F.lower(F.trim("match_winner")) == F.lower(F.trim(F.col("computed_winner")))
+    same_winner = F.coalesce(same_winner, F.lit(False))
+    same_margin = (recorded_type == F.col("computed_win_type")) & (F.col("win_margin") == F.col("computed_margin"))
     status = (
         F.when(F.col("innings1_runs").isNull() & F.col("innings2_runs").isNull(), "no_deliveries")
         .when(F.col("match_winner").isNull(), "no_result")
-        .when((F.col("computed_win_type") == "tie") | (recorded_type == "tie"), "tie")
-        .when(~F.coalesce(same_winner, F.lit(False)), "winner_mismatch")
-        .when(
-            ~F.coalesce(
-                (recorded_type == F.col("computed_win_type")) & (F.col("win_margin") == F.col("computed_margin")),
-                F.lit(False),
-            ),
-            "margin_mismatch",
-        )
-        .otherwise("consistent")
+        .when(recorded_type == "tie", "tie")
+        .when(same_winner & same_margin, "consistent")
+        .when(F.col("in_doubt"), "uncertain")
+        .when(F.col("computed_win_type") == "tie", "tie")
+        .when(~same_winner, "winner_mismatch")
+        .otherwise("margin_mismatch")
     )
     return (
         distinct_matches(matches)

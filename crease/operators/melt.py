@@ -8,12 +8,14 @@ are addressed by position, so names with dots or spaces, or names such as ``attr
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions import as_text
 
+_RANK_BUCKETS = 1024
+
 
 def column(df: DataFrame, name: str):
     """``df``'s column ``name``, quoted so that dots, spaces and backticks are taken literally."""
@@ -77,3 +79,15 @@ def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
             F.col("pos").isin(booleans), F.when(F.col("n_value") == 1, "true").when(F.col("n_value") == 0, "false")
         ).otherwise(number_text)
     return counted.select("pos", F.coalesce(F.col("t_value"), number_text).alias("value"), "n")
+
+
+def first_per_column(counts: DataFrame, order: list[Column], k: int, rank: str) -> DataFrame:
+    """The first ``k`` rows of each ``pos`` in the given order, with their place in ``rank``.
+
+    Rows are ranked within hash buckets of their values first, many buckets in parallel; the final
+    ranking then sees at most ``k`` rows of each bucket, however many values a column has.
+    """
+    bucket = F.pmod(F.xxhash64("value"), F.lit(_RANK_BUCKETS))
+    for window in (Window.partitionBy("pos", bucket), Window.partitionBy("pos")):
+        counts = counts.withColumn(rank, F.row_number().over(window.orderBy(*order))).where(F.col(rank) <= k)
+    return counts

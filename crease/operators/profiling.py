@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crease.functions import percent, percent_label, round_half_up_ratio
-from crease.operators.melt import attribute_name, value_counts
+from crease.operators.melt import attribute_name, first_per_column, value_counts
 
 # Text that reads as a decimal number: optional sign, digits with an optional fraction.
 DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
@@ -125,15 +125,12 @@ def value_frequencies(df: DataFrame, k: int = 10) -> DataFrame:
     """``(attribute, rank, value, frequency, pct)``: per column, its ``k`` most frequent values
     (NULL a value), ranked by frequency, then text in code-point order with NULL first.
 
-    The per-column top-k is planned as a window group limit that runs on each task before the
-    shuffle, so no task ever holds all distinct values of a column.
+    The values of a column are ranked in parts first, so no task sorts them all, whatever ``k`` is.
     """
     names = list(df.columns)
     counts = value_counts(df)
-    rows = Window.partitionBy("pos")
-    order = rows.orderBy(F.desc("n"), F.col("value").asc_nulls_first())
     totals = counts.groupBy("pos").agg(F.sum("n").alias("rows"))
-    top = counts.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    top = first_per_column(counts, [F.desc("n"), F.col("value").asc_nulls_first()], k, "rank")
     return (
         top.join(totals, "pos")
         .select(

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crease.functions import NULL_LIKE_TOKENS, REPLACEMENT_CHAR, is_null_like
-from crease.operators.melt import attribute_name, column, melt, value_counts
+from crease.operators.melt import attribute_name, column, first_per_column, melt, value_counts
 
 DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
@@ -66,17 +66,12 @@ def distinct_values(df: DataFrame, cap: int = 1000) -> DataFrame:
     """``(attribute, value)``: per column, its ``cap`` smallest distinct values as text in
     code-point order, NULL first.
 
-    The per-column limit is planned as a window group limit, applied on each task before the
-    shuffle, so a near-unique column sends at most ``cap`` values per task.
+    The values of a column are ranked in parts first, so no task sorts them all, whatever ``cap`` is.
     """
     names = list(df.columns)
     distinct = value_counts(df).select("pos", "value")
-    order = Window.partitionBy("pos").orderBy(F.col("value").asc_nulls_first())
-    return (
-        distinct.withColumn("_rank", F.row_number().over(order))
-        .where(F.col("_rank") <= cap)
-        .select(attribute_name(names).alias("attribute"), "value")
-    )
+    first = first_per_column(distinct, [F.col("value").asc_nulls_first()], cap, "_rank")
+    return first.select(attribute_name(names).alias("attribute"), "value")
 
 
 def value_counts_by_column(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -67,16 +67,47 @@ def quarantine_bad_dates(spark: SparkSession, source_dir: str, root: str, fmt: s
     return result
 
 
+MERGES_SCHEMA = "merge_id string, staging string, season_year int, state string"
+
+
+def _merge_log(root: str) -> str:
+    return f"{root.rstrip('/')}/_match_merges"
+
+
+def _log_merge(spark: SparkSession, root: str, merge_id: str, staging: str, seasons: list[int], state: str) -> None:
+    rows = [(merge_id, staging, season, state) for season in seasons]
+    spark.createDataFrame(rows, MERGES_SCHEMA).coalesce(1).write.mode("append").parquet(_merge_log(root))
+
+
+def _store_merged(spark: SparkSession, root: str, merge_id: str, staging: str, seasons: list[int]) -> None:
+    table = schemas.MATCH
+    path = zone_path(root, PROCESSED, table.processed_name)
+    write_table(read_table(spark, staging, table.schema), path, table.season_column, seasons=seasons)
+    _log_merge(spark, root, merge_id, staging, seasons, "stored")
+
+
+def finish_merges(spark: SparkSession, root: str) -> None:
+    """Store the staged seasons of every merge that stopped before it had stored them all."""
+    spark.createDataFrame([], MERGES_SCHEMA).write.mode("append").parquet(_merge_log(root))
+    log = spark.read.schema(MERGES_SCHEMA).parquet(_merge_log(root))
+    stored = log.where("state = 'stored'").select("merge_id").distinct()
+    started = log.where("state = 'staged'").join(stored, "merge_id", "left_anti")
+    for row in started.groupBy("merge_id", "staging").agg(F.collect_set("season_year").alias("seasons")).collect():
+        _store_merged(spark, root, row.merge_id, row.staging, sorted(row.seasons))
+
+
 def upsert_matches(spark: SparkSession, root: str, arrived: DataFrame, staging_root: str) -> DataFrame:
     """Merge newly arrived raw match rows into the stored, season-partitioned matches by
     ``match_id``: an arrived match replaces the stored one (in whatever season it was), a new one is
     added, and every other stored match stays as it is.
 
     Only the seasons touched by arrived rows - their new season and any season they move from - are
-    rewritten. The merged seasons are first written to ``staging_root`` (a folder in shared
-    storage), so the stored table is never read and overwritten by the same job. Returns the stored
-    matches of the touched seasons, read back.
+    rewritten. The merged seasons are first written to ``staging_root`` (a folder in shared storage)
+    and noted in a log beside the stored tables. If storing them then fails half-way, the next merge
+    completes it from the staged copy first, so no match is lost. Merges into one ``root`` must not
+    run at the same time. Returns the stored matches of the touched seasons, read back.
     """
+    finish_merges(spark, root)
     table = schemas.MATCH
     path = zone_path(root, PROCESSED, table.processed_name)
     stored = read_table(spark, path, table.schema, table.season_column)
@@ -86,9 +117,10 @@ def upsert_matches(spark: SparkSession, root: str, arrived: DataFrame, staging_r
     touched = [r.season_year for r in incoming.select("season_year").union(moved_from).distinct().collect()]
 
     kept = stored.where(F.col("season_year").isin(touched)).join(incoming.select("match_id"), "match_id", "left_anti")
-    merged = kept.unionByName(incoming)
-    staging = f"{staging_root.rstrip('/')}/matches-{uuid.uuid4().hex}"
-    write_table(merged, staging, table.season_column, replace="table")
-    write_table(read_table(spark, staging, table.schema), path, table.season_column, seasons=touched)
+    merge_id = uuid.uuid4().hex
+    staging = f"{staging_root.rstrip('/')}/matches-{merge_id}"
+    write_table(kept.unionByName(incoming), staging, table.season_column, replace="table")
+    if touched:
+        _log_merge(spark, root, merge_id, staging, touched, "staged")
+        _store_merged(spark, root, merge_id, staging, touched)
     return read_table(spark, path, table.schema).where(F.col("season_year").isin(touched))
-

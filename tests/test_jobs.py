@@ -131,6 +131,30 @@ def test_upsert_replaces_a_match_and_moves_it_between_seasons(spark, sf_tiny):
     assert stored.count() == raw.count() - raw.where(F.col("match_id") == one.match_id).count() + 1
 
 
+def test_upsert_completes_a_merge_that_stopped_while_storing(spark, sf_tiny, monkeypatch):
+    from crease.operators.cleaning import clean_matches_all_seasons
+
+    root = _root()
+    raw = read_raw(spark, sf_tiny, "match_details").dropDuplicates(["match_id"])
+    path = jobs.zone_path(root, jobs.PROCESSED, "matches")
+    write_table(clean_matches_all_seasons(raw), path, "season_year", replace="table")
+    one = spark.createDataFrame(raw.where("season_year = 2008").limit(1).collect(), raw.schema)
+
+    def stop_half_way(df, target, *args, **options):
+        if target == path:
+            write_table(df.limit(0), target, *args, **options)
+            raise OSError("storage went away")
+        write_table(df, target, *args, **options)
+
+    with monkeypatch.context() as patched:
+        patched.setattr(maintenance, "write_table", stop_half_way)
+        with pytest.raises(OSError):
+            maintenance.upsert_matches(spark, root, one, f"{root}/_staging")
+    assert read_table(spark, path, raw.schema).where("season_year = 2008").count() == 0
+    maintenance.upsert_matches(spark, root, one, f"{root}/_staging")
+    assert read_table(spark, path, raw.schema).count() == raw.count()
+
+
 def test_quarantine_stores_every_row_once_and_unchanged(spark, odd_dir):
     root = _root()
     maintenance.quarantine_bad_dates(spark, odd_dir, root)

@@ -146,3 +146,10 @@ def test_distinct_values_cap_keeps_smallest(spark):
         ("v", "1"),
         ("v", "10"),
     ]
+
+
+def test_distinct_values_keeps_the_smallest_under_a_large_cap(spark):
+    df = spark.range(6000).selectExpr("id", "id % 3 AS few")
+    rows = quality.distinct_values(df, cap=5000).collect()
+    assert sorted(r.value for r in rows if r.attribute == "id") == sorted(map(str, range(6000)))[:5000]
+    assert sorted(r.value for r in rows if r.attribute == "few") == ["0", "1", "2"]
