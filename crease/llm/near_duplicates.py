@@ -114,7 +114,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     described = spark.read.parquet(f"{path}/sets")
     same = ["n", "set_a", "set_b"]
     unique = described.where("n > 0").groupBy(*same).agg(
-        F.min("doc_id").alias("id"), F.first(F.round(100 * F.col("common")).cast("int")).alias("common"), F.first("prefix").alias("prefix")
+        F.min("doc_id").alias("id"),
+        F.first(F.round(100 * F.col("common")).cast("int")).alias("common"),
+        F.first("prefix").alias("prefix"),
+        F.count(F.lit(1)).alias("copies"),
     )
     index = unique.select("id", F.col("n").cast("int"), "common", F.posexplode("prefix").alias("at", "token"))
     # Most prefix tokens occur in one document only; they go before anything else is known of them.
@@ -138,7 +141,10 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     second = compare(pairs.join(first, ["u", "v"], "left_anti"), "second")
     groups = components(first.union(second).where("linked"))
 
-    members = unique.select(*same, "id").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("component"))
+    # Stored, so that the last join is dealt anew and a large group of copies can be split there.
+    members = unique.select(*same, "id", "copies").join(groups, "id", "left").where("copies > 1 OR component IS NOT NULL")
+    members.select(*same, F.coalesce("component", "id").alias("component")).write.parquet(f"{path}/members")
+    members = spark.read.parquet(f"{path}/members")
     return described.select("doc_id", *same).join(members, same, "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")
     )
