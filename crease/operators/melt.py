@@ -27,15 +27,19 @@ def attribute_name(names: list[str], position: str = "pos"):
     return F.element_at(F.array(*[F.lit(n) for n in names]), F.col(position) + 1)
 
 
-def melt(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def melt(df: DataFrame, columns: list[str] | None = None, key: str | None = None) -> DataFrame:
     """Rows of ``(pos, value)``: ``pos`` the 0-based position of the column in ``columns``
-    (default: all columns in order), ``value`` its text. One output row per input row and column.
+    (default: all columns in order), ``value`` its text. One output row per input row and column, with the row's ``key`` column as
+    ``row_key`` if one is named.
     """
     columns = list(df.columns if columns is None else columns)
     slots = [f"_v{i}" for i in range(len(columns))]
-    as_slots = df.select([as_text(column(df, c)).alias(s) for c, s in zip(columns, slots)])
-    return as_slots.unpivot([], slots, "slot", "value").select(
-        F.substring("slot", 3, 10).cast("int").alias("pos"), "value"
+    keys = ["row_key"] if key else []
+    as_slots = df.select(
+        *[column(df, key).alias(k) for k in keys], *[as_text(column(df, c)).alias(s) for c, s in zip(columns, slots)]
+    )
+    return as_slots.unpivot(keys, slots, "slot", "value").select(
+        *keys, F.substring("slot", 3, 10).cast("int").alias("pos"), "value"
     )
 
 

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import cleaning, integrity, league, match_stats, models, profiling, quality, reports, sketches
-from crease.plans import jobs, maintenance
+from crease.operators import cleaning, drift, integrity, league, match_stats, models, profiling, quality, reports, sketches
+from crease.plans import curation, jobs, maintenance
 from crease.streaming import deliveries as streaming
 from crease.session import work_dir
 from crease.sources.raw import read_raw, read_raw_tables
@@ -467,3 +467,20 @@ def season_points_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return league.season_points_table(
         _raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "match_details"), _raw(spark, source_dir, "team")
     )
+
+
+# --- curation and drift -------------------------------------------------------------------------
+
+
+def curate_league_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores curated players, matches, rosters and deliveries; returns the stored deliveries."""
+    return curation.curate_league_tables(spark, source_dir, work_dir(spark, "curate_league_tables"))
+
+
+def season_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far every column of the match list, roster and deliveries moved between seasons."""
+    parts = [
+        drift.season_drift(_raw(spark, source_dir, name), season).select(F.lit(name).alias("table_name"), "*")
+        for name, season in (("match_details", "season_year"), ("player_match", "season_year"), ("ball_by_ball", "season"))
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
