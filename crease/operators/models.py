@@ -4,8 +4,10 @@
   chose - the chance that ``team1`` wins.
 * Wicket on a delivery: from the match situation - innings, over, ball, batting position, runs and
   wickets of the innings before the delivery - the chance that a batter is out on it.
+* Innings total: from the runs of the first six overs, the runs of the whole innings. Each season is
+  forecast by a line fitted on the seasons before it.
 
-Both hold out the latest seasons: the model is fitted on earlier seasons only and every metric is
+The first two hold out the latest seasons: the model is fitted on earlier seasons only and every metric is
 computed on the held-out ones, per season, as grouped aggregates over the scored rows. Logistic
 regression in Spark ML fits by aggregating gradients over the partitions, so training scales with
 the cluster; the feature table is persisted (memory, spilling to disk) while the model is fitted.
@@ -33,6 +35,14 @@ def _latest_seasons(df: DataFrame, column: str, count: int) -> list[int]:
     return sorted(r[0] for r in rows.collect())
 
 
+def _held_out_seasons(df: DataFrame, column: str, count: int) -> list[int]:
+    """The ``count`` latest seasons, provided that an earlier one is left to learn from."""
+    seasons = _latest_seasons(df, column, count + 1)
+    if len(seasons) <= count:
+        raise ValueError(f"{count} held-out seasons need an earlier one to learn from; found {seasons}")
+    return seasons[1:]
+
+
 def _log_loss(label: Column, p: Column) -> Column:
     p = F.least(F.greatest(p, F.lit(EPSILON)), F.lit(1 - EPSILON))
     return -(label * F.log(p) + (1 - label) * F.log(1 - p))
@@ -80,7 +90,7 @@ def match_winner_model(matches: DataFrame, holdout_seasons: int = 2) -> DataFram
     """Fit on all but the latest ``holdout_seasons`` seasons; per held-out season: matches,
     accuracy, log loss, and the accuracy of the baseline 'the toss winner wins'."""
     features = match_winner_features(matches).persist(StorageLevel.MEMORY_AND_DISK)
-    held_out = _latest_seasons(features, "season_year", holdout_seasons)
+    held_out = _held_out_seasons(features, "season_year", holdout_seasons)
     train = features.where(~F.col("season_year").isin(held_out))
     test = features.where(F.col("season_year").isin(held_out))
     pipeline = _categorical_pipeline(["team1", "team2", "venue", "toss_choice"], ["team1_won_toss"], "team1_won")
@@ -135,9 +145,15 @@ def wicket_features(deliveries: DataFrame) -> DataFrame:
 
 def wicket_probability_model(deliveries: DataFrame, holdout_seasons: int = 2) -> DataFrame:
     """Fit on all but the latest ``holdout_seasons`` seasons; per held-out season and phase of the
-    innings: deliveries, observed wicket rate, mean predicted chance and log loss."""
-    features = wicket_features(deliveries).persist(StorageLevel.MEMORY_AND_DISK)
-    held_out = _latest_seasons(features, "season", holdout_seasons)
+    innings: deliveries, observed wicket rate, mean predicted chance and log loss.
+
+    Deliveries in the same situation with the same outcome are one row with their summed weight. The
+    fit is the same, and what it passes over is bounded by the situations that can occur.
+    """
+    each = wicket_features(deliveries)
+    situation = [c for c in each.columns if c != "weight"]
+    features = each.groupBy(*situation).agg(F.sum("weight").alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    held_out = _held_out_seasons(features, "season", holdout_seasons)
     train = features.where(~F.col("season").isin(held_out))
     test = features.where(F.col("season").isin(held_out))
     pipeline = _categorical_pipeline(
@@ -157,3 +173,43 @@ def wicket_probability_model(deliveries: DataFrame, holdout_seasons: int = 2) ->
             (F.sum(_log_loss(F.col("wicket"), F.col("p")) * F.col("weight")) / F.sum("weight")).alias("log_loss"),
         )
     )
+
+
+def innings_total_forecast(deliveries: DataFrame) -> DataFrame:
+    """Forecast each innings' final total from its powerplay runs, knowing earlier seasons only.
+
+    The forecast is the least-squares line of final totals over powerplay runs, fitted on all innings
+    of earlier seasons; ``baseline_total`` is their mean final total. A line needs only five sums per
+    season, so every season gets its own fit from one pass over the deliveries. Innings without a
+    delivery in the first six overs or without one beyond are left out, as is the first season. Every
+    delivery row counts, and NULL numbers count as 0.
+    """
+    runs = F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))
+    early = F.col("over_id") <= 6
+    innings = (
+        deliveries.groupBy("season", "match_id", "innings_no")
+        .agg(
+            F.sum(F.when(early, runs)).cast("long").alias("powerplay_runs"),
+            F.sum(runs).cast("long").alias("final_total"),
+            F.count_if(~early).alias("later_rows"),
+        )
+        .where("powerplay_runs IS NOT NULL AND later_rows > 0")
+    )
+    x, y = F.col("powerplay_runs").cast("double"), F.col("final_total").cast("double")
+    sums = {"n": F.count(F.lit(1)), "x": F.sum(x), "y": F.sum(y), "xx": F.sum(x * x), "xy": F.sum(x * y)}
+    seasons = innings.groupBy("season").agg(*[total.alias(name) for name, total in sums.items()])
+    # One row per season, so a window over all of them stays tiny.
+    earlier = Window.orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
+    known = seasons.select("season", *[F.sum(name).over(earlier).alias(name) for name in sums]).where("n > 0")
+    spread = F.expr("n * xx - x * x")
+    slope = F.when(spread > 0, F.expr("n * xy - x * y") / spread).otherwise(0.0)
+    lines = known.select("season", (F.col("x") / F.col("n")).alias("mean_x"), (F.col("y") / F.col("n")).alias("baseline_total"), slope.alias("slope"))
+    return innings.join(F.broadcast(lines), "season").select(
+        "season",
+        "match_id",
+        "innings_no",
+        "powerplay_runs",
+        "final_total",
+        "baseline_total",
+        (F.col("baseline_total") + F.col("slope") * (F.col("powerplay_runs") - F.col("mean_x"))).alias("predicted_total"),
+    )

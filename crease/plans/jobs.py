@@ -21,7 +21,7 @@ from crease.operators import cleaning, reports
 from crease.sources import schemas
 from crease.sources.schemas import schema_of
 from crease.sources.raw import read_raw
-from crease.sources.tables import read_table, write_table
+from crease.sources.tables import check_season_format, read_table, write_table
 
 RAW, PROCESSED, PRESENTATION = "raw", "processed", "presentation"
 
@@ -138,19 +138,24 @@ def landed_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     }
 
 
-def _processed(spark: SparkSession, root: str, table: schemas.RawTable, season: int | None) -> DataFrame:
+def _processed(
+    spark: SparkSession, root: str, table: schemas.RawTable, season: int | None, stored_as: str = "parquet"
+) -> DataFrame:
     return read_table(
         spark,
         zone_path(root, PROCESSED, table.processed_name),
         table.schema,
         partition_by=table.season_column,
         season=season if table.season_column else None,
+        fmt=stored_as,
     )
 
 
-def processed_tables(spark: SparkSession, root: str, season: int | None = None) -> dict[str, DataFrame]:
+def processed_tables(
+    spark: SparkSession, root: str, season: int | None = None, stored_as: str = "parquet"
+) -> dict[str, DataFrame]:
     """The five processed tables by processed name; the partitioned ones limited to ``season``."""
-    return {t.processed_name: _processed(spark, root, t, season) for t in schemas.RAW_TABLES}
+    return {t.processed_name: _processed(spark, root, t, season, stored_as) for t in schemas.RAW_TABLES}
 
 
 def process_season(
@@ -161,6 +166,7 @@ def process_season(
     fmt: str = "parquet",
     raw_tables: dict[str, DataFrame] | None = None,
     dimensions: bool = True,
+    stored_as: str = "parquet",
 ) -> DataFrame:
     """Load one season: clean the raw files and store the five processed tables.
 
@@ -168,9 +174,10 @@ def process_season(
     and only season ``season`` is replaced. A season with no matches is refused before anything is
     written. ``raw_tables`` (for example the landed tables) replaces reading ``source_dir``;
     ``dimensions=False`` leaves teams and players as stored, for loads that share one refresh of
-    them.
+    them. A ``stored_as`` format in which one season cannot be replaced safely is refused as well.
     """
     season = cleaning.check_season(season)
+    check_season_format(stored_as)
     raw = raw_tables or {t.name: read_raw(spark, source_dir, t.name, fmt) for t in schemas.RAW_TABLES}
     if raw["match_details"].where(F.col("season_year") == season).isEmpty():
         raise ValueError(f"season {season} has no matches; nothing was written")
@@ -185,34 +192,36 @@ def process_season(
     def store(table: schemas.RawTable) -> Callable[[], None]:
         path = zone_path(root, PROCESSED, table.processed_name)
         if table.season_column:
-            return lambda: write_table(cleaned[table.processed_name], path, table.season_column, seasons=[season])
-        return lambda: write_table(cleaned[table.processed_name], path)
+            return lambda: write_table(cleaned[table.processed_name], path, table.season_column, seasons=[season], fmt=stored_as)
+        return lambda: write_table(cleaned[table.processed_name], path, fmt=stored_as)
 
     run_together([store(t) for t in schemas.RAW_TABLES if dimensions or t.season_column])
-    stored = processed_tables(spark, root, season)
+    stored = processed_tables(spark, root, season, stored_as)
     return _counts(spark, [(PROCESSED, name, df) for name, df in stored.items()])
 
 
-def publish_reports(spark: SparkSession, root: str, season: int) -> DataFrame:
+def stored_report(
+    spark: SparkSession, root: str, table_name: str, season: int, stored_as: str = "parquet"
+) -> DataFrame:
+    """The stored report ``table_name`` of one season."""
+    report = next(r for r in REPORTS if r.table_name == table_name)
+    path = zone_path(root, PRESENTATION, table_name)
+    return read_table(spark, path, report.schema, "season_year", season, stored_as)
+
+
+def publish_reports(spark: SparkSession, root: str, season: int, stored_as: str = "parquet") -> DataFrame:
     """Compute the five season reports from the stored processed tables of ``season`` and store
     each as ``report1`` to ``report5``, partitioned by season, replacing only that season."""
     season = cleaning.check_season(season)
-    tables = processed_tables(spark, root, season)
+    tables = processed_tables(spark, root, season, stored_as)
 
     def store(report: Report) -> Callable[[], None]:
         path = zone_path(root, PRESENTATION, report.table_name)
-        return lambda: write_table(report.compute(tables, season), path, "season_year", seasons=[season])
+        return lambda: write_table(report.compute(tables, season), path, "season_year", seasons=[season], fmt=stored_as)
 
     run_together([store(r) for r in REPORTS])
-    stored = [
-        (
-            PRESENTATION,
-            r.table_name,
-            read_table(spark, zone_path(root, PRESENTATION, r.table_name), r.schema, "season_year", season),
-        )
-        for r in REPORTS
-    ]
-    return _counts(spark, stored)
+    stored = [(r.table_name, stored_report(spark, root, r.table_name, season, stored_as)) for r in REPORTS]
+    return _counts(spark, [(PRESENTATION, name, df) for name, df in stored])
 
 
 def refresh_season(
@@ -223,14 +232,15 @@ def refresh_season(
     fmt: str = "parquet",
     raw_tables: dict[str, DataFrame] | None = None,
     dimensions: bool = True,
+    stored_as: str = "parquet",
 ) -> DataFrame:
     """Load a season, then publish its reports only if the load succeeded.
 
     If the load raises, nothing is published and the stored reports stay as they were. Returns the
     rows of the load followed by the rows of the publication.
     """
-    loaded = process_season(spark, source_dir, root, season, fmt, raw_tables, dimensions)
-    published = publish_reports(spark, root, season)
+    loaded = process_season(spark, source_dir, root, season, fmt, raw_tables, dimensions, stored_as)
+    published = publish_reports(spark, root, season, stored_as)
     return spark.createDataFrame(loaded.collect() + published.collect(), COUNT_SCHEMA)
 
 

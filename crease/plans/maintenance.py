@@ -14,7 +14,7 @@ from crease.operators import cleaning
 from crease.operators.profiling import profile_tables
 from crease.plans.jobs import PROCESSED, zone_path
 from crease.sources import schemas
-from crease.sources.raw import read_raw, read_raw_tables
+from crease.sources.raw import read_raw, read_raw_tables, read_raw_texts
 from crease.sources.tables import read_table, write_table
 
 # The date columns the loads rewrite, with the column that identifies each row of their table.
@@ -33,6 +33,18 @@ def profile_raw_tables(spark: SparkSession, source_dir: str, root: str, fmt: str
     return spark.read.parquet(path)
 
 
+def profile_csv_files(spark: SparkSession, source_dir: str, root: str, multi_line: bool = True) -> DataFrame:
+    """Profile the five raw CSV files as text and store the profiles as one table; returns it.
+
+    No schema applies, so values that a typed load would turn into NULL still show. An empty field
+    counts as missing. ``multi_line`` allows line breaks inside fields; each file is then read by one
+    task, so turn it off for large files without any.
+    """
+    path = zone_path(root, "profiles", "csv_files")
+    write_table(profile_tables(read_raw_texts(spark, source_dir, multi_line)), path)
+    return spark.read.parquet(path)
+
+
 def quarantine_bad_dates(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Split each table with a date column into rows with readable dates (NULL counts as readable)
     and rows whose date text is present but not a valid month-first date, and store both.

@@ -462,6 +462,11 @@ def wicket_probability_model(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.wicket_probability_model(_raw(spark, source_dir, "ball_by_ball"))
 
 
+def innings_total_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Final totals forecast from the powerplay, each season by the seasons before it."""
+    return models.innings_total_forecast(_raw(spark, source_dir, "ball_by_ball"))
+
+
 def season_points_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Points and net run rate per season and team."""
     return league.season_points_table(

@@ -32,20 +32,28 @@ def raw_path(source_dir: str, table: RawTable, fmt: str = "parquet") -> str:
     return f"{source_dir.rstrip('/')}/{table.name}.{fmt}"
 
 
-def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
+def read_raw(spark: SparkSession, source_dir: str, name: str, fmt: str = "parquet", **csv_options: bool) -> DataFrame:
     """Read one raw table (``team``, ``player``, ``match_details``, ``player_match`` or
     ``ball_by_ball``) from ``source_dir``, bound to its fixed schema by position.
 
     ``fmt`` is ``parquet`` (one ``<name>.parquet`` per table) or ``csv`` (``<name>.csv`` with a
-    header line).
+    header line). ``csv_options`` go to :func:`crease.sources.csv.read_csv_typed`, for files that
+    write flags as 0 and 1 or have line breaks inside fields.
     """
     table = RAW_BY_NAME[name]
     path = raw_path(source_dir, table, fmt)
     if fmt == "csv":
-        return csv_io.read_csv_typed(spark, path, table.schema)
+        return csv_io.read_csv_typed(spark, path, table.schema, **csv_options)
     return bind_by_position(spark.read.format(fmt).load(path), table)
 
 
-def read_raw_tables(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+def read_raw_tables(
+    spark: SparkSession, source_dir: str, fmt: str = "parquet", **csv_options: bool
+) -> dict[str, DataFrame]:
     """All five raw tables by name."""
-    return {t.name: read_raw(spark, source_dir, t.name, fmt) for t in RAW_TABLES}
+    return {t.name: read_raw(spark, source_dir, t.name, fmt, **csv_options) for t in RAW_TABLES}
+
+
+def read_raw_texts(spark: SparkSession, source_dir: str, multi_line: bool = False) -> dict[str, DataFrame]:
+    """All five raw CSV files by name, with names from their header lines and every column as text."""
+    return {t.name: csv_io.read_csv_untyped(spark, raw_path(source_dir, t, "csv"), multi_line) for t in RAW_TABLES}

@@ -16,6 +16,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Formats whose tables are plain folders of files, so that one season's folder can be replaced alone.
+SEASON_FORMATS = ("parquet", "orc")
+
+
+def check_season_format(fmt: str) -> str:
+    """``fmt`` if one season of a table stored in it can be replaced safely.
+
+    A format that keeps a log of its table's files would take a season's folder for a table of its own.
+    """
+    if fmt.lower() not in SEASON_FORMATS:
+        raise ValueError(f"one season cannot be replaced safely in format {fmt!r}; use one of {SEASON_FORMATS}")
+    return fmt
+
 
 def write_table(
     df: DataFrame,
@@ -38,6 +51,8 @@ def write_table(
         return
     if replace not in ("partitions", "table"):
         raise ValueError("replace must be 'partitions' or 'table'")
+    if replace == "partitions":
+        check_season_format(fmt)
     if seasons is not None and replace == "partitions":
         for season in seasons:
             part = df.where(F.col(partition_by) == season).drop(partition_by)

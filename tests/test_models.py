@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from crease import queries
 from crease.operators import models
+from crease.reference_sql import sql_text
 from crease.sources.schemas import BALL_BY_BALL_SCHEMA, MATCH_SCHEMA
+from tests.oracle import assert_same_result
 
 
 def test_match_winner_model_learns_a_clear_rule(spark):
@@ -66,3 +70,28 @@ def test_wicket_model_counts_every_delivery_row(spark, odd_dir):
     seasons = {r.season for r in result}
     expected = raw.where(raw.season.isin(list(seasons))).count()
     assert sum(r.deliveries for r in result) == expected
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "odd_dir"])
+def test_innings_total_forecast_matches_reference_sql(spark, request, folder):
+    source_dir = request.getfixturevalue(folder)
+    assert_same_result(queries.innings_total_forecast(spark, source_dir), source_dir, sql_text("innings_total_forecast"))
+
+
+def test_innings_total_forecast_knows_earlier_seasons_only(spark):
+    # Made-up innings as (season, match, powerplay runs, later runs); the total is twice the powerplay plus 10.
+    innings = [(2008, 1, 40, 50), (2008, 2, 60, 70), (2009, 3, 50, 0), (2010, 4, 50, 999)]
+    rows = [(s, m, 1, over, runs, None) for s, m, early, late in innings for over, runs in ((3, early), (15, late))]
+    rows += [(2009, 9, 1, 2, 30, 1), (2009, 8, 1, 12, 30, 1)]  # no later over; no powerplay
+    df = spark.createDataFrame(rows, "season int, match_id long, innings_no int, over_id int, runs_scored int, extra_runs int")
+    got = {r.match_id: r for r in models.innings_total_forecast(df).collect()}
+    assert set(got) == {3, 4}
+    assert (got[3].powerplay_runs, got[3].final_total, got[3].baseline_total) == (50, 50, 110.0)
+    assert got[3].predicted_total == pytest.approx(110.0)
+    assert got[4].baseline_total == pytest.approx(90.0)
+
+
+def test_models_refuse_to_learn_from_nothing(spark):
+    matches = spark.createDataFrame([], MATCH_SCHEMA)
+    with pytest.raises(ValueError, match="earlier one to learn from"):
+        models.match_winner_model(matches)

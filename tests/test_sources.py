@@ -5,12 +5,13 @@ from __future__ import annotations
 import tempfile
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.plans import jobs
+from crease.plans import jobs, maintenance
 from crease.sources import csv as csv_io
-from crease.sources.raw import read_raw
+from crease.sources.raw import read_raw, read_raw_tables
 from crease.sources.schemas import RAW_TABLES, TEAM_SCHEMA
 
 SMALL = T.StructType(
@@ -90,3 +91,40 @@ def test_season_load_from_raw_csv_matches_parquet(spark, sf_tiny):
     from_csv = jobs.process_season(spark, str(csv_dir), tempfile.mkdtemp(prefix="crease-root-"), 2012, fmt="csv")
     from_parquet = jobs.process_season(spark, sf_tiny, tempfile.mkdtemp(prefix="crease-root-"), 2012)
     assert sorted(map(tuple, from_csv.collect())) == sorted(map(tuple, from_parquet.collect()))
+
+
+def test_flags_written_as_digits_load_in_a_season(spark, sf_tiny):
+    csv_dir = Path(tempfile.mkdtemp(prefix="crease-flagcsv-"))
+    for table in RAW_TABLES:
+        df = read_raw(spark, sf_tiny, table.name)
+        flags = {f.name: F.col(f.name).cast("int") for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)}
+        df.withColumns(flags).write.option("header", True).option("escape", '"').csv(str(csv_dir / f"{table.name}.csv"))
+    raw = read_raw_tables(spark, str(csv_dir), "csv", lenient_booleans=True, multi_line=True)
+    reports = []
+    for tables, stored_as in ((raw, "orc"), (None, "parquet")):
+        root = tempfile.mkdtemp(prefix="crease-root-")
+        jobs.refresh_season(spark, sf_tiny, root, 2012, raw_tables=tables, stored_as=stored_as)
+        reports.append(jobs.stored_report(spark, root, "report2", 2012, stored_as).collect())
+    assert sorted(reports[0]) == sorted(reports[1])
+    assert sum(r.total_wickets for r in reports[0]) > 0
+
+
+def test_format_without_safe_season_replacement_is_refused_before_any_write(spark, sf_tiny):
+    root = Path(tempfile.mkdtemp(prefix="crease-root-"))
+    with pytest.raises(ValueError, match="cannot be replaced safely"):
+        jobs.refresh_season(spark, sf_tiny, str(root), 2012, stored_as="delta")
+    assert not list(root.iterdir())
+
+
+def test_text_profile_shows_values_that_a_typed_read_loses(spark):
+    # Made-up files; the team id 'N/A' fits no number column.
+    csv_dir = Path(tempfile.mkdtemp(prefix="crease-textcsv-"))
+    for table in RAW_TABLES:
+        names = ",".join(table.schema.names)
+        row = "1,N/A, Reds " if table.name == "team" else "," * (len(table.schema) - 1)
+        (csv_dir / f"{table.name}.csv").write_text(f"{names}\n{row}\n")
+    profile = maintenance.profile_csv_files(spark, str(csv_dir), tempfile.mkdtemp(prefix="crease-root-"))
+    team = {r.attribute: r for r in profile.where("table_name = 'team'").collect()}
+    assert (team["team_id"].top_value, team["team_id"].missing_count) == ("N/A", 0)
+    assert team["team_name"].max_value == " Reds "
+    assert profile.count() == sum(len(t.schema) for t in RAW_TABLES)
