@@ -30,6 +30,8 @@ from crease.sources.raw import bind_by_position
 from crease.sources.schemas import BALL_BY_BALL
 
 FILE_PATTERN = "ball_by_ball*.parquet"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def read_delivery_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -63,6 +65,9 @@ def ingest_deliveries(
     Repeats are recognised on the raw columns, before the date is rewritten, so two rows that
     differ only in how their date is written both stay. Rerunning with the same ``checkpoint``
     continues where the last run stopped.
+
+    The state holds a key for each distinct row, so it is kept on disk by RocksDB, not in executor
+    memory, unless the session names a state store of its own.
     """
     distinct = stream.dropDuplicates()
     cleaned = distinct.withColumn("match_date", month_first_to_day_first("match_date"))
@@ -72,7 +77,14 @@ def ingest_deliveries(
         .partitionBy(BALL_BY_BALL.season_column)
         .outputMode("append")
     )
-    return _run(writer, trigger, table_path)
+    conf = stream.sparkSession.conf
+    if conf.get(STATE_STORE, None):
+        return _run(writer, trigger, table_path)
+    conf.set(STATE_STORE, ROCKSDB)
+    try:
+        return _run(writer, trigger, table_path)
+    finally:
+        conf.unset(STATE_STORE)
 
 
 def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:

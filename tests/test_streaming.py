@@ -81,6 +81,14 @@ def test_ingest_drops_repeats_across_runs(spark, odd_dir):
     assert_same_result(streaming.read_ingested(spark, table), odd_dir, sql_text("stream_ingest_deliveries"))
 
 
+def test_ingest_keeps_its_state_on_disk(spark, odd_dir, tmp_path):
+    stream = streaming.read_delivery_stream(spark, odd_dir)
+    streaming.ingest_deliveries(stream, str(tmp_path / "table"), str(tmp_path / "checkpoint"))
+    offsets = (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in offsets
+    assert not spark.conf.get(streaming.STATE_STORE, None)
+
+
 def test_ingest_keeps_rows_that_differ_only_in_date_text(spark):
     # Two deliveries that differ only in how the date is written; both must stay.
     inbox = Path(tempfile.mkdtemp(prefix="crease-inbox-"))
