@@ -17,7 +17,6 @@ from crease.streaming import deliveries as streaming
 from crease.session import work_dir
 from crease.sources.raw import read_raw, read_raw_tables
 from crease.sources.schemas import DELIVERY_KEY
-from crease.sources.tables import write_table
 
 DEFAULT_SEASON = 2008
 
@@ -361,16 +360,6 @@ def quarantine_bad_dates(spark: SparkSession, source_dir: str) -> DataFrame:
     return maintenance.quarantine_bad_dates(spark, source_dir, work_dir(spark, "quarantine_bad_dates"))
 
 
-def upsert_season_matches(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Stores the matches of every season as loaded, then merges the match list into them by
-    ``match_id``; returns the stored matches, one row per match."""
-    root = work_dir(spark, "upsert_season_matches")
-    raw = _raw(spark, source_dir, "match_details")
-    matches_path = jobs.zone_path(root, jobs.PROCESSED, "matches")
-    write_table(cleaning.clean_matches_all_seasons(raw), matches_path, "season_year", replace="table")
-    return maintenance.upsert_matches(spark, root, raw, f"{root}/_staging")
-
-
 # --- estimates --------------------------------------------------------------------------------
 
 

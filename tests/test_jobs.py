@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crease import queries
 from crease.functions import is_bad_month_first_date
+from crease.operators import cleaning
 from crease.plans import jobs, maintenance
 from crease.reference_sql import sql_text
 from crease.sources.raw import read_raw
@@ -107,8 +108,10 @@ def test_backfill_resumes_without_redoing_finished_seasons(spark, sf_tiny):
 
 
 def test_upsert_keeps_one_row_per_match(spark, odd_dir):
-    out = queries.upsert_season_matches(spark, odd_dir)
-    raw = read_raw(spark, odd_dir, "match_details")
+    root, raw = _root(), read_raw(spark, odd_dir, "match_details")
+    stored = cleaning.clean_matches_all_seasons(raw)
+    write_table(stored, jobs.zone_path(root, jobs.PROCESSED, "matches"), "season_year", replace="table")
+    out = maintenance.upsert_matches(spark, root, raw, f"{root}/_staging")
     assert out.count() == raw.select("match_id").distinct().count()
     assert out.select("match_id").distinct().count() == out.count()
 

@@ -94,7 +94,7 @@ DATAFRAME_QUERIES = [
     and name
     not in {
         "land_raw_tables", "process_season", "publish_reports", "refresh_season", "backfill_seasons",
-        "profile_raw_tables", "quarantine_bad_dates", "upsert_season_matches",
+        "profile_raw_tables", "quarantine_bad_dates",
         "match_winner_model", "wicket_probability_model",
     }
 ]
