@@ -1,8 +1,9 @@
 """Secret scans: long random-looking strings, with false positives removed by a random forest.
 
-Candidates are strings of at least sixteen key characters. A forest judges each by its length, its
-changes between kinds of characters, how much of it common words of the corpus cover, whether it is
-part of a path, and the words beside it. It learns from labelled findings; ``label_by_format`` labels
+Candidates are all runs of at least sixteen key characters, also several in one word, as in minified
+JSON, addresses and connection strings. A forest judges each by its length, its changes between kinds of
+characters, how much of it common words of the corpus cover, whether it is part of a path, and the text
+beside it. It learns from labelled findings; ``label_by_format`` labels
 those whose published credential format or plain content leaves no doubt. All work is DataFrame
 expressions and Spark ML; nothing runs Python per row.
 
@@ -22,12 +23,18 @@ from pyspark.sql import functions as F
 from crease.llm.columns import split_words
 from crease.session import work_dir
 
-CANDIDATE = r"([A-Za-z0-9+/_\-]{16,})=*[^A-Za-z0-9]*$"
+CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
+#: A candidate with the text since the last one in its word, and the characters after it.
+_IN_WORD = rf"(?s)(.*?)({CANDIDATE})(?=(.{{0,8}}))"
 KEY_WORDS = r"(?i)pass(word|wd|phrase)?\b|secret|token|api[_-]?key|auth|credential|private"
 HASH_WORDS = r"(?i)\b(sha\d*|md5|commit|checksum|digest|uuid|revision)\b"
+#: A word, a number, or up to six capitalised words in one, as they stand in paths.
+NAME = r"^([A-Za-z]?[a-z]*\d{0,4}|[A-Z]+\d{0,4}|\d+|[A-Za-z][a-z]{2,}([A-Z][a-z]{2,}){1,5})$"
 #: Published formats: cloud access keys, code-hosting, chat and payment tokens.
 KNOWN_FORMATS = r"^(AKIA[0-9A-Z]{16}|gh[pousr]_[A-Za-z0-9]{36,}|xox[baprs]-[A-Za-z0-9-]{10,}|sk_live_[A-Za-z0-9]{16,})$"
 FEATURES = ["length", "changes", "digit_share", "upper_share", "distinct_share", "coverage", "in_path", "near_key_word", "near_hash_word"]
+#: Characters before a candidate in its word that count as beside it.
+BESIDE = 64
 DICTIONARY_WORDS = 5_000
 LABELLED_ROWS = 20_000
 PLACEHOLDER = "<secret>"
@@ -42,6 +49,16 @@ def common_pieces(docs: DataFrame, size: int = DICTIONARY_WORDS) -> list[str]:
     return sorted(r[0] for r in top.select(F.explode(cut)).distinct().collect())
 
 
+def named_path() -> Column:
+    """Whether a candidate is part of a path: two slashes or more, and only names between them.
+
+    Random keys hold slashes too, but their parts mix letters and digits as names do not.
+    """
+    path = F.concat(F.regexp_extract("lead", r"[\w./\\~+-]*$", 0), "secret")
+    names = F.split(path, r"[/\\._~+-]+")
+    return (F.regexp_count(path, F.lit(r"[/\\]")) >= 2) & F.forall(names, lambda n: n.rlike(NAME))
+
+
 def find_candidates(docs: DataFrame, pieces: list[str]) -> DataFrame:
     """Every candidate string of ``docs(doc_id, text)`` with its place and features."""
     words = F.col("words")
@@ -49,12 +66,18 @@ def find_candidates(docs: DataFrame, pieces: list[str]) -> DataFrame:
         F.transform(words, lambda w, i: F.when(F.length(w) >= 16, F.struct(w.alias("word"), i.alias("at")))),
         lambda x: x.isNotNull() & x["word"].rlike(CANDIDATE),
     )
-    near = lambda i: F.concat_ws(" ", F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), F.get(words, i + 1))
-    found = F.transform(long_words, lambda x: F.struct(x["word"].alias("word"), x["at"].alias("at"), near(x["at"]).alias("near")))
+    before = lambda i: F.concat_ws(" ", F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))))
+    found = F.transform(
+        long_words,
+        lambda x: F.struct(x["word"].alias("word"), x["at"].alias("at"), before(x["at"]).alias("before"), F.get(words, x["at"] + 1).alias("next")),
+    )
     rows = docs.select("doc_id", split_words(F.col("text")).alias("words")).select("doc_id", F.explode(found).alias("c"))
-    rows = rows.select("doc_id", F.col("c.at").alias("word_index"), "c.word", "c.near").withColumn(
-        "secret", F.regexp_extract("word", CANDIDATE, 1)
+    parts = [F.regexp_extract_all("c.word", F.lit(_IN_WORD), F.lit(k)).alias(name) for k, name in enumerate(("lead", "secret", "tail"), 1)]
+    rows = rows.select("doc_id", "c.at", "c.before", "c.next", *parts).select(
+        "doc_id", F.col("at").alias("word_index"), "before", "next", F.explode(F.arrays_zip("lead", "secret", "tail")).alias("c")
     )
+    lead = F.substring("c.lead", -BESIDE, BESIDE)
+    rows = rows.select("doc_id", "word_index", "c.secret", "c.tail", F.concat_ws(" ", "before", lead).alias("lead"), "next")
     length, runs = F.length("secret"), "[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+"
     share = lambda pattern: F.regexp_count("secret", F.lit(pattern)) / length
     cut = F.transform(F.sequence(F.lit(1), length - 2), lambda i: F.lower(F.col("secret").substr(i, F.lit(3))))
@@ -67,9 +90,9 @@ def find_candidates(docs: DataFrame, pieces: list[str]) -> DataFrame:
             "upper_share": share("[A-Z]"),
             "distinct_share": F.size(F.array_distinct(F.split("secret", ""))) / length,
             "coverage": covered / (length - 2),
-            "in_path": F.col("word").rlike(r"[/\\].*[/\\]|\.\w{1,4}$").cast("double"),
-            "near_key_word": F.concat_ws(" ", "near", "word").rlike(KEY_WORDS).cast("double"),
-            "near_hash_word": F.col("near").rlike(HASH_WORDS).cast("double"),
+            "in_path": (named_path() | F.col("tail").rlike(r"^\.[A-Za-z]\w{0,3}(?![\w.-])")).cast("double"),
+            "near_key_word": F.concat_ws(" ", "lead", "secret", "next").rlike(KEY_WORDS).cast("double"),
+            "near_hash_word": F.concat_ws(" ", "lead", "next").rlike(HASH_WORDS).cast("double"),
         }
     )
 
@@ -78,7 +101,7 @@ def label_by_format() -> Column:
     """1 for published formats and mixed strings assigned to a key word, 0 for plain words, numbers,
     paths and named hashes, NULL where the format leaves doubt."""
     secret = F.col("secret")
-    assigned = F.concat_ws(" ", "near", "word").rlike(r"(?i)(password|passwd|secret|token|api[_-]?key)\W{0,4}[=:]")
+    assigned = F.concat_ws(" ", "lead", "secret", "next").rlike(r"(?i)(password|passwd|secret|token|api[_-]?key)\W{0,4}[=:]")
     mixed = secret.rlike("[0-9]") & secret.rlike("[A-Za-z]")
     return (
         F.when(secret.rlike(KNOWN_FORMATS), 1)
