@@ -28,6 +28,8 @@ CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
 _IN_WORD = rf"(?s)(.*?)({CANDIDATE})(?=(.{{0,8}}))"
 KEY_WORDS = r"(?i)pass(word|wd|phrase)?\b|secret|token|api[_-]?key|auth|credential|private"
 HASH_WORDS = r"(?i)\b(sha\d*|md5|commit|checksum|digest|uuid|revision)\b"
+#: A key word to which the text after it is assigned.
+ASSIGNED = r"(?i)(pass(word|wd|phrase)|secret|token|(api|access|private)[_-]?key)[\w-]*\W{0,4}[=:]\W{0,4}$"
 #: A word, a number, or up to six capitalised words in one, as they stand in paths.
 NAME = r"^([A-Za-z]?[a-z]*\d{0,4}|[A-Z]+\d{0,4}|\d+|[A-Za-z][a-z]{2,}([A-Z][a-z]{2,}){1,5})$"
 #: Published formats: cloud access keys, code-hosting, chat and payment tokens.
@@ -101,13 +103,12 @@ def label_by_format() -> Column:
     """1 for published formats and mixed strings assigned to a key word, 0 for plain words, numbers,
     paths and named hashes, NULL where the format leaves doubt."""
     secret = F.col("secret")
-    assigned = F.concat_ws(" ", "lead", "secret", "next").rlike(r"(?i)(password|passwd|secret|token|api[_-]?key)\W{0,4}[=:]")
-    mixed = secret.rlike("[0-9]") & secret.rlike("[A-Za-z]")
+    mixed = secret.rlike("[0-9]") & secret.rlike("[A-Za-z]") & ~named_path()
     return (
         F.when(secret.rlike(KNOWN_FORMATS), 1)
-        .when(secret.rlike("^[0-9-]+$") | secret.rlike("^[A-Z]?[a-z]+$|^[A-Z]+$") | (F.col("in_path") == 1), 0)
-        .when(F.col("near_hash_word") == 1, 0)
-        .when(assigned & mixed, 1)
+        .when(secret.rlike("^[0-9-]+$") | secret.rlike("^[A-Z]?[a-z]+$|^[A-Z]+$"), 0)
+        .when(F.col("lead").rlike(ASSIGNED) & mixed, 1)
+        .when((F.col("in_path") == 1) | (F.col("near_hash_word") == 1), 0)
     )
 
 
