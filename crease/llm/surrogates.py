@@ -4,7 +4,10 @@ E-mail addresses, IP addresses, payment cards, phone numbers and names after a f
 detected. Each is replaced by a surrogate drawn from a secret key: equal entities get equal surrogates in
 every document and notation, and different ones different surrogates. Digits stay digits, letters keep
 their case and script, separators stay in place, card numbers keep a valid check digit, and given names
-keep the gender that the form of address tells.
+keep the gender that the form of address tells, if it tells one.
+
+Family names are drawn by themselves, so a person keeps one family name with and without the given name.
+Other mentions of a name found in a document, in full or by one of its parts, are replaced there too.
 
 Two entities may draw one surrogate, or one may draw a real entity. All distinct entities are compared
 for that, and those that clash draw again until none does.
@@ -19,7 +22,8 @@ from __future__ import annotations
 import hashlib
 import hmac
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -34,40 +38,104 @@ CARRIED_REDRAWS = 100_000
 TITLES = {
     "f": ("Mrs.", "Mrs", "Ms.", "Ms", "Miss", "Frau", "Mme", "Madame", "Señora", "Sra.", "г-жа", "госпожа"),
     "m": ("Mr.", "Mr", "Herr", "Monsieur", "Señor", "Sr.", "г-н", "господин"),
+    "n": ("Dr.", "Dr", "Doctor", "Docteur", "Prof.", "Prof", "Professor", "Mx.", "Mx", "д-р", "доктор", "профессор"),
 }
 GIVEN_NAMES = {
     ("f", "latin"): "Anna Clara Elena Ida Julia Laura Maria Nina Olivia Paula Rosa Sara Tessa Vera".split(),
     ("m", "latin"): "Adam Bruno David Emil Felix Hugo Jonas Leon Marco Noah Oscar Paul Simon Victor".split(),
+    ("n", "latin"): "Alex Charlie Chris Jamie Kim Morgan Robin Sam Sascha Toni".split(),
     ("f", "cyrillic"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
     ("m", "cyrillic"): "Антон Борис Виктор Иван Максим Олег Павел Роман Сергей Юрий".split(),
+    ("n", "cyrillic"): "Валя Женя Саша Слава Шура".split(),
 }
 _TITLE_GENDER = {t: g for g, titles in TITLES.items() for t in titles}
-_NAME = r"[^\W\d_a-zа-я][^\W\d_]+"
+_CAPITAL = r"[^\W\d_a-zа-я]"
+_NAME = rf"(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
+_TITLE = "|".join(map(re.escape, sorted(_TITLE_GENDER, key=len, reverse=True)))
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
-    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4}(?!\w))"
-    rf"|(?P<name>\b(?:{'|'.join(map(re.escape, sorted(_TITLE_GENDER, key=len, reverse=True)))})[ ]{_NAME}(?:[ ]{_NAME})?)"
+    r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?\d{7,12}"
+    r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?[1-9]|0[1-9])(?:[ .-]?\d{2}){4}"
+    r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?!\w))"
+    rf"|(?P<name>\b(?P<titles>(?:(?:{_TITLE})[ ])+)"
+    rf"(?:(?P<given>(?:{_NAME}|{_CAPITAL}\.)(?:[ ]?{_CAPITAL}\.){{0,2}})[ ])?(?P<family>{_NAME}))"
 )
+_PLAIN_NAME = re.compile(rf"\b{_NAME}")
+#: France's code, which stands for the leading 0 of a number.
+_FRANCE = re.compile(r"\+33\D*0?(?=(?:\D*\d){9}$)")
 _ALPHABETS = ["abcdefghijklmnopqrstuvwxyz", "абвгдежзийклмнопрстуфхцчшщыэюя", "αβγδεζηθικλμνξοπρστυφχψω"]
 _ALPHABETS += [a.upper() for a in _ALPHABETS]
 _LETTERS = {c: a for a in _ALPHABETS for c in a}
 
 
+class Piece(NamedTuple):
+    """A part of a text to replace. Pieces with the same entity get the same surrogate."""
+
+    start: int
+    end: int
+    kind: str
+    text: str
+    entity: str
+
+
 def canonical(kind: str, text: str) -> str:
     """One text for all notations of an entity, led by its kind."""
-    if kind in ("card", "phone"):
-        digits = re.sub(r"\D", "", text)
-        return f"{kind}:{digits[-10:] if kind == 'phone' else digits}"
-    if kind == "name":
-        title, _, name = text.partition(" ")
-        return f"name:{_TITLE_GENDER[title]}:{name.lower()}"
-    return f"{kind}:{text.lower()}"
+    if kind == "phone":
+        return f"phone:{re.sub(r'\D', '', _FRANCE.sub('0', text))[-10:]}"
+    return f"{kind}:{re.sub(r'\D', '', text) if kind == 'card' else text.lower()}"
+
+
+def find_mentions(text: str | None) -> list[list[Piece]]:
+    """The pieces of every mention of an entity in a text; names have one or two."""
+    found = list(ENTITY.finditer(text or ""))
+    mentions = [[Piece(*m.span(), m.lastgroup, m[0], canonical(m.lastgroup, m[0]))] for m in found if m.lastgroup != "name"]
+    names = [m for m in found if m.lastgroup == "name"]
+    if not names:
+        return mentions
+    first_name = lambda given: given.split(" ")[0].lower()
+    genders: dict[tuple[str, str], str] = {}
+    for m in names:
+        told = [g for t in m["titles"].split() if (g := _TITLE_GENDER[t]) != "n"]
+        person = (first_name(m["given"] or ""), m["family"].lower())
+        if told or person not in genders:
+            genders[person] = told[0] if told else "n"
+    families = {family for _, family in genders}
+    bearer: dict[str, str] = {}
+    for given, family in genders:
+        if len(given) > 2:
+            bearer.setdefault(given, family)
+
+    def family_piece(start: int, name: str) -> Piece:
+        return Piece(start, start + len(name), "family", name, canonical("family", name))
+
+    def given_piece(start: int, name: str, family: str) -> Piece:
+        first = first_name(name)
+        kind = "initial" if first[1] == "." else "given"
+        return Piece(start, start + len(name), kind, name, f"{kind}:{genders[first, family]}:{first} {family}")
+
+    for m in names:
+        given = [given_piece(m.start("given"), m["given"], m["family"].lower())] if m["given"] else []
+        mentions.append([*given, family_piece(m.start("family"), m["family"])])
+    rest = ENTITY.sub(lambda m: "\0" * len(m[0]), text)
+    before: Piece | None = None
+    for m in _PLAIN_NAME.finditer(rest):
+        name = m[0].lower()
+        if before and before.end + 1 == m.start() and (before.text.lower(), name) in genders:
+            mentions[-1] = [given_piece(before.start, before.text, name), family_piece(m.start(), m[0])]
+            before = None
+        elif name in bearer:
+            before = given_piece(m.start(), m[0], bearer[name])
+            mentions.append([before])
+        elif name in families:
+            before = None
+            mentions.append([family_piece(m.start(), m[0])])
+    return mentions
 
 
 def entities(text: str | None) -> list[str]:
-    return [canonical(m.lastgroup, m[0]) for m in ENTITY.finditer(text or "")]
+    return [piece.entity for mention in find_mentions(text) for piece in mention]
 
 
 def _numbers(key: bytes, name: str, draw: int) -> Iterator[int]:
@@ -92,21 +160,24 @@ def _redrawn(text: str, numbers: Iterator[int]) -> str:
     return "".join(out)
 
 
-def surrogate(kind: str, text: str, key: bytes, draw: int = 0) -> str:
-    """The replacement for one mention; mentions of one entity agree in all but notation."""
-    name = canonical(kind, text)
-    numbers = _numbers(key, name, draw)
+def surrogate(piece: Piece, key: bytes, draw: int = 0) -> str:
+    """The replacement for one piece; pieces of one entity agree in all but notation."""
+    kind, text = piece.kind, piece.text
+    numbers = _numbers(key, piece.entity, draw)
     if kind == "email":
         address, _, ending = text.lower().rpartition(".")
         return f"{_redrawn(address, numbers)}.{ending}"
     if kind == "ip":
         return ".".join(str(next(numbers) % 254 + 1) for _ in range(4))
     if kind in ("card", "phone"):
-        old = name.partition(":")[2]
+        old = piece.entity.partition(":")[2]
         new = _redrawn(old, numbers)
         if kind == "card":
             new = old[0] + new[1:-1]
             new += _check_digit(new)
+        elif old[0] == "0":  # a number within the country stays one
+            new = f"0{int(new[1]) or 1}{new[2:]}"
+            new = new[1:] if _FRANCE.match(text) else new
         digits, lead = iter(new), len(re.sub(r"\D", "", text)) - len(new)
         out = []
         for c in text:
@@ -116,12 +187,20 @@ def surrogate(kind: str, text: str, key: bytes, draw: int = 0) -> str:
             else:
                 out.append(next(digits) if c.isdecimal() else c)
         return "".join(out)
-    title, _, full = text.partition(" ")
-    given, _, family = full.rpartition(" ")
-    script = "cyrillic" if re.search("[а-яё]", full, re.I) else "latin"
-    choices = GIVEN_NAMES[_TITLE_GENDER[title], script]
-    first = choices[next(numbers) % len(choices)]
-    return " ".join([title, *([first] if given else []), _redrawn(family, numbers)])
+    if kind == "given":
+        script = "cyrillic" if re.search("[а-яё]", text, re.I) else "latin"
+        choices = GIVEN_NAMES[piece.entity.split(":")[1], script]
+        # Later draws join several names, so that any number of people can share a family name.
+        return "-".join(choices[next(numbers) % len(choices)] for _ in range(1 + draw // 4))
+    return _redrawn(text, numbers)
+
+
+def drawn_entity(piece: Piece, key: bytes, draw: int) -> str:
+    """The entity that a surrogate stands for; given names are compared within a family name."""
+    new = surrogate(piece, key, draw)
+    if piece.kind == "given":
+        return f"{piece.entity.rpartition(':')[0]}:{new.lower()} {piece.entity.rpartition(' ')[2]}"
+    return canonical(piece.kind, new)
 
 
 def draw_again(docs: DataFrame, key: bytes, most_draws: int = 50) -> DataFrame:
@@ -130,18 +209,20 @@ def draw_again(docs: DataFrame, key: bytes, most_draws: int = 50) -> DataFrame:
 
     @F.pandas_udf("array<struct<entity string, kind string, mention string>>")
     def mentions(texts: pd.Series) -> pd.Series:
-        found = lambda t: [(canonical(m.lastgroup, m[0]), m.lastgroup, m[0]) for m in ENTITY.finditer(t or "")]
+        # Initials are too few to differ between all people.
+        found = lambda t: [(p.entity, p.kind, p.text) for m in find_mentions(t) for p in m if p.kind != "initial"]
         return texts.map(found, na_action=None)
 
     @F.pandas_udf("string")
-    def drawn(kinds: pd.Series, texts: pd.Series, draws: pd.Series) -> pd.Series:
-        return pd.Series([canonical(k, surrogate(k, t, key, int(d))) for k, t, d in zip(kinds, texts, draws)], dtype=object)
+    def drawn(names: pd.Series, kinds: pd.Series, texts: pd.Series, draws: pd.Series) -> pd.Series:
+        rows = zip(names, kinds, texts, draws)
+        return pd.Series([drawn_entity(Piece(0, len(t), k, t, e), key, int(d)) for e, k, t, d in rows], dtype=object)
 
     path = work_dir(spark, "entities")
     found = docs.select(F.explode(mentions("text")).alias("m")).select("m.*")
     # One notation stands for the entity: all notations share the drawn digits and letters.
     found.groupBy("entity", "kind").agg(F.min("mention").alias("mention")).withColumn("draw", F.lit(0)).withColumn(
-        "drawn", drawn("kind", "mention", "draw")
+        "drawn", drawn("entity", "kind", "mention", "draw")
     ).write.parquet(f"{path}/0")
     for step in range(1, most_draws + 1):
         now = spark.read.parquet(f"{path}/{step - 1}")
@@ -152,7 +233,7 @@ def draw_again(docs: DataFrame, key: bytes, most_draws: int = 50) -> DataFrame:
             return now.where("draw > 0").select("entity", "draw")
         clash = F.coalesce("real", F.lit(False)) | (F.col("first.entity") != F.col("entity"))
         again = now.join(contested, "drawn", "left").withColumn("draw", F.col("draw") + F.coalesce(clash, F.lit(False)).cast("int"))
-        again.select("entity", "kind", "mention", "draw").withColumn("drawn", drawn("kind", "mention", "draw")).write.parquet(
+        again.select("entity", "kind", "mention", "draw").withColumn("drawn", drawn("entity", "kind", "mention", "draw")).write.parquet(
             f"{path}/{step}"
         )
     raise ValueError(f"surrogates still clash after {most_draws} draws; there are too many entities of one format")
@@ -167,8 +248,11 @@ def replace_entities(docs: DataFrame, key: bytes) -> DataFrame:
     def rewritten(text: str | None, own: dict[str, int]) -> tuple[str | None, int]:
         if text is None:
             return None, 0
-        one: Callable = lambda m: surrogate(m.lastgroup, m[0], key, own.get(canonical(m.lastgroup, m[0]), 0))
-        return ENTITY.subn(one, text)
+        mentions, out, at = find_mentions(text), [], 0
+        for piece in sorted(p for m in mentions for p in m):
+            out += [text[at : piece.start], surrogate(piece, key, own.get(piece.entity, 0))]
+            at = piece.end
+        return "".join([*out, text[at:]]), len(mentions)
 
     @F.pandas_udf("text string, n_entities long")
     def rewrite(texts: pd.Series) -> pd.DataFrame:
