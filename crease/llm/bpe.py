@@ -206,12 +206,16 @@ class BytePairEncoder:
         out, word_bounds = ragged_take(self._ids, self._offsets, codes)
         return out, word_bounds[np.searchsorted(starts, bounds[counts])]
 
+    def token_bytes(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The bytes that all ids stand for, joined, and the bounds of each id's bytes."""
+        return ragged_take(self._bytes, self._byte_offsets, ids)
+
     def decode_batch(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
         """The texts of joined ids, given the bounds of each text's ids."""
         texts, row = [], 0
         while row < len(bounds) - 1:
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + SLICE_IDS, "right")) - 1)
-            data, at = ragged_take(self._bytes, self._byte_offsets, ids[bounds[row] : bounds[end]])
+            data, at = self.token_bytes(ids[bounds[row] : bounds[end]])
             raw, at = data.tobytes(), at[bounds[row : end + 1] - bounds[row]]
             texts += [raw[a:b].decode("utf-8", "replace") for a, b in zip(at[:-1], at[1:])]
             row = end
@@ -223,13 +227,13 @@ def load_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
-def slices(texts: list[str | None]) -> Iterator[list[str | None]]:
-    """Consecutive texts of about ``SLICE_CHARS`` characters together; a longer text stands alone."""
+def slices(texts: list[str | None], most: int = SLICE_CHARS) -> Iterator[list[str | None]]:
+    """Consecutive texts of about ``most`` characters together; a longer text stands alone."""
     part, size = [], 0
     for text in texts:
         part.append(text)
         size += len(text or "")
-        if size >= SLICE_CHARS:
+        if size >= most:
             yield part
             part, size = [], 0
     if part:
