@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from crease.llm.hashing import span_hashes
 
 CACHED_WORDS = 400_000
-SLICE_CHARS = 1_000_000
+SLICE_CHARS = 250_000
 SLICE_IDS = 250_000
 _NO_RANK = np.iinfo(np.int64).max
 _SPACE, _LETTER, _DIGIT, _OTHER = range(4)

@@ -77,8 +77,8 @@ class Words:
         return span_hashes(self.data, self.starts, self.ends)
 
 
-def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Runs of texts of about ``SLICE_BYTES`` together: first row, last row + 1, bytes, offsets.
+def text_slices(column: pa.Array | pa.ChunkedArray, most: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Runs of texts of about ``most`` bytes together: first row, last row + 1, bytes, offsets.
 
     A NULL text counts as empty. A longer text is one run by itself.
     """
@@ -92,7 +92,7 @@ def text_slices(column: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, int,
     data = np.frombuffer(raw, np.uint8) if raw is not None and raw.size else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + most, "right")) - 1)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
 

@@ -2,7 +2,8 @@
 
 Two sets that reach the threshold share a token among their first few under *any* order of all tokens.
 Several global orders are used at once, all with rare tokens first: candidates meet on a shared prefix
-token of the first order and must share one under every other order before they are compared in full.
+token of the first order and must share one under every other order. Only the pairs that pass all of these
+filters have their full token sets fetched and compared.
 Rarity comes from a fixed-size table of counts over all documents.
 
 Documents with equal sets are one representative from the start. Around each prefix token the other
@@ -26,9 +27,11 @@ from pyspark.sql import functions as F
 
 from crease.llm import hashing
 from crease.llm.components import components
+from crease.llm.settings import small_batches
 from crease.session import work_dir
 
 ORDERS = 3
+SLICE_BYTES = 1 << 18
 _SLICES, _SLICE_BITS = 32, 16
 _BUCKET_SHIFT = np.uint64(64 - 21)
 _FILTER_BUCKETS = 1 << 22
@@ -40,7 +43,7 @@ def token_counts(docs: DataFrame, size: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(_SLICES << _SLICE_BITS, np.int64)
         for batch in batches:
-            for _, _, data, offsets in hashing.text_slices(batch.column(0)):
+            for _, _, data, offsets in hashing.text_slices(batch.column(0), SLICE_BYTES):
                 found, _ = hashing.shingles(hashing.words(data, offsets), size)
                 table += np.bincount((found >> _BUCKET_SHIFT).astype(np.int64), minlength=len(table))
         yield packed({k: part for k, part in enumerate(table.reshape(_SLICES, -1))})
@@ -83,13 +86,18 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     Documents link when their sets of ``size``-word shingles have a Jaccard similarity of at least
     ``percent`` hundredths; ``component_id`` is the smallest doc_id that links reach.
     """
+    with small_batches(docs.sparkSession):
+        return _link(docs, size, percent)
+
+
+def _link(docs: DataFrame, size: int, percent: int) -> DataFrame:
     spark, path = docs.sparkSession, work_dir(docs.sparkSession, "near-duplicates")
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     table = spark.sparkContext.broadcast(token_counts(docs, size))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, end, data, offsets in hashing.text_slices(batch.column(1)):
+            for row, end, data, offsets in hashing.text_slices(batch.column(1), SLICE_BYTES):
                 tokens, bounds = hashing.shingles(hashing.words(data, offsets), size)
                 counts = table.value[(tokens >> _BUCKET_SHIFT).astype(np.int64)]
                 sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashing.mix(tokens + np.uint64(1)))])
@@ -130,7 +138,7 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     possible = lambda a, b, at, bt: _similar(a, b, f"least({a} - {at}, {b} - {bt})", percent)
     spokes = index.join(hubs, "token").where("id != hub.id").where(possible("n", "hub.n", "at", "hub.at"))
     first = compare(spokes.select(F.least("id", "hub.id").alias("u"), F.greatest("id", "hub.id").alias("v")).distinct(), "first")
-    groups = components(first.where("linked"))
+    groups = components(first)
 
     named = index.join(groups, "id", "left").select("token", "id", "n", "at", F.coalesce("component", "id").alias("component"))
     mixed = named.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
@@ -138,8 +146,8 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     left, right = open_groups.alias("x"), open_groups.alias("y")
     apart = F.expr("x.token = y.token AND x.id < y.id AND x.component != y.component AND " + possible("x.n", "y.n", "x.at", "y.at"))
     pairs = left.join(right, apart).select(F.col("x.id").alias("u"), F.col("y.id").alias("v")).distinct()
-    second = compare(pairs.join(first, ["u", "v"], "left_anti"), "second")
-    groups = components(first.union(second).where("linked"))
+    second = compare(pairs.join(spark.read.parquet(f"{path}/first-pairs"), ["u", "v"], "left_anti"), "second")
+    groups = components(first.union(second))
 
     # Stored, so that the last join is dealt anew and a large group of copies can be split there.
     members = unique.select(*same, "id", "copies").join(groups, "id", "left").where("copies > 1 OR component IS NOT NULL")
@@ -151,49 +159,58 @@ def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
 
 def _comparer(docs: DataFrame, table, size: int, percent: int, path: str):
-    """A function that adds ``linked`` to document pairs ``(u, v)`` and stores them.
+    """A function that keeps the linked ones of document pairs ``(u, v)`` and stores them.
 
-    Token sets are computed again for the documents of the pairs only. Those are told by a table of
-    2 ** 22 marks at most; a document marked by chance only has its set stored in vain.
+    Prefixes and token sets are computed again for the documents of the pairs only. Those are told by a
+    table of 2 ** 22 marks at most; a document marked by chance only has its tokens stored in vain.
     """
     spark = docs.sparkSession
     bucket = lambda column: F.pmod(F.xxhash64(column), F.lit(_FILTER_BUCKETS)).cast("int")
     firsts = [f"first_{k}" for k in range(1, ORDERS)]
-    schema = "id long, tokens array<long>, " + ", ".join(f"{f} array<int>" for f in firsts)
 
-    def token_sets(pairs: DataFrame, name: str) -> DataFrame:
+    def tokens_in(pairs: DataFrame, name: str, full: bool) -> DataFrame:
+        """The token sets of the documents of ``pairs``, or their prefixes under the other orders."""
         marks = np.zeros(_FILTER_BUCKETS, bool)
         met = pairs.select(F.explode(F.array(bucket("u"), bucket("v"))).alias("b")).distinct()
         marks[met.toPandas()["b"].to_numpy(np.int64)] = True
         marked = spark.sparkContext.broadcast(np.packbits(marks))
         rows = docs.select(F.col("doc_id").alias("id"), "text", bucket("doc_id").alias("b"))
-        rows.mapInArrow(lambda batches: tokens_of(batches, marked), schema).write.parquet(f"{path}/{name}-tokens")
-        return spark.read.parquet(f"{path}/{name}-tokens")
+        schema = "id long, " + ("tokens array<long>" if full else ", ".join(f"{f} array<int>" for f in firsts))
+        rows.mapInArrow(lambda batches: tokens_of(batches, marked, full), schema).write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
-    def tokens_of(batches: Iterator[pa.RecordBatch], marked) -> Iterator[pa.RecordBatch]:
+    def tokens_of(batches: Iterator[pa.RecordBatch], marked, full: bool) -> Iterator[pa.RecordBatch]:
         met = np.unpackbits(marked.value).astype(bool)
         for batch in batches:
             batch = batch.filter(pa.array(met[batch.column(2).to_numpy(zero_copy_only=False)]))
-            for row, end, data, offsets in hashing.text_slices(batch.column(1)):
+            for row, end, data, offsets in hashing.text_slices(batch.column(1), SLICE_BYTES):
                 tokens, bounds = hashing.shingles(hashing.words(data, offsets), size)
+                ids, lists = batch.column(0).slice(row, end - row), []
+                if full:
+                    lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))]
+                    yield pa.RecordBatch.from_arrays([ids, *lists], ["id", "tokens"])
+                    continue
                 counts = table.value[(tokens >> _BUCKET_SHIFT).astype(np.int64)]
-                lists = [pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(tokens.view(np.int64)))]
                 for order in range(1, ORDERS):
                     parts = [_prefix(tokens[a:b], counts[a:b], order, percent) if b > a else tokens[:0] for a, b in zip(bounds[:-1], bounds[1:])]
                     limits = pa.array(np.concatenate([[0], np.cumsum([len(p) for p in parts])]), pa.int32())
                     lists.append(pa.ListArray.from_arrays(limits, pa.array(np.concatenate(parts).astype(np.uint32).view(np.int32))))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(row, end - row), *lists], ["id", "tokens", *firsts])
+                yield pa.RecordBatch.from_arrays([ids, *lists], ["id", *firsts])
+
+    def passing(pairs: DataFrame, sets: DataFrame, test: str, name: str) -> DataFrame:
+        columns = [c for c in sets.columns if c != "id"]
+        joined = pairs.join(sets.select(F.col("id").alias("u"), F.struct(*columns).alias("a")), "u")
+        joined = joined.join(sets.select(F.col("id").alias("v"), F.struct(*columns).alias("b")), "v")
+        joined.where(test).select("u", "v").write.parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
 
     def compare(pairs: DataFrame, name: str) -> DataFrame:
         pairs.write.parquet(f"{path}/{name}-pairs")
         pairs = spark.read.parquet(f"{path}/{name}-pairs")
-        sets = token_sets(pairs, name)
-        joined = pairs.join(sets.select(F.col("id").alias("u"), F.struct("tokens", *firsts).alias("a")), "u")
-        joined = joined.join(sets.select(F.col("id").alias("v"), F.struct("tokens", *firsts).alias("b")), "v")
         every_order = " AND ".join(f"arrays_overlap(a.{f}, b.{f})" for f in firsts)
+        pairs = passing(pairs, tokens_in(pairs, f"{name}-prefixes", False), every_order, f"{name}-candidates")
         enough = _similar("size(a.tokens)", "size(b.tokens)", "size(array_intersect(a.tokens, b.tokens))", percent)
-        joined.select("u", "v", F.expr(f"{every_order} AND {enough}").alias("linked")).write.parquet(f"{path}/{name}")
-        return spark.read.parquet(f"{path}/{name}")
+        return passing(pairs, tokens_in(pairs, f"{name}-tokens", True), enough, name)
 
     return compare
 

@@ -8,7 +8,8 @@ from Mahalanobis distances under Cholesky factors that are computed once.
 Fitting uses at most ``max_rows`` labelled documents, chosen by a hash of their id; scoring covers every
 document and its whole text. Defined results: a NULL text counts as empty; an empty text has all
 statistics 0 and gets a score like any other; rows whose label is NULL are not learnt from; repeated
-rows get equal scores; an empty table gives an empty result.
+rows get equal scores; if a class has no labelled document, every text gets one score, by the share of the
+labels; an empty table gives an empty result.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from crease.llm import hashing
 
 THRESHOLD = 0.3
 MAX_LABELLED_ROWS = 20_000
+SLICE_BYTES = 1 << 18
 FEATURES = (
     "words", "word_length", "letters", "digits", "symbols", "punctuation", "capitals", "non_ascii",
     "repeated_neighbours", "distinct_words", "lone_marks", "repeated_lines", "words_per_line", "longest_word",
@@ -103,7 +105,8 @@ class QuadraticDiscriminant:
     def fit(cls, x: np.ndarray, y: np.ndarray, shrinkage: float = 0.2, ridge: float = 0.05) -> QuadraticDiscriminant:
         """``shrinkage`` draws each class covariance to its diagonal and the pooled variance."""
         if len(np.unique(y)) != 2:
-            raise ValueError("the labelled documents must hold both classes")
+            none, odds = np.zeros(x.shape[1]), np.log((np.sum(y == 1) + 0.5) / (np.sum(y == 0) + 0.5))
+            return cls(none, none + 1, (none, none), (np.diag(none + 1),) * 2, 0.0, float(odds))
         center, scale = x.mean(0), x.std(0) + 1e-6
         z = (x - center) / scale
         means, factors = [], []
@@ -164,28 +167,23 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABELLED_ROWS)
 
 
 def _statistics_of(texts: pa.Array) -> np.ndarray:
-    parts = [statistics(data, offsets) for _, _, data, offsets in hashing.text_slices(texts)]
+    parts = [statistics(data, offsets) for _, _, data, offsets in hashing.text_slices(texts, SLICE_BYTES)]
     return np.concatenate(parts) if parts else np.zeros((0, len(FEATURES)))
 
 
-def score(docs: DataFrame, model: QuadraticDiscriminant) -> DataFrame:
-    """All columns of ``docs`` and ``quality_score``, 0 to 1; higher means better text."""
+def quality(model: QuadraticDiscriminant, text: Column | str = "text") -> Column:
+    """The score of a text, 0 to 1; higher means better."""
 
     @F.pandas_udf("double")
     def scored(texts):
         return texts.__class__(model.score(_statistics_of(pa.array(texts, pa.large_string(), from_pandas=True))))
 
-    return docs.withColumn("quality_score", scored("text"))
+    return scored(text)
 
 
 def score_quality(spark: SparkSession, source_dir: str, threshold: float = THRESHOLD) -> DataFrame:
     """Score every document, having learnt from labelled ones outside the held-out fifth."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(fold("doc_id", 5) != 0)
-    scored = score(docs, train(docs, labels))
-    return scored.select(
-        "doc_id",
-        (fold("doc_id", 5) == 0).alias("held_out"),
-        F.col("quality_score").alias("score"),
-        (F.col("quality_score") >= threshold).cast("int").alias("predicted"),
-    )
+    scored = docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), quality(train(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
