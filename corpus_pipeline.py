@@ -7,7 +7,7 @@ so a lost executor never costs more than the stage it was in.
 
 Decisions are applied by a key of each row, stored as ``ROW``, because a doc_id may repeat or be NULL.
 Rows with a NULL text are judged as empty texts; repeated rows are near copies of each other, whatever
-their doc_id; empty tables pass through.
+their doc_id; empty tables pass through; an input column may have any name but ``ROW``.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from crease.llm.settings import tokenizer_path
 from crease.session import work_dir
 
 
-ROW = "_row"
+ROW = "_pipeline_row"
 
 
 def with_row_key(spark: SparkSession, docs: DataFrame) -> DataFrame:
@@ -40,8 +40,7 @@ def by_row(rows: DataFrame) -> DataFrame:
 def keep_good_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects, and give the others their row keys."""
     model = quality_classifier.train(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
-    scored = quality_classifier.score(docs, model)
-    good = scored.where(F.col("quality_score") >= quality_classifier.THRESHOLD).select(docs.columns)
+    good = docs.where(quality_classifier.quality(model) >= quality_classifier.THRESHOLD)
     return good if ROW in docs.columns else good.withColumn(ROW, F.monotonically_increasing_id())
 
 
