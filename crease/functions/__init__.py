@@ -4,6 +4,7 @@ Every function here returns a built-in Spark ``Column``; nothing runs Python on
 """
 
 from crease.functions.dates import is_bad_month_first_date, month_first_to_date, month_first_to_day_first
+from crease.functions.digests import row_digest
 from crease.functions.numbers import percent, percent_label, round_half_up_ratio
 from crease.functions.text import (
     NULL_LIKE_TOKENS,
@@ -26,5 +27,6 @@ __all__ = [
     "percent",
     "percent_label",
     "round_half_up_ratio",
+    "row_digest",
     "strip_replacement_char",
 ]

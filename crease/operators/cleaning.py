@@ -66,7 +66,12 @@ def valid_roster(roster: DataFrame) -> DataFrame:
 def clean_player_matches(roster: DataFrame, season: int, dates: str = "text") -> DataFrame:
     """One season of the roster without placeholder rows, with the player fixes applied."""
     season = check_season(season)
-    return _player_fixes(valid_roster(roster.where(F.col("season_year") == season)), dates)
+    return clean_player_matches_all_seasons(roster.where(F.col("season_year") == season), dates)
+
+
+def clean_player_matches_all_seasons(roster: DataFrame, dates: str = "text") -> DataFrame:
+    """The roster of every season without placeholder rows, with the player fixes applied."""
+    return _player_fixes(valid_roster(roster), dates)
 
 
 def clean_deliveries(deliveries: DataFrame, season: int, dates: str = "text") -> DataFrame:
@@ -75,4 +80,9 @@ def clean_deliveries(deliveries: DataFrame, season: int, dates: str = "text") ->
     ``matchdatesk`` is already ``yyyyMMdd`` and is kept as it is.
     """
     season = check_season(season)
-    return deliveries.where(F.col("season") == season).withColumn("match_date", _date_fix("match_date", dates))
+    return clean_deliveries_all_seasons(deliveries.where(F.col("season") == season), dates)
+
+
+def clean_deliveries_all_seasons(deliveries: DataFrame, dates: str = "text") -> DataFrame:
+    """Deliveries of every season with ``match_date`` as ``dd-MM-yyyy`` text."""
+    return deliveries.withColumn("match_date", _date_fix("match_date", dates))

@@ -285,3 +285,21 @@ def team_per_innings(deliveries: DataFrame, teams: DataFrame, column: str = "tea
     return resolved.groupBy("match_id", "innings_no").agg(
         F.max(F.struct(F.col("_rows"), F.col("_team"))).getField("_team").alias("team")
     )
+
+
+def batting_survival(deliveries: DataFrame) -> DataFrame:
+    """Per striker and score at which an innings ended out: the chance of batting on past it.
+
+    The product-limit estimate: an innings that was not ended by a dismissal counts as at risk up to its
+    score and then leaves, instead of passing for a low score.
+    """
+    innings = ["match_id", "innings_no"]
+    scores = deliveries.where("striker IS NOT NULL").groupBy(*innings, "striker").agg(F.sum(_n("runs_scored")).cast("long").alias("score"))
+    outs = deliveries.where("player_out IS NOT NULL").select(*innings, F.col("player_out").alias("striker")).distinct()
+    ended = scores.join(outs.withColumn("out", F.lit(1)), [*innings, "striker"], "left")
+    per_score = ended.groupBy("striker", "score").agg(F.count(F.lit(1)).alias("innings"), F.count("out").alias("dismissals"))
+    by_score = Window.partitionBy("striker").orderBy("score")
+    at_risk = F.sum("innings").over(by_score.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    per_score = per_score.withColumn("at_risk", at_risk)
+    stays = F.product(1 - F.col("dismissals") / F.col("at_risk")).over(by_score.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return per_score.withColumn("survival", stays).where("dismissals > 0").select("striker", "score", "at_risk", "dismissals", "survival")

@@ -50,8 +50,9 @@ def _holds_integers(data_type: T.DataType) -> bool:
     return isinstance(data_type, T.DecimalType) and data_type.scale == 0 and data_type.precision <= 18
 
 
-def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    """``(pos, value, n)``: rows per column and distinct text value, NULL one value.
+def value_counts(df: DataFrame, columns: list[str] | None = None, key: str | None = None) -> DataFrame:
+    """``(pos, value, n)``: rows per column and distinct text value, NULL one value; with a ``key`` column,
+    counted apart for each of its values, which come first as ``row_key``.
 
     Integer and boolean columns are grouped by their 64-bit value and only the distinct values are
     turned into text afterwards, so the per-row work is hashing numbers, not building strings.
@@ -72,9 +73,10 @@ def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         else:
             slot = F.struct(F.lit(i).alias("pos"), no_long.alias("n_value"), as_text(column(df, name)).alias("t_value"))
         slots.append(slot)
+    keys = ["row_key"] if key else []
     counted = (
-        df.select(F.inline(F.array(*slots)))
-        .groupBy("pos", "n_value", "t_value")
+        df.select(*[column(df, key).alias(k) for k in keys], F.inline(F.array(*slots)))
+        .groupBy(*keys, "pos", "n_value", "t_value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
     number_text = F.col("n_value").cast("string")
@@ -82,7 +84,7 @@ def value_counts(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
         number_text = F.when(
             F.col("pos").isin(booleans), F.when(F.col("n_value") == 1, "true").when(F.col("n_value") == 0, "false")
         ).otherwise(number_text)
-    return counted.select("pos", F.coalesce(F.col("t_value"), number_text).alias("value"), "n")
+    return counted.select(*keys, "pos", F.coalesce(F.col("t_value"), number_text).alias("value"), "n")
 
 
 def first_per_column(counts: DataFrame, order: list[Column], k: int, rank: str) -> DataFrame:

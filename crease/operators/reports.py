@@ -27,7 +27,9 @@ def _copies(df: DataFrame, keys: list[str], name: str) -> DataFrame:
 
 
 def _season_deliveries(deliveries: DataFrame, season: int | None) -> DataFrame:
-    return deliveries if season is None else deliveries.where(F.col("season") == season)
+    """Deliveries of one season or of all, with the season named as in the other tables."""
+    chosen = deliveries if season is None else deliveries.where(F.col("season") == season)
+    return chosen.withColumnRenamed("season", "season_year")
 
 
 def _season_matches(matches: DataFrame, season: int | None) -> DataFrame:
@@ -45,24 +47,27 @@ def runs_by_batter(
     roster: DataFrame,
     players: DataFrame,
     season: int | None = None,
+    same_season: bool = False,
 ) -> DataFrame:
     """Runs off the bat per (player_name, season_year of the match), unsorted.
 
     ``total_runs`` is the sum of non-NULL ``runs_scored`` over every matching combination of
-    delivery, match, roster row and player row; NULL when all are NULL.
+    delivery, match, roster row and player row; NULL when all are NULL. With ``same_season`` the three
+    must also agree on the season, as they do in a report of one season.
     """
+    match_keys = ["match_id", "season_year"] if same_season else ["match_id"]
     per_batter_match = (
         _season_deliveries(deliveries, season)
-        .groupBy("match_id", F.col("striker").alias("player_id"))
+        .groupBy(*match_keys, F.col("striker").alias("player_id"))
         .agg(F.sum("runs_scored").alias("runs"))
     )
     match_rows = _copies(_season_matches(matches, season), ["match_id", "season_year"], "match_copies")
-    roster_rows = _copies(_season_roster(roster, season), ["match_id", "player_id"], "roster_copies")
+    roster_rows = _copies(_season_roster(roster, season), [*match_keys, "player_id"], "roster_copies")
     player_rows = _copies(players, ["player_id", "player_name"], "player_copies")
 
     per_player = (
-        per_batter_match.join(match_rows, "match_id")
-        .join(roster_rows, ["match_id", "player_id"])
+        per_batter_match.join(match_rows, match_keys)
+        .join(roster_rows, [*match_keys, "player_id"])
         .groupBy("player_id", "season_year")
         .agg(F.sum(F.col("runs") * F.col("match_copies") * F.col("roster_copies")).alias("runs"))
     )
@@ -96,25 +101,19 @@ def top_scoring_batsmen_all_seasons(
     )
 
 
-def powerplay_bowler_economy(
+def bowler_economy_by_season(
     deliveries: DataFrame,
     roster: DataFrame,
     players: DataFrame,
-    season: int,
+    season: int | None = None,
     last_over: int = 6,
     min_balls: int = 1,
 ) -> DataFrame:
-    """Report 2: runs per ball and wicket counts per bowler name in overs 1 to ``last_over``.
-
-    ``total_wickets`` counts non-NULL ``bowler_wicket`` flags, true or false - deliveries with a
-    recorded flag, kept for continuity with earlier reports; ``wickets_taken`` counts the true
-    ones. Names bowling fewer than ``min_balls`` deliveries are left out. Matches are not used.
-    """
-    season = check_season(season)
+    """The rows of :func:`powerplay_bowler_economy` for one season or all, unsorted."""
     per_bowler_match = (
         _season_deliveries(deliveries, season)
         .where(F.col("over_id") <= last_over)
-        .groupBy("match_id", F.col("bowler").alias("player_id"))
+        .groupBy("season_year", "match_id", F.col("bowler").alias("player_id"))
         .agg(
             F.sum("runs_scored").alias("runs"),
             F.count("runs_scored").alias("scored_balls"),
@@ -123,18 +122,18 @@ def powerplay_bowler_economy(
             F.count(F.lit(1)).alias("balls"),
         )
     )
-    roster_rows = _copies(_season_roster(roster, season), ["match_id", "player_id"], "roster_copies")
+    roster_rows = _copies(_season_roster(roster, season), ["season_year", "match_id", "player_id"], "roster_copies")
     player_rows = _copies(players, ["player_id", "player_name"], "player_copies")
     measures = ["runs", "scored_balls", "flags", "wickets", "balls"]
 
     per_player = (
-        per_bowler_match.join(roster_rows, ["match_id", "player_id"])
-        .groupBy("player_id")
+        per_bowler_match.join(roster_rows, ["season_year", "match_id", "player_id"])
+        .groupBy("season_year", "player_id")
         .agg(*[F.sum(F.col(m) * F.col("roster_copies")).alias(m) for m in measures])
     )
     per_name = (
         per_player.join(player_rows, "player_id")
-        .groupBy("player_name")
+        .groupBy("season_year", "player_name")
         .agg(*[F.sum(F.col(m) * F.col("player_copies")).alias(m) for m in measures])
         .where(F.col("balls") >= min_balls)
     )
@@ -142,18 +141,31 @@ def powerplay_bowler_economy(
         "player_name",
         F.try_divide(F.col("runs"), F.col("scored_balls")).cast("double").alias("avg_runs_per_ball"),
         F.col("flags").alias("total_wickets"),
-        F.lit(season).alias("season_year"),
+        "season_year",
         F.col("wickets").alias("wickets_taken"),
-    ).orderBy(F.asc("avg_runs_per_ball"), F.desc("total_wickets"), F.asc("player_name"))
+    )
 
 
-def toss_impact(matches: DataFrame, season: int) -> DataFrame:
-    """Report 3: per match with a toss decision, ``Won`` when the toss winner won the match.
+def powerplay_bowler_economy(
+    deliveries: DataFrame,
+    roster: DataFrame,
+    players: DataFrame,
+    season: int,
+    last_over: int = 6,
+    min_balls: int = 1,
+) -> DataFrame:
+    """Report 2: runs per ball and wicket counts per bowler name in overs 1 to ``last_over``.
 
-    A match without a winner is ``Lost``; ``match_winner`` is kept so readers can tell the two
-    apart. Names compare as exact text.
+    ``total_wickets`` counts non-NULL ``bowler_wicket`` flags, true or false - deliveries with a
+    recorded flag, kept for continuity with earlier reports; ``wickets_taken`` counts the true
+    ones. Names bowling fewer than ``min_balls`` deliveries are left out. Matches are not used.
     """
-    season = check_season(season)
+    found = bowler_economy_by_season(deliveries, roster, players, check_season(season), last_over, min_balls)
+    return found.orderBy(F.asc("avg_runs_per_ball"), F.desc("total_wickets"), F.asc("player_name"))
+
+
+def toss_impact_by_season(matches: DataFrame, season: int | None = None) -> DataFrame:
+    """The rows of :func:`toss_impact` for one season or all, unsorted."""
     return (
         _season_matches(matches, season)
         .where(F.col("toss_name").isNotNull())
@@ -163,53 +175,55 @@ def toss_impact(matches: DataFrame, season: int) -> DataFrame:
             "toss_name",
             "match_winner",
             F.when(F.col("toss_winner") == F.col("match_winner"), "Won").otherwise("Lost").alias("match_outcome"),
-            F.lit(season).alias("season_year"),
+            "season_year",
         )
-        .orderBy("match_id")
     )
 
 
-def average_runs_in_wins(
-    deliveries: DataFrame, roster: DataFrame, players: DataFrame, matches: DataFrame, season: int
-) -> DataFrame:
-    """Report 4: mean runs per ball faced per batter name, in matches the batter's team won.
+def toss_impact(matches: DataFrame, season: int) -> DataFrame:
+    """Report 3: per match with a toss decision, ``Won`` when the toss winner won the match.
 
-    ``innings_played`` is the number of deliveries faced (kept for continuity); ``matches_batted``
-    is the number of distinct matches. Sorted worst first.
+    A match without a winner is ``Lost``; ``match_winner`` is kept so readers can tell the two
+    apart. Names compare as exact text.
     """
-    season = check_season(season)
+    return toss_impact_by_season(matches, check_season(season)).orderBy("match_id")
+
+
+def runs_in_wins_by_season(
+    deliveries: DataFrame, roster: DataFrame, players: DataFrame, matches: DataFrame, season: int | None = None
+) -> DataFrame:
+    """The rows of :func:`average_runs_in_wins` for one season or all, unsorted."""
+    match_keys = ["season_year", "match_id"]
     per_batter_match = (
         _season_deliveries(deliveries, season)
-        .groupBy("match_id", F.col("striker").alias("player_id"))
+        .groupBy(*match_keys, F.col("striker").alias("player_id"))
         .agg(
             F.sum("runs_scored").alias("runs"),
             F.count("runs_scored").alias("scored_balls"),
             F.count(F.lit(1)).alias("balls"),
         )
     )
-    roster_rows = _copies(
-        _season_roster(roster, season), ["match_id", "player_id", "player_team"], "roster_copies"
-    )
-    match_rows = _copies(_season_matches(matches, season), ["match_id", "match_winner"], "match_copies")
+    roster_rows = _copies(_season_roster(roster, season), [*match_keys, "player_id", "player_team"], "roster_copies")
+    match_rows = _copies(_season_matches(matches, season), [*match_keys, "match_winner"], "match_copies")
     player_rows = _copies(players, ["player_id", "player_name"], "player_copies")
     measures = ["runs", "scored_balls", "balls"]
 
     in_wins = (
-        per_batter_match.join(roster_rows, ["match_id", "player_id"])
-        .join(match_rows, "match_id")
+        per_batter_match.join(roster_rows, [*match_keys, "player_id"])
+        .join(match_rows, match_keys)
         .where(F.col("match_winner") == F.col("player_team"))
-        .groupBy("player_id", "match_id")
+        .groupBy("player_id", *match_keys)
         .agg(
             *[F.sum(F.col(m) * F.col("roster_copies") * F.col("match_copies")).alias(m) for m in measures]
         )
     )
     per_name_match = (
         in_wins.join(player_rows, "player_id")
-        .groupBy("player_name", "match_id")
+        .groupBy("player_name", *match_keys)
         .agg(*[F.sum(F.col(m) * F.col("player_copies")).alias(m) for m in measures])
     )
     return (
-        per_name_match.groupBy("player_name")
+        per_name_match.groupBy("player_name", "season_year")
         .agg(
             F.sum("runs").alias("runs"),
             F.sum("scored_balls").alias("scored_balls"),
@@ -220,29 +234,41 @@ def average_runs_in_wins(
             "player_name",
             F.try_divide(F.col("runs"), F.col("scored_balls")).cast("double").alias("avg_runs_in_wins"),
             "innings_played",
-            F.lit(season).alias("season_year"),
+            "season_year",
             "matches_batted",
         )
-        .orderBy(F.asc("avg_runs_in_wins"), F.asc("player_name"))
     )
 
 
-def scores_by_venue(deliveries: DataFrame, matches: DataFrame, season: int) -> DataFrame:
-    """Report 5: mean and highest match score per venue, from runs off the bat.
+def average_runs_in_wins(
+    deliveries: DataFrame, roster: DataFrame, players: DataFrame, matches: DataFrame, season: int
+) -> DataFrame:
+    """Report 4: mean runs per ball faced per batter name, in matches the batter's team won.
 
-    A match score adds up all its innings. Matches without deliveries do not count.
+    ``innings_played`` is the number of deliveries faced (kept for continuity); ``matches_batted``
+    is the number of distinct matches. Sorted worst first.
     """
-    season = check_season(season)
-    per_match = (
-        _season_deliveries(deliveries, season).groupBy("match_id").agg(F.sum("runs_scored").alias("runs"))
-    )
-    match_rows = _copies(_season_matches(matches, season), ["match_id", "venue_name"], "match_copies")
-    scores = per_match.join(match_rows, "match_id").select(
-        "venue_name", (F.col("runs") * F.col("match_copies")).alias("score")
-    )
+    found = runs_in_wins_by_season(deliveries, roster, players, matches, check_season(season))
+    return found.orderBy(F.asc("avg_runs_in_wins"), F.asc("player_name"))
+
+
+def venue_scores_by_season(deliveries: DataFrame, matches: DataFrame, season: int | None = None) -> DataFrame:
+    """The rows of :func:`scores_by_venue` for one season or all, unsorted."""
+    match_keys = ["season_year", "match_id"]
+    per_match = _season_deliveries(deliveries, season).groupBy(*match_keys).agg(F.sum("runs_scored").alias("runs"))
+    match_rows = _copies(_season_matches(matches, season), [*match_keys, "venue_name"], "match_copies")
+    scores = per_match.join(match_rows, match_keys).withColumn("score", F.col("runs") * F.col("match_copies"))
     return (
-        scores.groupBy("venue_name")
+        scores.groupBy("venue_name", "season_year")
         .agg(F.avg("score").alias("average_score"), F.max("score").alias("highest_score"))
-        .select("venue_name", "average_score", "highest_score", F.lit(season).alias("season_year"))
-        .orderBy(F.desc("average_score"), F.asc("venue_name"))
+        .select("venue_name", "average_score", "highest_score", "season_year")
     )
+
+
+def scores_by_venue(deliveries: DataFrame, matches: DataFrame, season: int) -> DataFrame:
+    """Report 5: mean and highest match score per venue, from runs off the bat.
+
+    A match score adds up all its innings. Matches without deliveries do not count.
+    """
+    found = venue_scores_by_season(deliveries, matches, check_season(season))
+    return found.orderBy(F.desc("average_score"), F.asc("venue_name"))

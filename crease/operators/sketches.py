@@ -31,7 +31,7 @@ def approx_distinct_per_group(df: DataFrame, group: str, value: str, name: str)
     return df.groupBy(group).agg(F.approx_count_distinct(value, DISTINCT_RSD).cast("double").alias(name))
 
 
-def _sketch_input(c, data_type: T.DataType):
+def sketch_input(c, data_type: T.DataType):
     """A column as a distinct-count sketch takes it, with distinct values kept distinct: integers
     as they are, booleans as 0/1, anything else as a 64-bit hash of its text (the sketch would skip
     empty text, which is a value). NULL stays NULL and is not counted."""
@@ -51,7 +51,7 @@ def approx_column_cardinality(df: DataFrame) -> DataFrame:
     names = list(df.columns)
     one_row = df.agg(
         *[
-            F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(column(df, f.name), f.dataType), HLL_LG_BUCKETS)).alias(
+            F.hll_sketch_estimate(F.hll_sketch_agg(sketch_input(column(df, f.name), f.dataType), HLL_LG_BUCKETS)).alias(
                 f"_e{i}"
             )
             for i, f in enumerate(df.schema.fields)

@@ -41,25 +41,25 @@ def zone_path(root: str, zone: str, table_name: str) -> str:
 @dataclass(frozen=True)
 class Report:
     """A stored season report: its table name, schema and how it is computed from the processed
-    tables of one season."""
+    tables, for every season that they hold."""
 
     table_name: str
     schema: T.StructType
-    compute: Callable[[dict[str, DataFrame], int], DataFrame]
+    compute: Callable[[dict[str, DataFrame]], DataFrame]
 
 
 REPORTS: tuple[Report, ...] = (
     Report(
         "report1",
         schema_of("player_name string, season_year int, total_runs bigint"),
-        lambda t, s: reports.top_scoring_batsmen(t["deliveries"], t["matches"], t["player_matches"], t["players"], s),
+        lambda t: reports.runs_by_batter(t["deliveries"], t["matches"], t["player_matches"], t["players"], same_season=True),
     ),
     Report(
         "report2",
         schema_of(
             "player_name string, avg_runs_per_ball double, total_wickets bigint, season_year int, wickets_taken bigint"
         ),
-        lambda t, s: reports.powerplay_bowler_economy(t["deliveries"], t["player_matches"], t["players"], s),
+        lambda t: reports.bowler_economy_by_season(t["deliveries"], t["player_matches"], t["players"]),
     ),
     Report(
         "report3",
@@ -67,19 +67,19 @@ REPORTS: tuple[Report, ...] = (
             "match_id bigint, toss_winner string, toss_name string, match_winner string, "
             "match_outcome string, season_year int"
         ),
-        lambda t, s: reports.toss_impact(t["matches"], s),
+        lambda t: reports.toss_impact_by_season(t["matches"]),
     ),
     Report(
         "report4",
         schema_of(
             "player_name string, avg_runs_in_wins double, innings_played bigint, season_year int, matches_batted bigint"
         ),
-        lambda t, s: reports.average_runs_in_wins(t["deliveries"], t["player_matches"], t["players"], t["matches"], s),
+        lambda t: reports.runs_in_wins_by_season(t["deliveries"], t["player_matches"], t["players"], t["matches"]),
     ),
     Report(
         "report5",
         schema_of("venue_name string, average_score double, highest_score bigint, season_year int"),
-        lambda t, s: reports.scores_by_venue(t["deliveries"], t["matches"], s),
+        lambda t: reports.venue_scores_by_season(t["deliveries"], t["matches"]),
     ),
 )
 
@@ -158,6 +158,31 @@ def processed_tables(
     return {t.processed_name: _processed(spark, root, t, season, stored_as) for t in schemas.RAW_TABLES}
 
 
+def store_processed(
+    spark: SparkSession,
+    root: str,
+    raw: dict[str, DataFrame],
+    seasons: list[int],
+    dimensions: bool = True,
+    stored_as: str = "parquet",
+) -> None:
+    """Clean the raw tables and store the processed ones, with ``seasons`` replaced in one pass per table."""
+    cleaned = {
+        "teams": raw["team"],
+        "players": cleaning.clean_players(raw["player"]),
+        "matches": cleaning.clean_matches_all_seasons(raw["match_details"]),
+        "player_matches": cleaning.clean_player_matches_all_seasons(raw["player_match"]),
+        "deliveries": cleaning.clean_deliveries_all_seasons(raw["ball_by_ball"]),
+    }
+
+    def store(table: schemas.RawTable) -> Callable[[], None]:
+        path = zone_path(root, PROCESSED, table.processed_name)
+        chosen = seasons if table.season_column else None
+        return lambda: write_table(cleaned[table.processed_name], path, table.season_column, seasons=chosen, fmt=stored_as)
+
+    run_together([store(t) for t in schemas.RAW_TABLES if dimensions or t.season_column])
+
+
 def process_season(
     spark: SparkSession,
     source_dir: str,
@@ -182,20 +207,7 @@ def process_season(
     if raw["match_details"].where(F.col("season_year") == season).isEmpty():
         raise ValueError(f"season {season} has no matches; nothing was written")
 
-    cleaned = {
-        "teams": raw["team"],
-        "players": cleaning.clean_players(raw["player"]),
-        "matches": cleaning.clean_matches(raw["match_details"], season),
-        "player_matches": cleaning.clean_player_matches(raw["player_match"], season),
-        "deliveries": cleaning.clean_deliveries(raw["ball_by_ball"], season),
-    }
-    def store(table: schemas.RawTable) -> Callable[[], None]:
-        path = zone_path(root, PROCESSED, table.processed_name)
-        if table.season_column:
-            return lambda: write_table(cleaned[table.processed_name], path, table.season_column, seasons=[season], fmt=stored_as)
-        return lambda: write_table(cleaned[table.processed_name], path, fmt=stored_as)
-
-    run_together([store(t) for t in schemas.RAW_TABLES if dimensions or t.season_column])
+    store_processed(spark, root, raw, [season], dimensions, stored_as)
     stored = processed_tables(spark, root, season, stored_as)
     return _counts(spark, [(PROCESSED, name, df) for name, df in stored.items()])
 
@@ -209,17 +221,26 @@ def stored_report(
     return read_table(spark, path, report.schema, "season_year", season, stored_as)
 
 
-def publish_reports(spark: SparkSession, root: str, season: int, stored_as: str = "parquet") -> DataFrame:
-    """Compute the five season reports from the stored processed tables of ``season`` and store
-    each as ``report1`` to ``report5``, partitioned by season, replacing only that season."""
-    season = cleaning.check_season(season)
-    tables = processed_tables(spark, root, season, stored_as)
+def store_reports(spark: SparkSession, root: str, seasons: list[int], stored_as: str = "parquet") -> None:
+    """Compute the five reports from the stored processed tables and replace those of ``seasons``, each
+    report in one pass."""
+    tables = processed_tables(spark, root, stored_as=stored_as)
+    for table in schemas.RAW_TABLES:
+        if table.season_column:
+            tables[table.processed_name] = tables[table.processed_name].where(F.col(table.season_column).isin(seasons))
 
     def store(report: Report) -> Callable[[], None]:
         path = zone_path(root, PRESENTATION, report.table_name)
-        return lambda: write_table(report.compute(tables, season), path, "season_year", seasons=[season], fmt=stored_as)
+        return lambda: write_table(report.compute(tables), path, "season_year", seasons=seasons, fmt=stored_as)
 
     run_together([store(r) for r in REPORTS])
+
+
+def publish_reports(spark: SparkSession, root: str, season: int, stored_as: str = "parquet") -> DataFrame:
+    """Compute the five season reports from the stored processed tables of ``season`` and store
+    each as ``report1`` to ``report5``, partitioned by season, replacing only that season."""
+    season = cleaning.check_season(season)
+    store_reports(spark, root, [season], stored_as)
     stored = [(r.table_name, stored_report(spark, root, r.table_name, season, stored_as)) for r in REPORTS]
     return _counts(spark, [(PRESENTATION, name, df) for name, df in stored])
 
@@ -252,15 +273,11 @@ FINISHED_SCHEMA = T.StructType(
     [T.StructField("season_year", T.IntegerType(), False), T.StructField("finished", T.BooleanType(), False)]
 )
 
-# Seasons refreshed at the same time by a backfill.
-BACKFILL_PARALLEL_SEASONS = 4
-
 
-def mark_finished(spark: SparkSession, root: str, season: int) -> None:
-    """Record that ``season`` is finished: one marker partition per season, so seasons finishing
-    at the same time never write into the same folder."""
-    marker = spark.createDataFrame([(season, True)], FINISHED_SCHEMA)
-    write_table(marker, _finished_path(root), "season_year", seasons=[season])
+def mark_finished(spark: SparkSession, root: str, *seasons: int) -> None:
+    """Record that ``seasons`` are finished, in one marker partition per season."""
+    marker = spark.createDataFrame([(season, True) for season in seasons], FINISHED_SCHEMA)
+    write_table(marker, _finished_path(root), "season_year", seasons=seasons)
 
 
 def finished_seasons(spark: SparkSession, root: str) -> set[int]:
@@ -272,43 +289,31 @@ def finished_seasons(spark: SparkSession, root: str) -> set[int]:
     return {r.season_year for r in rows}
 
 
+def seasons_of(matches: DataFrame) -> list[int]:
+    """The seasons of a match list."""
+    rows = matches.where(F.col("season_year").isNotNull()).select("season_year").distinct().collect()
+    return sorted(r.season_year for r in rows)
+
+
 def backfill_seasons(spark: SparkSession, source_dir: str, root: str, fmt: str = "parquet") -> DataFrame:
     """Refresh every season of the raw match list, recording each finished season so that a rerun
     after a stop skips them and completes the rest.
 
-    The raw files are first landed once, laid out by season, so each season's load reads only its
-    own files instead of scanning the raw deliveries once per season. Teams and players are stored
-    with the first remaining season; the other seasons then run a few at a time, each writing only
-    its own partitions.
+    All remaining seasons are loaded together: each raw file is read once, and each processed table and
+    report is computed once, however many seasons there are. Readers see a season's old partition until
+    the table's new ones are complete.
 
     Returns one row per season and stored table, read back after the run: ``season_year``, zone,
     table_name and that season's rows (for teams and players, the whole table).
     """
-    seasons = sorted(
-        r.season_year
-        for r in read_raw(spark, source_dir, "match_details", fmt)
-        .where(F.col("season_year").isNotNull())
-        .select("season_year")
-        .distinct()
-        .collect()
-    )
+    raw = {t.name: read_raw(spark, source_dir, t.name, fmt) for t in schemas.RAW_TABLES}
+    seasons = seasons_of(raw["match_details"])
     done = finished_seasons(spark, root)
     remaining = [s for s in seasons if s not in done]
     if remaining:
-        land_raw_tables(spark, source_dir, root, fmt)
-        landed = landed_tables(spark, root)
-
-        def refresh(season: int, dimensions: bool) -> None:
-            refresh_season(spark, source_dir, root, season, fmt, landed, dimensions)
-            mark_finished(spark, root, season)
-
-        refresh(remaining[0], True)
-        rest = remaining[1:]
-        if rest:
-            with ThreadPoolExecutor(max_workers=min(BACKFILL_PARALLEL_SEASONS, len(rest))) as pool:
-                futures = [pool.submit(refresh, season, False) for season in rest]
-            for future in futures:
-                future.result()
+        store_processed(spark, root, raw, remaining)
+        store_reports(spark, root, remaining)
+        mark_finished(spark, root, *remaining)
     return stored_counts_by_season(spark, root, seasons)
 
 

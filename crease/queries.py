@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import cleaning, drift, integrity, league, match_stats, models, profiling, quality, reports, sketches
-from crease.plans import curation, jobs, maintenance
+from crease.operators import cleaning, drift, integrity, league, match_stats, models, profiling, quality, relations, reports, sketches
+from crease.plans import curation, jobs, maintenance, season_profiles
 from crease.streaming import deliveries as streaming
 from crease.session import work_dir
 from crease.sources.raw import read_raw, read_raw_tables
@@ -234,6 +234,11 @@ def batter_vs_bowler(spark: SparkSession, source_dir: str) -> DataFrame:
     return match_stats.batter_vs_bowler(_raw(spark, source_dir, "ball_by_ball"))
 
 
+def batting_survival(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each batter's chance of batting on past a score."""
+    return match_stats.batting_survival(_raw(spark, source_dir, "ball_by_ball"))
+
+
 def career_batting(spark: SparkSession, source_dir: str) -> DataFrame:
     """Career batting record of every batter."""
     return match_stats.career_batting(_raw(spark, source_dir, "ball_by_ball"), _raw(spark, source_dir, "player"))
@@ -478,3 +483,29 @@ def season_drift(spark: SparkSession, source_dir: str) -> DataFrame:
         for name, season in (("match_details", "season_year"), ("player_match", "season_year"), ("ball_by_ball", "season"))
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def merged_column_profiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stores a profile of every delivery column per season and returns all seasons' merged."""
+    deliveries, path = _raw(spark, source_dir, "ball_by_ball"), work_dir(spark, "merged_column_profiles")
+    seasons = [r["season"] for r in deliveries.where("season IS NOT NULL").select("season").distinct().collect()]
+    season_profiles.store_profiles(deliveries, path, "season", seasons)
+    return season_profiles.merged_profile(spark, path)
+
+
+# --- relations between columns --------------------------------------------------------------------
+
+
+def reference_discovery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Columns of the raw tables that refer to an identifying column of another."""
+    return relations.find_references(read_raw_tables(spark, source_dir))
+
+
+def functional_dependencies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The minimal sets of columns of the match list that determine another column."""
+    return relations.functional_dependencies(_raw(spark, source_dir, "match_details"))
+
+
+def column_associations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How strongly every two columns of the roster depend on each other."""
+    return relations.column_associations(_raw(spark, source_dir, "player_match"))

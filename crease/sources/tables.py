@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -42,7 +42,7 @@ def write_table(
 
     * no ``partition_by``: the table is replaced;
     * ``partition_by`` with ``seasons``: each listed season's partition is replaced by the rows of
-      ``df`` for it (possibly none); all other seasons are kept;
+      ``df`` for it (possibly none), all in one pass over ``df``; all other seasons are kept;
     * ``partition_by`` without ``seasons``: the seasons present in ``df`` are replaced
       (``replace="partitions"``), or the whole table is (``replace="table"``).
     """
@@ -54,9 +54,7 @@ def write_table(
     if replace == "partitions":
         check_season_format(fmt)
     if seasons is not None and replace == "partitions":
-        for season in seasons:
-            part = df.where(F.col(partition_by) == season).drop(partition_by)
-            part.write.mode("overwrite").format(fmt).save(partition_path(path, partition_by, season))
+        _replace_seasons(df, path, partition_by, sorted(set(seasons)), fmt)
         return
     mode = "dynamic" if replace == "partitions" else "static"
     (
@@ -68,6 +66,26 @@ def write_table(
     )
 
 
+def _replace_seasons(df: DataFrame, path: str, partition_by: str, seasons: list[int], fmt: str) -> None:
+    """Replace the partitions of ``seasons`` by their rows of ``df``; one without rows is left empty."""
+
+    def replace_one(season: int, rows: DataFrame) -> None:
+        rows.drop(partition_by).write.mode("overwrite").format(fmt).save(partition_path(path, partition_by, season))
+
+    if len(seasons) == 1:
+        replace_one(seasons[0], df.where(F.col(partition_by) == seasons[0]))
+        return
+    # Spark leaves a season alone that has no rows to write, so the writer counts the rows of each.
+    written = Observation()
+    counts = [F.count_if(F.col(partition_by) == season).alias(f"season_{season}") for season in seasons]
+    rows = df.where(F.col(partition_by).isin(seasons)).observe(written, *counts)
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.format(fmt).save(path)
+    for season in seasons:
+        if not written.get.get(f"season_{season}"):
+            replace_one(season, df.limit(0))
+
+
 def partition_path(path: str, partition_by: str, season: int) -> str:
     return f"{path.rstrip('/')}/{partition_by}={int(season)}"
 
