@@ -1,7 +1,7 @@
 """Secret scans: long random-looking strings, with false positives removed by a random forest.
 
 Candidates are all runs of at least sixteen key characters, also several in one word, as in minified
-JSON, addresses and connection strings. A forest judges each by its length, its changes between kinds of
+JSON, addresses and connection strings, and shorter strings of letters and digits that a key word is given. A forest judges each by its length, its changes between kinds of
 characters, how much of it common words of the corpus cover, whether it is part of a path, and the text
 beside it. It learns from labelled findings; ``label_by_format`` labels
 those whose published credential format or plain content leaves no doubt. All work is DataFrame
@@ -23,7 +23,16 @@ from pyspark.sql import functions as F
 from crease.llm.columns import split_words
 from crease.session import work_dir
 
-CANDIDATE = r"[A-Za-z0-9+/_\-]{16,}"
+LONG = r"[A-Za-z0-9+/_\-]{16,}"
+#: A key word with a sign of assignment, and the end of a word that has it.
+_GIVEN = r"(?i:pass(?:word|wd|phrase)|secret|token|(?:api|access|private)[_-]?key)[\"']?[=:]"
+_GIVEN_END = _GIVEN + r"$"
+#: A password of six to fifteen characters, with a letter and a digit, after its key word.
+SHORT = (
+    rf"(?<={_GIVEN} ?[\"']?)(?=[^\s\"']{{0,14}}[0-9])(?=[^\s\"']{{0,14}}[A-Za-z])"
+    r"[A-Za-z0-9+/_\-!@#$%^*?~]{6,15}(?![A-Za-z0-9+/_\-!@#$%^*?~])"
+)
+CANDIDATE = f"(?:{LONG}|{SHORT})"
 #: A candidate with the text since the last one in its word, and the characters after it.
 _IN_WORD = rf"(?s)(.*?)({CANDIDATE})(?=(.{{0,8}}))"
 KEY_WORDS = r"(?i)pass(word|wd|phrase)?\b|secret|token|api[_-]?key|auth|credential|private"
@@ -64,10 +73,17 @@ def named_path() -> Column:
 def find_candidates(docs: DataFrame, pieces: list[str]) -> DataFrame:
     """Every candidate string of ``docs(doc_id, text)`` with its place and features."""
     words = F.col("words")
-    long_words = F.filter(
-        F.transform(words, lambda w, i: F.when(F.length(w) >= 16, F.struct(w.alias("word"), i.alias("at")))),
-        lambda x: x.isNotNull() & x["word"].rlike(CANDIDATE),
-    )
+
+    def possible(word: Column, i: Column) -> Column:
+        """The word, led by the one before it if that gives it to a key word; NULL without a candidate."""
+        last = F.get(words, i - 1)
+        given = (last.endswith(":") | last.endswith("=")) & last.rlike(_GIVEN_END)
+        held = (F.length(word) >= 16) & word.rlike(LONG) | (word.contains("=") | word.contains(":")) & word.rlike(SHORT)
+        return F.when(given, F.struct(F.concat(last, F.lit(" "), word).alias("word"), i.alias("at"))).when(
+            held, F.struct(word.alias("word"), i.alias("at"))
+        )
+
+    long_words = F.array_compact(F.transform(words, possible))
     before = lambda i: F.concat_ws(" ", F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))))
     found = F.transform(
         long_words,

@@ -10,7 +10,8 @@ draws its own row of the matrix from the seed and the partition sizes. The rows
 source positions first: a task that runs again after a loss deals the same rows to the same places.
 
 Defined results: NULL texts and repeated rows are rows like others; an empty table gives empty shards;
-further columns are kept, but names starting with ``_from_`` and ``_piece`` are taken.
+further columns are kept, but ``shard`` and ``slot`` are replaced, and names starting with ``_from_`` and
+``_piece`` are taken.
 """
 
 from __future__ import annotations
@@ -24,26 +25,37 @@ from pyspark.sql import functions as F
 
 from crease.session import work_dir
 
-PIECES = 8
-_EXACT_DRAWS = 10**9
+#: A shard is put in order in this many pieces at least, and in more if they would have more rows than this.
+PIECES, PIECE_ROWS = 8, 250_000
 
 
-def draw_split(rng: np.random.Generator, capacity: np.ndarray, rows: int) -> np.ndarray:
-    """How many of ``rows`` random rows fall to each place, given the places' capacities.
+def draw_hypergeometric(rng: np.random.Generator, good: int, others: int, drawn: int) -> int:
+    """How many of ``drawn`` rows come from ``good`` ones, drawn without replacement, at any size.
 
-    From a billion rows on, where numpy has no exact draw, a binomial draw within the possible range
-    takes its place; the totals stay exact.
+    The exact probabilities around the mean follow from each other; those beyond twelve standard
+    deviations add up to less than the rounding of one draw.
     """
+    total = good + others
+    low, high = max(0, drawn - others), min(drawn, good)
+    if low == high:
+        return low
+    mean = drawn * good / total
+    reach = 20 + 12 * (mean * (others / total) * ((total - drawn) / max(total - 1, 1))) ** 0.5
+    k = np.arange(max(low, int(mean - reach)), min(high, int(mean + reach) + 1) + 1, dtype=np.float64)
+    steps = np.log(good - k[:-1]) + np.log(drawn - k[:-1]) - np.log(k[1:]) - np.log(others - drawn + k[1:])
+    logs = np.concatenate([[0.0], np.cumsum(steps)])
+    running = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(running, rng.random() * running[-1])])
+
+
+def draw_split(rng: np.random.Generator, capacity: np.ndarray, rows: int) -> np.ndarray:
+    """How many of ``rows`` random rows fall to each place, given the places' capacities."""
     out, left = np.zeros(len(capacity), np.int64), int(capacity.sum())
     for k, room in enumerate(map(int, capacity)):
         if not rows:
             break
-        others = left - room
-        if left < _EXACT_DRAWS:
-            n = int(rng.hypergeometric(room, others, rows)) if room else 0
-        else:
-            n = int(np.clip(rng.binomial(rows, room / left), max(0, rows - others), min(rows, room)))
-        out[k], rows, left = n, rows - n, others
+        out[k] = draw_hypergeometric(rng, room, left - room, rows)
+        rows, left = rows - int(out[k]), left - room
     return out
 
 
@@ -62,7 +74,7 @@ def even_sizes(total: int, parts: int) -> np.ndarray:
     return total // parts + (np.arange(parts) < total % parts)
 
 
-def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, pieces: int = PIECES) -> DataFrame:
+def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     """All columns of ``rows`` with ``shard`` (from 0) and ``slot`` (gapless from 0 in each shard)."""
     spark, path = rows.sparkSession, work_dir(rows.sparkSession, "shards")
     position = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
@@ -71,6 +83,7 @@ def shuffle_into_shards(rows: DataFrame, shards: int, seed: int = 0, pieces: int
     sizes = {r[0]: r[1] for r in stored.groupBy("_from_part").count().collect()}
     ends = np.concatenate([[0], np.cumsum([sizes.get(p, 0) for p in range(max(sizes, default=0) + 1)])]).astype(np.int64)
     shard_sizes = even_sizes(int(ends[-1]), shards)
+    pieces = max(PIECES, -(-int(shard_sizes.max()) // PIECE_ROWS))
     capacity = np.concatenate([even_sizes(int(n), pieces) for n in shard_sizes])
 
     @F.pandas_udf("int")

@@ -1,13 +1,15 @@
 """Replace personal data in texts by keyed surrogates of the same type.
 
 E-mail addresses, IP addresses, payment cards, phone numbers and names after a form of address are
-detected. Each is replaced by a surrogate drawn from a secret key: equal entities get equal surrogates in
+detected. A card must have a valid check digit and an even grouping, and a phone number without country or
+area code in the usual marks needs a word such as "call" before it, so other numbers stay. Each is replaced by a surrogate drawn from a secret key: equal entities get equal surrogates in
 every document and notation, and different ones different surrogates. Digits stay digits, letters keep
 their case and script, separators stay in place, card numbers keep a valid check digit, and given names
 keep the gender that the form of address tells, if it tells one.
 
 Family names are drawn by themselves, so a person keeps one family name with and without the given name.
-Other mentions of a name found in a document, in full or by one of its parts, are replaced there too.
+Other mentions of a name found in a document, in full or by one of its parts, are replaced there too, but a
+part that is also an ordinary word (``ALSO_WORDS``) only where the full name stands.
 
 Two entities may draw one surrogate, or one may draw a real entity. All distinct entities are compared
 for that, and those that clash draw again until none does.
@@ -48,6 +50,18 @@ GIVEN_NAMES = {
     ("m", "cyrillic"): "Антон Борис Виктор Иван Максим Олег Павел Роман Сергей Юрий".split(),
     ("n", "cyrillic"): "Валя Женя Саша Слава Шура".split(),
 }
+#: Names that are ordinary words at the start of a sentence or as months, in lower case.
+ALSO_WORDS = set(
+    "april art august baker bill black bush cook dawn drew faith field frank gene grace grant gray green grey hill hope "
+    "hunter jack joy june king lane long mark may miles mills more mason noble page park pat penny price rich rob rock rose "
+    "rush sky smart stone strong sue summer sunny swift wade will white wise wood young".split()
+)
+#: Words that announce a phone number, in English, French, German and Spanish.
+PHONE_WORDS = re.compile(
+    r"\b(call|cell|contact|dial|fax|mobile|phone|tel|telephone|text|appelez|portable|tél|téléphone"
+    r"|anruf|anrufen|handy|rufen|telefon|llame|llamar|móvil|teléfono)\b",
+    re.I,
+)
 _TITLE_GENDER = {t: g for g, titles in TITLES.items() for t in titles}
 _CAPITAL = r"[^\W\d_a-zа-я]"
 _NAME = rf"(?:{_CAPITAL}['’])?{_CAPITAL}[^\W\d_]+(?:-{_CAPITAL}[^\W\d_]+)*"
@@ -55,7 +69,8 @@ _TITLE = "|".join(map(re.escape, sorted(_TITLE_GENDER, key=len, reverse=True)))
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[A-Za-z0-9][\w.+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
-    r"|(?P<card>(?<![\w-])\d(?:[ -]?\d){12,18}(?![\w-]))"
+    r"|(?P<card>(?<![\w-])(?:[2-6]\d{12,18}|[2-6]\d{3}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}"
+    r"|3\d{3}(?P<wide_gap>[ -])\d{6}(?P=wide_gap)\d{5})(?![\w-]))"
     r"|(?P<phone>(?<!\w)(?:\+\d{1,3}[ .-]?\d{7,12}"
     r"|(?:\+\d{1,3}[ .-]?(?:\(0\)[ .-]?)?[1-9]|0[1-9])(?:[ .-]?\d{2}){4}"
     r"|(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]?\d{3,4})(?!\w))"
@@ -70,6 +85,10 @@ _ALPHABETS += [a.upper() for a in _ALPHABETS]
 _LETTERS = {c: a for a in _ALPHABETS for c in a}
 
 
+#: Three groups with one kind of mark between them need no word before them.
+_MARKED_PHONE = re.compile(r"\d{3}([.-])\d{3}\1\d{4}")
+
+
 class Piece(NamedTuple):
     """A part of a text to replace. Pieces with the same entity get the same surrogate."""
 
@@ -87,9 +106,19 @@ def canonical(kind: str, text: str) -> str:
     return f"{kind}:{re.sub(r'\D', '', text) if kind == 'card' else text.lower()}"
 
 
+def is_personal(found: re.Match) -> bool:
+    """Whether a match of ``ENTITY`` is more than a number of the same length."""
+    if found.lastgroup == "card":
+        digits = re.sub(r"\D", "", found[0])
+        return _check_digit(digits[:-1]) == digits[-1]
+    if found.lastgroup == "phone" and found[0][0] not in "+(":
+        return bool(_MARKED_PHONE.fullmatch(found[0]) or PHONE_WORDS.search(found.string, max(0, found.start() - 64), found.start()))
+    return True
+
+
 def find_mentions(text: str | None) -> list[list[Piece]]:
     """The pieces of every mention of an entity in a text; names have one or two."""
-    found = list(ENTITY.finditer(text or ""))
+    found = [m for m in ENTITY.finditer(text or "") if is_personal(m)]
     mentions = [[Piece(*m.span(), m.lastgroup, m[0], canonical(m.lastgroup, m[0]))] for m in found if m.lastgroup != "name"]
     names = [m for m in found if m.lastgroup == "name"]
     if not names:
@@ -122,15 +151,20 @@ def find_mentions(text: str | None) -> list[list[Piece]]:
     before: Piece | None = None
     for m in _PLAIN_NAME.finditer(rest):
         name = m[0].lower()
+        stands_alone = name not in ALSO_WORDS
         if before and before.end + 1 == m.start() and (before.text.lower(), name) in genders:
-            mentions[-1] = [given_piece(before.start, before.text, name), family_piece(m.start(), m[0])]
+            if before.text.lower() not in ALSO_WORDS:
+                mentions.pop()
+            mentions.append([given_piece(before.start, before.text, name), family_piece(m.start(), m[0])])
             before = None
         elif name in bearer:
             before = given_piece(m.start(), m[0], bearer[name])
-            mentions.append([before])
+            if stands_alone:
+                mentions.append([before])
         elif name in families:
             before = None
-            mentions.append([family_piece(m.start(), m[0])])
+            if stands_alone:
+                mentions.append([family_piece(m.start(), m[0])])
     return mentions
 
 
