@@ -17,7 +17,7 @@ def test_merged_figures_are_within_their_bounds(spark, request, folder):
     for seasons in ([2017], [2012], [2017], [s for s in range(2008, 2017) if s != 2012]):
         season_profiles.store_profiles(deliveries, path, "season", seasons)
     found = {r["attribute"]: r for r in season_profiles.merged_profile(spark, path).collect()}
-    assert list(found).sort() == deliveries.columns.sort() and len(found) == 48
+    assert sorted(found) == sorted(deliveries.columns)
     table = deliveries.toPandas()
     whole = {name for name, kind in deliveries.dtypes if kind in ("int", "bigint")}
     for name, row in found.items():
