@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crease.operators import cleaning, drift, integrity, league, match_stats, models, profiling, quality, relations, reports, sketches
-from crease.plans import curation, jobs, maintenance, season_profiles
+from crease.plans import curation, jobs, maintenance, reconciliation, season_profiles
 from crease.streaming import deliveries as streaming
 from crease.session import work_dir
 from crease.sources.raw import read_raw, read_raw_tables
@@ -355,6 +355,11 @@ def backfill_seasons(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.backfill_seasons(spark, source_dir, work_dir(spark, "backfill_seasons"))
 
 
+def report_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the batting report and explains, per season, the runs it loses or counts again."""
+    return reconciliation.reconcile_batting_report(spark, source_dir, work_dir(spark, "report_reconciliation"))
+
+
 def profile_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
     """Profiles every column of the five raw tables and returns the stored profile table."""
     return maintenance.profile_raw_tables(spark, source_dir, work_dir(spark, "profile_raw_tables"))
