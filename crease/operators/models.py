@@ -6,6 +6,8 @@
   wickets of the innings before the delivery - the chance that a batter is out on it.
 * Innings total: from the runs of the first six overs, the runs of the whole innings. Each season is
   forecast by a line fitted on the seasons before it.
+* Chase: after each over of the second innings, the chance that the chasing side wins, from how such
+  chases ended in the seasons before.
 
 The first two hold out the latest seasons: the model is fitted on earlier seasons only and every metric is
 computed on the held-out ones, per season, as grouped aggregates over the scored rows. Logistic
@@ -27,6 +29,7 @@ from crease.operators.league import distinct_matches
 from crease.operators.match_stats import innings_phase, total_runs
 
 EPSILON = 1e-15
+PRIOR_CHASES = 20.0
 
 
 def _latest_seasons(df: DataFrame, column: str, count: int) -> list[int]:
@@ -213,3 +216,84 @@ def innings_total_forecast(deliveries: DataFrame) -> DataFrame:
         "baseline_total",
         (F.col("baseline_total") + F.col("slope") * (F.col("powerplay_runs") - F.col("mean_x"))).alias("predicted_total"),
     )
+
+
+def chase_win_probability(deliveries: DataFrame) -> DataFrame:
+    """After each over of a chase, the chance that it is won, knowing earlier seasons only.
+
+    A chase is a match with rows in both innings, won if the second has more runs. The chance is the
+    share of won chases among those of earlier seasons that stood alike after the same over: by the part
+    of the target still needed, in twentieths, and by wickets lost, in pairs. Where few stood alike,
+    the share is drawn towards that of all with this part needed, and this one towards the share of all
+    earlier chases, ``baseline_probability``; each counts as ``PRIOR_CHASES`` chases. Once the target is
+    reached, the chance is 1. The shares need only counts per season, so all seasons are forecast in one
+    pass. The first season with a chase is left out. Repeated rows count, and NULL numbers count as 0.
+    """
+    runs = F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))
+    chasing = F.col("innings_no") == 2
+    overs = deliveries.where(F.col("innings_no").isin(1, 2)).groupBy("season", "match_id", "over_id").agg(
+        F.sum(F.when(~chasing, runs)).alias("set_runs"),
+        F.sum(F.when(chasing, runs)).alias("made_runs"),
+        F.count_if(chasing & F.col("player_out").isNotNull()).alias("wickets"),
+    )
+    match = Window.partitionBy("season", "match_id")
+    so_far = match.orderBy("over_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = (
+        overs.select(
+            "season",
+            "match_id",
+            "over_id",
+            "made_runs",
+            (F.sum("set_runs").over(match) + 1).alias("target"),
+            F.sum("made_runs").over(match).alias("chased"),
+            F.sum("made_runs").over(so_far).alias("made"),
+            F.sum("wickets").over(so_far).alias("lost"),
+            (F.col("over_id") == F.min(F.when(F.col("made_runs").isNotNull(), F.col("over_id"))).over(match)).alias("opening"),
+        )
+        .where("target IS NOT NULL AND made_runs IS NOT NULL")
+        .select(
+            "season",
+            "match_id",
+            "over_id",
+            (F.col("target") - F.col("made")).cast("long").alias("runs_needed"),
+            (F.col("chased") >= F.col("target")).alias("chase_won"),
+            F.ceil(20 * F.greatest(F.col("target") - F.col("made"), F.lit(0)) / F.greatest("target", F.lit(1))).alias("part_needed"),
+            F.floor(F.least("lost", F.lit(10)) / 2).alias("wicket_pairs"),
+            "opening",
+        )
+    )
+    alike = ["over_id", "part_needed", "wicket_pairs"]
+    counts = states.groupBy("season", *alike).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("chase_won").alias("won"),
+        F.count_if("opening").alias("chases"),
+        F.count_if(F.col("opening") & F.col("chase_won")).alias("won_chases"),
+    )
+
+    def earlier(name: str, *keys: str) -> Column:
+        before = Window.partitionBy(*keys).orderBy("season").rangeBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum(name).over(before), F.lit(0))
+
+    # One row per season, so a window over all of them stays tiny.
+    seasons = counts.groupBy("season").agg(F.sum("chases").alias("chases"), F.sum("won_chases").alias("won_chases"))
+    known = seasons.select("season", earlier("chases").alias("chases"), earlier("won_chases").alias("won_chases")).where("chases > 0")
+    baselines = known.select("season", (F.col("won_chases") / F.col("chases")).alias("baseline_probability"))
+    shares = counts.select(
+        "season",
+        *alike,
+        earlier("n", *alike).alias("n"),
+        earlier("won", *alike).alias("won"),
+        earlier("n", *alike[:2]).alias("wider_n"),
+        earlier("won", *alike[:2]).alias("wider_won"),
+    )
+    wider = (F.col("wider_won") + PRIOR_CHASES * F.col("baseline_probability")) / (F.col("wider_n") + PRIOR_CHASES)
+    share = (F.col("won") + PRIOR_CHASES * wider) / (F.col("n") + PRIOR_CHASES)
+    return states.join(shares, ["season", *alike]).join(baselines, "season").select(
+        "season",
+        "match_id",
+        "over_id",
+        "runs_needed",
+        "chase_won",
+        "baseline_probability",
+        F.when(F.col("runs_needed") <= 0, 1.0).otherwise(share).alias("win_probability"),
+    )

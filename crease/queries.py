@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crease.operators import cleaning, drift, integrity, league, match_stats, models, profiling, quality, relations, reports, sketches
+from crease.operators import cleaning, drift, integrity, league, match_stats, models, profiling, quality, relations, reports, sketches, strengths
 from crease.plans import curation, jobs, maintenance, reconciliation, season_profiles
 from crease.streaming import deliveries as streaming
 from crease.session import work_dir
@@ -422,6 +422,14 @@ def stream_innings_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return streaming.innings_totals_current(spark, f"{root}/partials")
 
 
+def stream_chase_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the deliveries and returns what every chase still needs and has left."""
+    root = work_dir(spark, "stream_chase_state")
+    stream = streaming.read_delivery_stream(spark, source_dir)
+    streaming.run_chases(stream, f"{root}/partials", f"{root}/_checkpoint")
+    return streaming.chases_current(spark, f"{root}/partials")
+
+
 def stream_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the deliveries and returns the running runs per batter and season."""
     root = work_dir(spark, "stream_top_scorers")
@@ -466,6 +474,16 @@ def innings_total_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.innings_total_forecast(_raw(spark, source_dir, "ball_by_ball"))
 
 
+def chase_win_probability(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Chance that a chase is won after each of its overs, each season by the seasons before it."""
+    return models.chase_win_probability(_raw(spark, source_dir, "ball_by_ball"))
+
+
+def player_strengths(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs per delivery of batters and bowlers, adjusted for the opponents they met."""
+    return strengths.player_strengths(_raw(spark, source_dir, "ball_by_ball"))
+
+
 def season_points_table(spark: SparkSession, source_dir: str) -> DataFrame:
     """Points and net run rate per season and team."""
     return league.season_points_table(

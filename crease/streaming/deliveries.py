@@ -8,18 +8,22 @@ de-duplication over the raw columns (its state holds one key per distinct row),
 the deliveries table partitioned by season through the file sink, whose log makes every batch land
 exactly once across restarts.
 
-Running tables (innings totals, runs per batter and season, null-like counts) keep no growing
+Running tables (innings totals, chases, runs per batter and season, null-like counts) keep no growing
 state: each micro-batch reduces its own rows to a partial aggregate and writes it to a folder named
 after the batch id, replacing whatever an interrupted attempt of that batch left. The current table
 is the sum of the partial aggregates, so a restart from the checkpoint replays a batch without
 counting it twice, and the work per batch is proportional to the batch, not to the history.
+
+Chases also fold: every so many batches, the partial aggregates so far are summed into one, and reading
+starts from there. A match that has gone idle takes no memory and no work but its row in the sum, and
+rows that arrive late still count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -131,6 +135,77 @@ def innings_totals_current(spark: SparkSession, partials_path: str) -> DataFrame
     )
 
 
+# --- chases -----------------------------------------------------------------------------------
+
+FOLD_EVERY = 100
+CHASE_MEASURES = ["set_runs", "made_runs", "balls", "wickets", "chase_rows"]
+_CHASE_PARTIALS = "match_id long, " + ", ".join(f"{m} long" for m in CHASE_MEASURES)
+
+
+def chase_batch(batch: DataFrame) -> DataFrame:
+    """Per batch and match: runs of the first innings; runs, balls, wickets and rows of the second."""
+    runs = F.coalesce("runs_scored", F.lit(0)) + F.coalesce("extra_runs", F.lit(0))
+    chasing = F.col("innings_no") == 2
+    legal = ~F.coalesce(F.col("extra_type").isin("wides", "noballs"), F.lit(False))
+    return batch.where(F.col("innings_no").isin(1, 2)).groupBy("match_id").agg(
+        F.sum(F.when(chasing, 0).otherwise(runs)).alias("set_runs"),
+        F.sum(F.when(chasing, runs).otherwise(0)).alias("made_runs"),
+        F.count_if(chasing & legal).alias("balls"),
+        F.count_if(chasing & F.col("player_out").isNotNull()).alias("wickets"),
+        F.count_if(chasing).alias("chase_rows"),
+    )
+
+
+def _chase_sums(spark: SparkSession, partials_path: str, before: int | None = None) -> DataFrame:
+    """The partial aggregates of all batches, or of those ``before`` one, summed from the last fold on."""
+    every = spark.read.schema(f"{_CHASE_PARTIALS}, folded boolean, batch long").parquet(partials_path)
+    every = every if before is None else every.where(F.col("batch") < before)
+    last_fold = every.where("folded").agg(F.max("batch")).first()[0]
+    recent = every if last_fold is None else every.where(F.col("batch") >= last_fold)
+    return recent.groupBy("match_id").agg(*[F.sum(m).alias(m) for m in CHASE_MEASURES])
+
+
+def run_chases(
+    stream: DataFrame, partials_path: str, checkpoint: str, trigger: dict | None = None, fold_every: int = FOLD_EVERY
+) -> StreamingQuery | None:
+    """Keep the partial aggregates of all chases under ``partials_path``, one folder per batch.
+
+    Every ``fold_every``-th batch stores the sums of all batches up to itself. A batch that is replayed
+    after a stop reads only batches before it, so it stores the same again. Folders that a later fold
+    covers are not read any more and may be removed by the owner of the storage.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        sums, folds = chase_batch(batch), batch_id > 0 and batch_id % fold_every == 0
+        if folds:
+            earlier = _chase_sums(batch.sparkSession, partials_path, before=batch_id)
+            sums = sums.unionByName(earlier).groupBy("match_id").agg(*[F.sum(m).alias(m) for m in CHASE_MEASURES])
+        stored = sums.withColumn("folded", F.lit(folds))
+        stored.write.mode("overwrite").parquet(f"{partials_path}/batch={batch_id}")
+
+    return _run(stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), trigger)
+
+
+def chases_current(spark: SparkSession, partials_path: str) -> DataFrame:
+    """Per match whose second innings has begun: the target, and the runs, balls and wickets left.
+
+    An innings has 120 balls, wides and no-balls not counted, and ten wickets. What is left never falls
+    below 0. Without a row of the first innings the target is 1.
+    """
+    target = F.col("set_runs") + 1
+
+    def left(amount: Column) -> Column:
+        return F.greatest(amount, F.lit(0)).cast("long")
+
+    return _chase_sums(spark, partials_path).where("chase_rows > 0").select(
+        "match_id",
+        target.alias("target"),
+        left(target - F.col("made_runs")).alias("runs_needed"),
+        left(120 - F.col("balls")).alias("balls_left"),
+        left(10 - F.col("wickets")).alias("wickets_left"),
+    )
+
+
 # --- runs per batter and season ---------------------------------------------------------------
 
 
@@ -162,7 +237,7 @@ def null_counts_batch(batch: DataFrame) -> DataFrame:
 
 
 def null_counts_current(spark: SparkSession, partials_path: str) -> DataFrame:
-    """Null-like counts per delivery column over every batch stored so far (zeros before any)."""
+    """Null-like counts per delivery column over every batch stored so far."""
     names = [f"{c}_count" for c in BALL_BY_BALL.columns]
     partials = _partials(spark, partials_path)
     return partials.agg(*[F.coalesce(F.sum(n), F.lit(0)).cast("long").alias(n) for n in names])

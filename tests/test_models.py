@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from crease import queries
 from crease.operators import models
@@ -95,3 +96,40 @@ def test_models_refuse_to_learn_from_nothing(spark):
     matches = spark.createDataFrame([], MATCH_SCHEMA)
     with pytest.raises(ValueError, match="earlier one to learn from"):
         models.match_winner_model(matches)
+
+
+def _chases(seasons: range, matches: int) -> list[tuple]:
+    """Two overs each way; the side that is ahead after one over of its chase wins."""
+    rows = []
+    for season in seasons:
+        for match in range(matches):
+            quick = match % 2
+            rows += [(season, match, 1, 1, 6, None, None), (season, match, 1, 2, 6, 0, None)]
+            rows += [(season, match, 2, 1, 9 if quick else 2, 0, None), (season, match, 2, 2, 5, None, None if quick else 7)]
+    return rows
+
+
+CHASE_SCHEMA = "season int, match_id long, innings_no int, over_id int, runs_scored int, extra_runs int, player_out long"
+
+
+def test_chase_win_probability_learns_from_earlier_seasons_only(spark):
+    rows = _chases(range(2008, 2011), 40) + [(2010, 99, 2, 1, 4, 0, None), (2010, 98, 1, 1, 4, 0, None)]
+    found = {(r.season, r.match_id, r.over_id): r for r in models.chase_win_probability(spark.createDataFrame(rows, CHASE_SCHEMA)).collect()}
+    assert len(found) == 2 * 40 * 2  # no first season, no match with one innings
+    quick, slow = found[2010, 1, 1], found[2010, 0, 1]
+    assert (quick.runs_needed, quick.chase_won, slow.runs_needed, slow.chase_won) == (4, True, 11, False)
+    assert quick.baseline_probability == slow.baseline_probability == 0.5
+    assert quick.win_probability > 0.8 and slow.win_probability < 0.2
+    assert found[2010, 1, 2].win_probability == 1.0
+
+    # Later overs and later seasons turned round leave earlier forecasts as they were.
+    turned = [(s, m, i, o, 30 if i == 2 and (s == 2010 or (s == 2009 and o == 2)) else r, e, p) for s, m, i, o, r, e, p in rows]
+    again = models.chase_win_probability(spark.createDataFrame(turned, CHASE_SCHEMA)).where("season = 2009 AND over_id = 1").collect()
+    assert {r.match_id: r.win_probability for r in again} == {m: r.win_probability for (s, m, o), r in found.items() if (s, o) == (2009, 1)}
+
+
+def test_chase_win_probability_beats_the_share_of_won_chases(spark, sf_small):
+    found = queries.chase_win_probability(spark, sf_small)
+    won = F.col("chase_won").cast("double")
+    ours, baseline = found.agg(F.avg((F.col("win_probability") - won) ** 2), F.avg((F.col("baseline_probability") - won) ** 2)).first()
+    assert ours < 0.9 * baseline

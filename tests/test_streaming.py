@@ -15,7 +15,7 @@ from crease.reference_sql import sql_text
 from crease.streaming import deliveries as streaming
 from tests.oracle import assert_same_result
 
-STREAMS = ["stream_ingest_deliveries", "stream_innings_totals", "stream_top_scorers", "stream_null_counts"]
+STREAMS = ["stream_ingest_deliveries", "stream_innings_totals", "stream_chase_state", "stream_top_scorers", "stream_null_counts"]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -69,6 +69,32 @@ def test_restart_replays_a_batch_without_double_counting(spark, odd_dir):
     assert_same_result(result, odd_dir, sql_text("innings_totals"))
 
 
+def test_chases_fold_old_batches_and_count_late_rows_once(spark, odd_dir):
+    _, files = _split_deliveries(spark, odd_dir, 6)
+    inbox = Path(tempfile.mkdtemp(prefix="crease-inbox-"))
+    work = Path(tempfile.mkdtemp(prefix="crease-stream-"))
+    partials, checkpoint = str(work / "partials"), str(work / "checkpoint")
+
+    def run() -> None:
+        stream = streaming.read_delivery_stream(spark, str(inbox), max_files_per_trigger=1)
+        streaming.run_chases(stream, partials, checkpoint, fold_every=2)
+
+    _arrive(files, inbox, range(0, 5))
+    run()
+    # Forget that the last batch, which folds all before it, finished.
+    commits = sorted((Path(checkpoint) / "commits").glob("[0-9]*"), key=lambda p: int(p.name))
+    assert int(commits[-1].name) == 4
+    commits[-1].unlink()
+    commits[-1].with_name(".4.crc").unlink(missing_ok=True)
+    _arrive(files, inbox, range(5, 6))
+    run()
+    assert_same_result(streaming.chases_current(spark, partials), odd_dir, sql_text("stream_chase_state"))
+    # Batches that the fold covers are not read any more.
+    for batch in range(4):
+        shutil.rmtree(f"{partials}/batch={batch}")
+    assert_same_result(streaming.chases_current(spark, partials), odd_dir, sql_text("stream_chase_state"))
+
+
 def test_ingest_drops_repeats_across_runs(spark, odd_dir):
     _, files = _split_deliveries(spark, odd_dir, 3)
     inbox = Path(tempfile.mkdtemp(prefix="crease-inbox-"))
