@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from crease.functions import NULL_LIKE_TOKENS, REPLACEMENT_CHAR, is_null_like
+from crease.functions import NULL_LIKE_TOKENS, REPLACEMENT_CHAR, is_null_like, row_digest
 from crease.operators.melt import attribute_name, column, first_per_column, melt, value_counts
 
 DUPLICATES_FOUND = "Duplicates Found"
@@ -165,6 +165,22 @@ def quality_audit(tables: Mapping[str, DataFrame], tokens: Iterable[str] = NULL_
     return _union(parts)
 
 
+def same_rows(df: DataFrame, other: DataFrame) -> tuple[int, bool]:
+    """The number of rows of ``df``, and whether ``other`` holds the same rows equally often, in any order.
+
+    Columns are matched by position and must be of the same types. Each table is summed up where it is read,
+    as its row count and the sums of two 64-bit digests of its rows, so no row is exchanged or stored.
+    """
+
+    def summed(table: DataFrame) -> tuple:
+        digests = table.select(row_digest([column(table, c) for c in table.columns]).alias("d"))
+        sums = [F.sum(F.col(f"d.h{k}").cast("decimal(38,0)")) for k in (1, 2)]
+        return tuple(digests.agg(F.count(F.lit(1)), *sums).first())
+
+    found = summed(df)
+    return found[0], found == summed(other)
+
+
 def rows_with_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL, unchanged and with repeats; text such as ``NA`` is a value."""
     return df.where(_col(df, column).isNull())

@@ -153,3 +153,13 @@ def test_distinct_values_keeps_the_smallest_under_a_large_cap(spark):
     rows = quality.distinct_values(df, cap=5000).collect()
     assert sorted(r.value for r in rows if r.attribute == "id") == sorted(map(str, range(6000)))[:5000]
     assert sorted(r.value for r in rows if r.attribute == "few") == ["0", "1", "2"]
+
+
+def test_same_rows_compares_tables_without_an_exchange(spark):
+    rows = [(1, "a"), (1, "a"), (2, None), (None, "2")]
+    df = spark.createDataFrame(rows, "n int, t string")
+    made = lambda other: spark.createDataFrame(other, "x int, y string")
+    assert quality.same_rows(df, made(rows[::-1])) == (4, True)
+    for other in (rows[1:], [*rows[1:], (2, None)], [*rows[:3], (2, "a")], [*rows[:2], (None, None), (2, "2")], []):
+        assert quality.same_rows(df, made(other)) == (4, False)
+    assert quality.same_rows(made([]), made([])) == (0, True)
