@@ -8,10 +8,11 @@ of columns, never per value.
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
-from itertools import combinations
+from collections.abc import Iterator, Mapping
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,61 +66,99 @@ def find_references(tables: Mapping[str, DataFrame], percent: int = 95) -> DataF
     )
 
 
-def _distinct_counts(hashed: DataFrame, sets: list[tuple[int, ...]]) -> dict[tuple[int, ...], int]:
-    """How many combinations of values each set of columns has, all sets in one pass.
+def _agreements(hashed: DataFrame) -> DataFrame:
+    """Which columns pairs of rows agree in, as ``same``, a text of 0 and 1 per column.
 
-    ``hashed`` has one array ``h`` per row, a 64-bit hash of each column's value.
+    Each task puts its rows in order by one column after the other and compares neighbours, which agree in
+    many columns if any rows do.
     """
-    if not sets:
-        return {}
-    wanted = F.from_json(F.lit(json.dumps([list(s) for s in sets])), "array<array<int>>")
-    combined = F.transform(wanted, lambda s: F.aggregate(s, F.lit(0).cast("long"), lambda x, c: x.bitwiseXOR(F.get("h", c))))
-    spread = hashed.select(F.posexplode(combined).alias("at", "value")).distinct()
-    return {sets[r["at"]]: r["count"] for r in spread.groupBy("at").count().collect()}
 
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = np.stack(batch.column(0).to_numpy(zero_copy_only=False))
+            order, found = np.arange(len(rows)), set()
+            for _ in range(2):
+                for values in rows.T:
+                    order = order[np.argsort(values[order], kind="stable")]
+                    for step in (1, 2, 3):
+                        equal = rows[order[step:]] == rows[order[:-step]]
+                        found |= {bits.tobytes() for bits in np.packbits(equal, axis=1)}
+            texts = ["".join(f"{byte:08b}" for byte in bits)[: rows.shape[1]] for bits in found]
+            yield pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["same"])
 
-def _less_one(columns: tuple[int, ...]) -> list[tuple[int, ...]]:
-    """The sets that lack one of ``columns``."""
-    return list(combinations(columns, len(columns) - 1)) if columns else []
+    return hashed.select("h").mapInArrow(compare, "same string").distinct()
+
+
+def _grouped(hashed: DataFrame, wanted: list[tuple[int, int]], *measures: Column) -> DataFrame:
+    """Rows grouped by the values of each set of columns: ``at``, the place of the set in ``wanted``, and ``measures``.
+
+    Each set comes with a second one, whose values are ``other``. Sets are bit masks of column numbers.
+    """
+    listed = F.from_json(F.lit(json.dumps([[_members(s) for s in pair] for pair in wanted])), "array<array<array<int>>>")
+    value = lambda s: F.aggregate(s, F.lit(0).cast("long"), lambda x, c: x.bitwiseXOR(F.get("h", c)))
+    values = F.transform(listed, lambda pair: F.struct(value(pair[0]).alias("value"), value(pair[1]).alias("other")))
+    spread = hashed.select("h", F.posexplode(values).alias("at", "v")).select("h", "at", "v.value", "v.other")
+    return spread.groupBy("at", "value").agg(*measures)
+
+
+def _members(columns: int) -> list[int]:
+    return [k for k in range(columns.bit_length()) if columns >> k & 1]
+
+
+def _smallest_sets(differences: set[int]) -> set[int]:
+    """The minimal sets of columns that share a column with each of ``differences``."""
+    needed: list[int] = []
+    for d in sorted(differences, key=int.bit_count):
+        if not any(n & d == n for n in needed):
+            needed.append(d)
+    found = {0}
+    for d in needed:
+        hit = {s for s in found if s & d}
+        by_column: dict[int, list[int]] = {1 << k: [s for s in hit if s >> k & 1] for k in _members(d)}
+        added = {s | bit for s in found - hit for bit in by_column if not any(h & (s | bit) == h for h in by_column[bit])}
+        found = hit | added
+    return found
 
 
 def functional_dependencies(df: DataFrame) -> DataFrame:
     """Every minimal set of columns that determines another column: ``determinant``, ``dependent``.
 
-    A set determines a column if adding it gives no more combinations of values. Sets are searched level by
-    level. Only those are extended that are no key yet and in which every column adds combinations, since no
-    other set can be part of a minimal determinant. NULL equals itself; repeated rows change nothing.
+    Two rows that agree in some columns and differ in another show that the former do not determine the
+    latter. The minimal sets that no known rows speak against are tested on all rows, and rows that do speak
+    against them rule out further sets, until all that is left has passed. What is kept on the driver are
+    sets of columns, never rows. NULL equals itself; repeated rows change nothing.
     """
     spark, names, path = df.sparkSession, list(df.columns), work_dir(df.sparkSession, "dependencies")
     hashes = F.array(*[F.xxhash64(F.lit(k), column(df, c).isNull(), column(df, c)) for k, c in enumerate(names)])
-    df.select(hashes.alias("h")).distinct().write.parquet(path)
+    # Each row is tested against many sets of columns, so even few rows are dealt out to many tasks.
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.select(hashes.alias("h")).distinct().repartition(tasks).write.parquet(path)
     hashed = spark.read.parquet(path)
     schema = T.StructType([T.StructField("determinant", T.ArrayType(T.StringType())), T.StructField("dependent", T.StringType())])
-    rows = hashed.count()
-    if not rows:
+    if hashed.isEmpty():
         return spark.createDataFrame([], schema)
-    counts: dict[tuple[int, ...], int] = {(): 1}
-    found: list[tuple[list[str], str]] = []
-
-    def determines(columns: tuple[int, ...], other: int) -> bool:
-        return counts[columns] in (rows, counts.get(tuple(sorted((*columns, other)))))
-
-    def collect(columns: tuple[int, ...]) -> None:
-        for other in set(range(len(names))) - set(columns):
-            if determines(columns, other) and not any(determines(part, other) for part in _less_one(columns)):
-                found.append(([names[k] for k in columns], names[other]))
-
-    level = [()]
-    while level:
-        larger = sorted({tuple(sorted((*s, c))) for s in level for c in range(len(names)) if c not in s})
-        counts |= _distinct_counts(hashed, larger)
-        for columns in level:
-            collect(columns)
-        extended = [s for s in larger if all(counts.get(part, rows) < counts[s] for part in _less_one(s))]
-        # A key determines all other columns, so nothing has to be counted for it.
-        for key in (s for s in extended if counts[s] == rows):
-            collect(key)
-        level = [s for s in extended if counts[s] < rows]
+    every, width = (1 << len(names)) - 1, len(names)
+    same = F.concat(*[F.when(F.min(F.get("h", F.lit(k))) == F.max(F.get("h", F.lit(k))), "1").otherwise("0") for k in range(width)])
+
+    def differing(agreements: DataFrame) -> set[int]:
+        return {every & ~int(r["same"][::-1], 2) for r in agreements.select("same").distinct().collect()}
+
+    differences, tested = differing(_agreements(hashed)), set()
+    while True:
+        determinants = {k: _smallest_sets({d & ~(1 << k) for d in differences if d >> k & 1}) for k in range(width)}
+        dependents: dict[int, int] = {}
+        for k, sets in determinants.items():
+            for s in sets:
+                dependents[s] = dependents.get(s, 0) | 1 << k
+        wanted = sorted((s, others) for s, others in dependents.items() if any((s, k) not in tested for k in _members(others)))
+        if not wanted:
+            break
+        groups = _grouped(hashed, wanted, (F.min("other") != F.max("other")).alias("differs"))
+        refuted = [wanted[r["at"]] for r in groups.where("differs").select("at").distinct().collect()]
+        tested |= {(s, k) for s, others in wanted for k in _members(others)}
+        if refuted:
+            differences |= differing(_grouped(hashed, refuted, same.alias("same")))
+    found = [([names[c] for c in _members(s)], names[k]) for k, sets in determinants.items() for s in sorted(sets)]
     return spark.createDataFrame(found, schema)
 
 

@@ -83,3 +83,13 @@ def test_references_between_the_raw_tables(spark, odd_dir):
 def test_batting_survival(spark, request, folder):
     source_dir = request.getfixturevalue(folder)
     assert_same_result(batting_survival(read_raw(spark, source_dir, "ball_by_ball")), source_dir, sql_text("batting_survival"), places=12)
+
+
+def test_dependencies_of_many_independent_columns(spark):
+    # One row of zeros and one row per column that differs from it there alone; the last column copies the first.
+    width = 18
+    rows = [tuple(int(k == at) for k in range(width)) for at in range(width + 1)]
+    names = [f"c{k}" for k in range(width)]
+    df = spark.createDataFrame([(*r, r[0]) for r in rows], ", ".join(f"{n} int" for n in [*names, "copy"]))
+    found = {(tuple(r["determinant"]), r["dependent"]) for r in relations.functional_dependencies(df).collect()}
+    assert found == {(("c0",), "copy"), (("copy",), "c0")}
