@@ -158,3 +158,17 @@ def test_folder_of_part_files_reads_like_a_single_file(spark, odd_dir, tmp_path)
     )
     query.awaitTermination()
     assert spark.table("part_files").count() == raw.count() > 0
+
+
+def test_ingest_keeps_digests_and_no_whole_rows_in_its_state(spark, sf_tiny):
+    work = Path(tempfile.mkdtemp(prefix="crease-stream-state-"))
+    rows = spark.read.parquet(f"{sf_tiny}/ball_by_ball.parquet").limit(50)
+    # Long texts made up for the test, which do not compress well.
+    long_text = F.concat(*[F.sha2(F.concat_ws("-", "match_id", "over_id", "ball_id", F.lit(k)), 512) for k in range(80)])
+    rows.withColumn(rows.columns[7], long_text).write.parquet(str(work / "ball_by_ball.parquet"))
+    stream = streaming.read_delivery_stream(spark, str(work))
+    streaming.ingest_deliveries(stream, str(work / "table"), str(work / "checkpoint"))
+    assert streaming.read_ingested(spark, str(work / "table")).count() == rows.distinct().count()
+    kept = sum(f.stat().st_size for f in (work / "checkpoint" / "state").rglob("*") if f.is_file() and f.suffix != ".crc")
+    texts = sum(len(r[0]) for r in spark.read.parquet(str(work / "ball_by_ball.parquet")).select(rows.columns[7]).collect())
+    assert texts > 400_000 > kept
