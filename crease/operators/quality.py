@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,6 +29,10 @@ def null_check(df: DataFrame, tokens: Iterable[str] = NULL_LIKE_TOKENS) -> DataF
 _col = column
 
 
+def _digest(df: DataFrame, columns: Sequence[str] | None = None) -> Column:
+    return row_digest([column(df, c) for c in (df.columns if columns is None else columns)]).alias("_digest")
+
+
 def _verdict(row_count, distinct_count):
     return F.when(distinct_count < row_count, F.lit(DUPLICATES_FOUND)).otherwise(F.lit(NO_DUPLICATES_FOUND))
 
@@ -38,13 +42,13 @@ def duplicate_check(df: DataFrame, keys: str | Sequence[str] | None = None) -> D
     combinations; NULLs equal) and ``verdict``.
 
     Both counts come from one grouping: rows are grouped by the key (partially, map-side), and the
-    group sizes are summed, so the table is scanned once.
+    group sizes are summed, so the table is scanned once. Whole rows are grouped by their digests.
     """
     if keys is None:
-        key_cols = list(df.columns)
+        key_cols = [_digest(df)]
     else:
-        key_cols = [keys] if isinstance(keys, str) else list(keys)
-    groups = df.groupBy(*[column(df, c) for c in key_cols]).agg(F.count(F.lit(1)).alias("_rows"))
+        key_cols = [column(df, c) for c in ([keys] if isinstance(keys, str) else keys)]
+    groups = df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("_rows"))
     totals = groups.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_count"),

@@ -163,3 +163,16 @@ def test_same_rows_compares_tables_without_an_exchange(spark):
     for other in (rows[1:], [*rows[1:], (2, None)], [*rows[:3], (2, "a")], [*rows[:2], (None, None), (2, "2")], []):
         assert quality.same_rows(df, made(other)) == (4, False)
     assert quality.same_rows(made([]), made([])) == (0, True)
+
+
+def _exchanged(df) -> str:
+    """The lines of the plan that exchange rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return "\n".join(line for line in plan.splitlines() if "hashpartitioning" in line)
+
+
+def test_whole_rows_are_counted_by_their_digests(spark):
+    df = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (None, "1")], "first_column int, second_column string")
+    counted = quality.duplicate_check(df)
+    assert tuple(counted.first()) == (4, 3, quality.DUPLICATES_FOUND)
+    assert "_digest" in _exchanged(counted) and "_column" not in _exchanged(counted)
