@@ -119,15 +119,15 @@ def _union(parts: list[DataFrame]) -> DataFrame:
 
 
 def _row_summary(df: DataFrame, cell_flag) -> DataFrame:
-    """``(row_count, distinct_rows, flagged_cells)`` of one table in one scan: rows are grouped
-    whole (NULLs equal), and the flagged cells of each distinct row are weighted by its copies."""
-    groups = df.groupBy(*[column(df, c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_rows"))
-    flagged = sum((F.when(cell_flag(column(groups, c)), 1).otherwise(0) for c in df.columns), F.lit(0))
-    weighted = groups.select(F.col("_rows"), flagged.cast("long").alias("_flagged"))
-    return weighted.agg(
+    """``(row_count, distinct_rows, flagged_cells)`` of one table in one scan: flagged cells are counted
+    per row, and rows are grouped by their digests (NULLs equal), so no whole row is exchanged."""
+    flagged = sum((F.when(cell_flag(column(df, c)), 1).otherwise(0) for c in df.columns), F.lit(0))
+    rows = df.select(_digest(df), flagged.cast("long").alias("_flagged"))
+    groups = rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_flagged").alias("_flagged"))
+    return groups.agg(
         F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count"),
         F.count(F.lit(1)).alias("distinct_rows"),
-        F.coalesce(F.sum(F.col("_flagged") * F.col("_rows")), F.lit(0)).cast("long").alias("flagged_cells"),
+        F.coalesce(F.sum("_flagged"), F.lit(0)).cast("long").alias("flagged_cells"),
     )
 
 

@@ -176,3 +176,11 @@ def test_whole_rows_are_counted_by_their_digests(spark):
     counted = quality.duplicate_check(df)
     assert tuple(counted.first()) == (4, 3, quality.DUPLICATES_FOUND)
     assert "_digest" in _exchanged(counted) and "_column" not in _exchanged(counted)
+
+
+def test_tables_are_summed_up_by_the_digests_of_their_rows(spark):
+    df = spark.createDataFrame([(1, "NA"), (1, "NA"), (1, None), (None, "1")], "first_column int, second_column string")
+    overview, audit = quality.table_overview({"t": df}), quality.quality_audit({"t": df})
+    assert tuple(overview.first()) == ("t", 4, 2, 2, 1)
+    assert tuple(audit.first())[:2] == ("t", 4) and audit.first()["duplicate_rows"] == 1
+    assert "_column" not in _exchanged(overview) + _exchanged(audit)
