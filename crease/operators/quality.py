@@ -17,6 +17,7 @@ from crease.operators.melt import attribute_name, column, first_per_column, melt
 
 DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
+_MARK_WORDS = 1 << 20
 
 
 def null_check(df: DataFrame, tokens: Iterable[str] = NULL_LIKE_TOKENS) -> DataFrame:
@@ -190,12 +191,33 @@ def rows_with_null(df: DataFrame, column: str) -> DataFrame:
     return df.where(_col(df, column).isNull())
 
 
+def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` that may share their ``keys`` with another row, and those that certainly do not.
+
+    Only hashes of the keys are exchanged. Those found more than once are marked in a table of bits, which
+    every task gets, so the rows themselves stay where they are read. The table has a bounded size: the more
+    keys repeat, the more single rows are taken for repeated ones, which is safe.
+    """
+    keyed = df.withColumn("_code", _digest(df, keys)["h1"])
+    place = F.col("_code").bitwiseAND(F.lit(_MARK_WORDS - 1))
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(_code, 32) & 63 as int))")
+    repeated = keyed.groupBy("_code").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    marks = repeated.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    marked = keyed.join(F.broadcast(marks), place == F.col("_place"), "left")
+    maybe = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(bit) != 0
+    extra = ["_code", "_place", "_bits"]
+    return marked.where(maybe).drop(*extra), marked.where(~maybe).drop(*extra)
+
+
 def drop_repeated_rows(df: DataFrame) -> DataFrame:
     """One copy of each distinct whole row (NULLs equal); rows that differ anywhere all stay."""
-    return df.dropDuplicates()
+    repeated, single = split_repeated(df, df.columns)
+    return single.unionAll(repeated.dropDuplicates())
 
 
 def drop_repeated_keys(df: DataFrame, keys: str | Sequence[str]) -> DataFrame:
     """One whole, unchanged row per distinct key (NULLs equal); which row is kept among rows
     that differ is left open."""
-    return df.dropDuplicates([keys] if isinstance(keys, str) else list(keys))
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    repeated, single = split_repeated(df, keys)
+    return single.unionAll(repeated.dropDuplicates(keys))

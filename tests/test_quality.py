@@ -184,3 +184,13 @@ def test_tables_are_summed_up_by_the_digests_of_their_rows(spark):
     assert tuple(overview.first()) == ("t", 4, 2, 2, 1)
     assert tuple(audit.first())[:2] == ("t", 4) and audit.first()["duplicate_rows"] == 1
     assert "_column" not in _exchanged(overview) + _exchanged(audit)
+
+
+def test_rows_with_keys_of_their_own_are_told_apart_from_repeated_ones(spark):
+    df = spark.range(3000).selectExpr("if(id < 10, null, id) AS k", "id % 7 AS v", "cast(id AS string) AS t")
+    repeated, single = quality.split_repeated(df, ["k"])
+    assert {r["t"] for r in repeated.collect()} >= {str(n) for n in range(10)}
+    assert single.count() > 2900 and single.count() + repeated.count() == 3000
+    assert "hashpartitioning(t" not in _exchanged(single)
+    assert quality.drop_repeated_keys(df, ["k"]).count() == 2991
+    assert quality.drop_repeated_rows(df.unionAll(df)).count() == 3000
