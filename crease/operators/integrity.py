@@ -15,6 +15,7 @@ from crease.functions import normalise_name
 from crease.operators.cleaning import valid_roster
 from crease.operators.league import distinct_matches
 from crease.operators.match_stats import team_per_innings
+from crease.operators.quality import split_repeated
 from crease.sources.schemas import DELIVERY_KEY
 
 PLAYER_ATTRIBUTES = ("player_name", "dob", "batting_hand", "bowling_skill", "country_name")
@@ -106,11 +107,9 @@ def roster_player_mismatches(roster: DataFrame, players: DataFrame) -> DataFrame
 def conflicting_delivery_keys(deliveries: DataFrame) -> DataFrame:
     """Delivery keys found in two or more distinct whole rows (such as later corrections): the
     number of distinct versions, all copies, and the distinct ``runs_scored`` values among them.
-    Whole rows are compared only where the key occurs more than once."""
+    Whole rows are compared only where the key may occur more than once."""
     keys = list(DELIVERY_KEY)
-    repeated = deliveries.groupBy(*keys).count().where("count > 1").select([F.col(k).alias(f"_{k}") for k in keys])
-    same_key = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
-    suspects = deliveries.join(repeated, same_key, "left_semi")
+    suspects, _ = split_repeated(deliveries, keys)
     versions = suspects.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(*keys)
