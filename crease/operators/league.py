@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from crease.functions import percent
 from crease.operators.cleaning import valid_roster
 from crease.operators.match_stats import innings_totals, team_per_innings
+from crease.operators.quality import drop_repeated_rows
 
 
 def distinct_matches(matches: DataFrame) -> DataFrame:
@@ -111,7 +112,7 @@ def season_points_table(deliveries: DataFrame, matches: DataFrame, teams: DataFr
     whatever its case and outer spaces, and a delivery row that is repeated exactly counts once.
     """
     keys = ["match_id", "innings_no"]
-    deliveries = deliveries.distinct()
+    deliveries = drop_repeated_rows(deliveries)
     plain = lambda name: F.upper(F.trim(name))
     winner = F.col("match_winner")
     for side in ("team1", "team2"):
