@@ -135,7 +135,8 @@ def functional_dependencies(df: DataFrame) -> DataFrame:
     df.select(hashes.alias("h")).distinct().repartition(tasks).write.parquet(path)
     hashed = spark.read.parquet(path)
     schema = T.StructType([T.StructField("determinant", T.ArrayType(T.StringType())), T.StructField("dependent", T.StringType())])
-    if hashed.isEmpty():
+    rows = hashed.count()
+    if not rows:
         return spark.createDataFrame([], schema)
     every, width = (1 << len(names)) - 1, len(names)
     same = F.concat(*[F.when(F.min(F.get("h", F.lit(k))) == F.max(F.get("h", F.lit(k))), "1").otherwise("0") for k in range(width)])
@@ -143,7 +144,8 @@ def functional_dependencies(df: DataFrame) -> DataFrame:
     def differing(agreements: DataFrame) -> set[int]:
         return {every & ~int(r["same"][::-1], 2) for r in agreements.select("same").distinct().collect()}
 
-    differences, tested = differing(_agreements(hashed)), set()
+    # Neighbours are found among many rows only, so these are not dealt out as thinly.
+    differences, tested = differing(_agreements(hashed.repartition(rows // 10_000 + 1))), set()
     while True:
         determinants = {k: _smallest_sets({d & ~(1 << k) for d in differences if d >> k & 1}) for k in range(width)}
         dependents: dict[int, int] = {}
