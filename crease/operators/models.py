@@ -12,12 +12,11 @@
 The first two hold out the latest seasons: the model is fitted on earlier seasons only and every metric is
 computed on the held-out ones, per season, as grouped aggregates over the scored rows. Logistic
 regression in Spark ML fits by aggregating gradients over the partitions, so training scales with
-the cluster; the feature table is persisted (memory, spilling to disk) while the model is fitted.
+the cluster; the feature table is stored once, and both fitting and scoring read it.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
@@ -27,6 +26,7 @@ from pyspark.sql import functions as F
 
 from crease.operators.league import distinct_matches
 from crease.operators.match_stats import innings_phase, total_runs
+from crease.session import work_dir
 
 EPSILON = 1e-15
 PRIOR_CHASES = 20.0
@@ -46,6 +46,13 @@ def _held_out_seasons(df: DataFrame, column: str, count: int) -> list[int]:
     return seasons[1:]
 
 
+def _stored(features: DataFrame, purpose: str) -> DataFrame:
+    """``features``, stored in the shared working folder so that they are computed once for fitting and scoring."""
+    path = work_dir(features.sparkSession, purpose)
+    features.write.parquet(path)
+    return features.sparkSession.read.parquet(path)
+
+
 def _log_loss(label: Column, p: Column) -> Column:
     p = F.least(F.greatest(p, F.lit(EPSILON)), F.lit(1 - EPSILON))
     return -(label * F.log(p) + (1 - label) * F.log(1 - p))
@@ -92,13 +99,12 @@ def match_winner_features(matches: DataFrame) -> DataFrame:
 def match_winner_model(matches: DataFrame, holdout_seasons: int = 2) -> DataFrame:
     """Fit on all but the latest ``holdout_seasons`` seasons; per held-out season: matches,
     accuracy, log loss, and the accuracy of the baseline 'the toss winner wins'."""
-    features = match_winner_features(matches).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _stored(match_winner_features(matches), "match-winner")
     held_out = _held_out_seasons(features, "season_year", holdout_seasons)
     train = features.where(~F.col("season_year").isin(held_out))
     test = features.where(F.col("season_year").isin(held_out))
     pipeline = _categorical_pipeline(["team1", "team2", "venue", "toss_choice"], ["team1_won_toss"], "team1_won")
     fitted = pipeline.fit(train)
-    features.unpersist()
     scored = fitted.transform(test)
     p = vector_to_array("probability")[1]
     return (
@@ -155,7 +161,7 @@ def wicket_probability_model(deliveries: DataFrame, holdout_seasons: int = 2) ->
     """
     each = wicket_features(deliveries)
     situation = [c for c in each.columns if c != "weight"]
-    features = each.groupBy(*situation).agg(F.sum("weight").alias("weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    features = _stored(each.groupBy(*situation).agg(F.sum("weight").alias("weight")), "wicket-probability")
     held_out = _held_out_seasons(features, "season", holdout_seasons)
     train = features.where(~F.col("season").isin(held_out))
     test = features.where(F.col("season").isin(held_out))
@@ -163,7 +169,6 @@ def wicket_probability_model(deliveries: DataFrame, holdout_seasons: int = 2) ->
         ["phase"], ["innings", "over", "ball", "batting_position", "runs_before", "wickets_before"], "wicket", "weight"
     )
     fitted = pipeline.fit(train)
-    features.unpersist()
     scored = fitted.transform(test)
     p = vector_to_array("probability")[1]
     return (

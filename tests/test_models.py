@@ -133,3 +133,8 @@ def test_chase_win_probability_beats_the_share_of_won_chases(spark, sf_small):
     won = F.col("chase_won").cast("double")
     ours, baseline = found.agg(F.avg((F.col("win_probability") - won) ** 2), F.avg((F.col("baseline_probability") - won) ** 2)).first()
     assert ours < 0.9 * baseline
+
+
+def test_wicket_situations_are_computed_once(spark, sf_small):
+    scored = queries.wicket_probability_model(spark, sf_small)
+    assert "Window" not in scored._jdf.queryExecution().optimizedPlan().toString()
