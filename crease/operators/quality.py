@@ -6,6 +6,7 @@ null-like counts, repeated rows or keys, distinct values, and values with broken
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,14 +18,27 @@ from crease.operators.melt import attribute_name, column, first_per_column, melt
 
 DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
+INTEGER_TEXT = re.compile("-?[0-9]+")
 _MARK_WORDS = 1 << 20
 
 
 def null_check(df: DataFrame, tokens: Iterable[str] = NULL_LIKE_TOKENS) -> DataFrame:
     """One row with ``<column>_count`` per column: rows that are NULL or whose text, lower-cased,
     equals one of ``tokens`` (no trimming). An empty table gives zeros."""
-    tokens = list(tokens)
-    return df.agg(*[F.count_if(is_null_like(column(df, c), tokens)).alias(f"{c}_count") for c in df.columns])
+    return df.agg(*[F.count_if(flag).alias(f"{c}_count") for c, flag in zip(df.columns, _null_like(df, tokens))])
+
+
+def _null_like(df: DataFrame, tokens: Iterable[str]) -> list[Column]:
+    """Per column of ``df``, whether a cell is null-like; cells become text only where a token can match."""
+    tokens, flags = list(tokens), []
+    for field in df.schema.fields:
+        cell, possible = column(df, field.name), tokens
+        if isinstance(field.dataType, T.IntegralType):
+            possible = [t for t in tokens if INTEGER_TEXT.fullmatch(t)]
+        elif isinstance(field.dataType, T.BooleanType):
+            possible = [t for t in tokens if t in ("true", "false")]
+        flags.append(is_null_like(cell, possible) if possible else cell.isNull())
+    return flags
 
 
 _col = column
@@ -119,10 +133,10 @@ def _union(parts: list[DataFrame]) -> DataFrame:
     return result
 
 
-def _row_summary(df: DataFrame, cell_flag) -> DataFrame:
+def _row_summary(df: DataFrame, flags: Iterable[Column]) -> DataFrame:
     """``(row_count, distinct_rows, flagged_cells)`` of one table in one scan: flagged cells are counted
     per row, and rows are grouped by their digests (NULLs equal), so no whole row is exchanged."""
-    flagged = sum((F.when(cell_flag(column(df, c)), 1).otherwise(0) for c in df.columns), F.lit(0))
+    flagged = sum((flag.cast("int") for flag in flags), F.lit(0))
     rows = df.select(_digest(df), flagged.cast("long").alias("_flagged"))
     groups = rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_rows"), F.sum("_flagged").alias("_flagged"))
     return groups.agg(
@@ -137,7 +151,7 @@ def table_overview(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``duplicate_rows`` (rows minus distinct whole rows)."""
     parts = []
     for table_name, df in tables.items():
-        summary = _row_summary(df, lambda c: c.isNull())
+        summary = _row_summary(df, [column(df, c).isNull() for c in df.columns])
         parts.append(
             summary.select(
                 F.lit(table_name).alias("table_name"),
@@ -156,7 +170,7 @@ def quality_audit(tables: Mapping[str, DataFrame], tokens: Iterable[str] = NULL_
     tokens = list(tokens)
     parts = []
     for table_name, df in tables.items():
-        summary = _row_summary(df, lambda c: is_null_like(c, tokens))
+        summary = _row_summary(df, _null_like(df, tokens))
         duplicate_rows = F.col("row_count") - F.col("distinct_rows")
         parts.append(
             summary.select(

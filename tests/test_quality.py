@@ -194,3 +194,11 @@ def test_rows_with_keys_of_their_own_are_told_apart_from_repeated_ones(spark):
     assert "hashpartitioning(t" not in _exchanged(single)
     assert quality.drop_repeated_keys(df, ["k"]).count() == 2991
     assert quality.drop_repeated_rows(df.unionAll(df)).count() == 3000
+
+
+def test_null_like_cells_become_text_only_where_a_token_can_match(spark):
+    df = spark.createDataFrame([("N/A", 5, True), ("5", None, None), ("true", 7, False)], SMALL)
+    found = quality.null_check(df)
+    assert tuple(found.first()) == (1, 1, 1)
+    assert "cast(b" not in found._jdf.queryExecution().analyzed().toString()
+    assert tuple(quality.null_check(df, ["5", "true"]).first()) == (2, 2, 2)
