@@ -66,6 +66,11 @@ def find_references(tables: Mapping[str, DataFrame], percent: int = 95) -> DataF
     )
 
 
+def _value_hashes(df: DataFrame) -> list[Column]:
+    """A 64-bit hash of each value of a row, which depends on the column; NULL is a value."""
+    return [F.xxhash64(F.lit(k), column(df, c).isNull(), column(df, c)) for k, c in enumerate(df.columns)]
+
+
 def _agreements(hashed: DataFrame) -> DataFrame:
     """Which columns pairs of rows agree in, as ``same``, a text of 0 and 1 per column.
 
@@ -129,7 +134,7 @@ def functional_dependencies(df: DataFrame) -> DataFrame:
     sets of columns, never rows. NULL equals itself; repeated rows change nothing.
     """
     spark, names, path = df.sparkSession, list(df.columns), work_dir(df.sparkSession, "dependencies")
-    hashes = F.array(*[F.xxhash64(F.lit(k), column(df, c).isNull(), column(df, c)) for k, c in enumerate(names)])
+    hashes = F.array(*_value_hashes(df))
     # Each row is tested against many sets of columns, so even few rows are dealt out to many tasks.
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     df.select(hashes.alias("h")).distinct().repartition(tasks).write.parquet(path)
@@ -167,14 +172,25 @@ def functional_dependencies(df: DataFrame) -> DataFrame:
 def column_associations(df: DataFrame) -> DataFrame:
     """Mutual information of every two columns, and the part of the target's entropy that it explains.
 
-    Entropies of all columns and pairs come from one grouping of hashed values, counted before they are
-    exchanged. All rows count and NULL is a value.
+    Entropies of all columns and pairs come from one grouping of hashed values. Each value is hashed once,
+    and the pairs of many rows are counted together before they are exchanged. All rows count and NULL is a
+    value.
     """
     names = list(df.columns)
     pairs = [(a, b) for a in range(len(names)) for b in range(a, len(names))]
-    part = lambda k: (column(df, names[k]).isNull(), column(df, names[k]))
-    values = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.xxhash64(*part(a), *part(b)).alias("value")) for a, b in pairs])
-    counts = df.select(F.inline(values)).groupBy("a", "b", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes = [c.to_numpy() for c in batch.columns]
+            for a, b in pairs:
+                # Hashes differ by column, so those of a pair can be combined in any order.
+                values, n = np.unique(hashes[a] ^ hashes[b] if a != b else hashes[a], return_counts=True)
+                places = [pa.array(np.full(len(n), k, np.int32)) for k in (a, b)]
+                yield pa.RecordBatch.from_arrays([*places, pa.array(values), pa.array(n)], ["a", "b", "value", "n"])
+
+    hashed = df.select(*[h.alias(f"h{k}") for k, h in enumerate(_value_hashes(df))])
+    counted = hashed.mapInArrow(count, "a int, b int, value long, n long")
+    counts = counted.groupBy("a", "b", "value").agg(F.sum("n").alias("n"))
     log_sum = F.sum(F.col("n") * F.log(F.col("n").cast("double")))
     entropies = counts.groupBy("a", "b").agg(
         F.when(F.count(F.lit(1)) == 1, F.lit(0.0)).otherwise(F.log(F.sum("n").cast("double")) - log_sum / F.sum("n")).alias("h")

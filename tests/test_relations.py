@@ -93,3 +93,11 @@ def test_dependencies_of_many_independent_columns(spark):
     df = spark.createDataFrame([(*r, r[0]) for r in rows], ", ".join(f"{n} int" for n in [*names, "copy"]))
     found = {(tuple(r["determinant"]), r["dependent"]) for r in relations.functional_dependencies(df).collect()}
     assert found == {(("c0",), "copy"), (("copy",), "c0")}
+
+
+def test_associations_of_a_wide_table(spark):
+    names = [f"c{k}" for k in range(60)]
+    df = spark.createDataFrame([tuple(str(row % (k % 3 + 1)) for k in range(60)) for row in range(12)], names).coalesce(1)
+    found = {(r["attribute"], r["target"]): r["explained"] for r in relations.column_associations(df).collect()}
+    assert len(found) == 60 * 59
+    assert found["c0", "c3"] is None and found["c1", "c4"] == pytest.approx(1) and found["c1", "c2"] == pytest.approx(0)
