@@ -65,10 +65,13 @@ def orphan_deliveries(deliveries: DataFrame, matches: DataFrame, roster: DataFra
 def placeholder_roster_rows(roster: DataFrame) -> DataFrame:
     """Per season with placeholder rows (``player_match_sk = -1``): how many, and how many repeat
     the (match, player) of a real roster row."""
-    real = valid_roster(roster).select("match_id", "player_id").distinct().withColumn("_real", F.lit(True))
+    keys = ["match_id", "player_id"]
     placeholders = roster.where(F.col("player_match_sk") == -1)
+    # Real rows are reduced to the keys of placeholders first, so no task keeps the keys of a whole roster.
+    shadowed = valid_roster(roster).select(keys).join(placeholders.select(keys).distinct(), keys, "left_semi")
+    real = shadowed.distinct().withColumn("_real", F.lit(True))
     return (
-        placeholders.join(real, ["match_id", "player_id"], "left")
+        placeholders.join(real, keys, "left")
         .groupBy("season_year")
         .agg(
             F.count(F.lit(1)).alias("placeholder_rows"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from crease import queries
+from crease.operators import integrity
 from crease.reference_sql import sql_text
 from tests.oracle import assert_same_result
 
@@ -53,3 +54,10 @@ def test_winner_in_another_case_gets_its_points(spark, sf_small):
     shouted = read("match_details").withColumn("match_winner", F.concat(F.upper("match_winner"), F.lit(" ")))
     tables = [season_points_table(read("ball_by_ball"), m, read("team")).collect() for m in (read("match_details"), shouted)]
     assert tables[0] == tables[1] and sum(r.won for r in tables[0]) > 0
+
+
+def test_placeholders_are_compared_with_the_rows_they_may_shadow_only(spark):
+    rows = [(-1, 1, 7, 2008), (-1, 1, 8, 2008), (3, 1, 7, 2008), (3, 1, 7, 2008), (4, 2, 8, 2008), (None, 1, 8, 2008), (-1, None, 7, 2009), (5, None, 7, 2009)]
+    found = integrity.placeholder_roster_rows(spark.createDataFrame(rows, "player_match_sk long, match_id long, player_id long, season_year int"))
+    assert {tuple(r) for r in found.collect()} == {(2008, 2, 1), (2009, 1, 0)}
+    assert "LeftSemi" in found._jdf.queryExecution().optimizedPlan().toString()
