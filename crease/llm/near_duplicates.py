@@ -45,7 +45,7 @@ def token_counts(docs: DataFrame, size: int) -> np.ndarray:
         for batch in batches:
             for _, _, data, offsets in hashing.text_slices(batch.column(0), SLICE_BYTES):
                 found, _ = hashing.shingles(hashing.words(data, offsets), size)
-                table += np.bincount((found >> _BUCKET_SHIFT).astype(np.int64), minlength=len(table))
+                np.add.at(table, (found >> _BUCKET_SHIFT).astype(np.int64), 1)
         yield packed({k: part for k, part in enumerate(table.reshape(_SLICES, -1))})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

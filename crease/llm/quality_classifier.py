@@ -174,9 +174,9 @@ def _statistics_of(texts: pa.Array) -> np.ndarray:
 def quality(model: QuadraticDiscriminant, text: Column | str = "text") -> Column:
     """The score of a text, 0 to 1; higher means better."""
 
-    @F.pandas_udf("double")
-    def scored(texts):
-        return texts.__class__(model.score(_statistics_of(pa.array(texts, pa.large_string(), from_pandas=True))))
+    @F.arrow_udf("double")
+    def scored(texts: pa.Array) -> pa.Array:
+        return pa.array(model.score(_statistics_of(texts)))
 
     return scored(text)
 
