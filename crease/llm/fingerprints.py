@@ -25,6 +25,8 @@ from crease.llm import hashing
 SHINGLE = 20
 #: One in so many hashes is retained: on average a hash per 16 bytes of text.
 ONE_IN = 16
+#: Texts hashed at once; the hashes of a slice take some hundred times its bytes.
+SLICE_BYTES = 1 << 16
 
 
 def retained(data: np.ndarray, offsets: np.ndarray, shingle: int = SHINGLE, one_in: int = ONE_IN) -> list[np.ndarray]:
@@ -59,10 +61,21 @@ def merge(first: str, second: str) -> str:
 
 def containment(inner: str, outer: str) -> float:
     """The estimated share of the first text's shingles that the second text has too."""
-    if inner == outer:
+    return _share(decode(inner), decode(outer))
+
+
+def _share(own: np.ndarray, others: np.ndarray) -> float:
+    if np.array_equal(own, others):
         return 1.0
-    own = decode(inner)
-    return len(np.intersect1d(own, decode(outer), assume_unique=True)) / max(len(own), 1)
+    return len(np.intersect1d(own, others, assume_unique=True)) / max(len(own), 1)
+
+
+def _retained_in(texts: pa.Array) -> list[np.ndarray]:
+    return [h for _, _, data, offsets in hashing.text_slices(texts, SLICE_BYTES) for h in retained(data, offsets)]
+
+
+def _encoded(found: list[np.ndarray]) -> pa.Array:
+    return pa.array([encode(h) for h in found], pa.string())
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -70,8 +83,7 @@ def fingerprint(text: Column | str) -> Column:
 
     @F.arrow_udf("string")
     def taken(texts: pa.Array) -> pa.Array:
-        slices = hashing.text_slices(texts)
-        return pa.array([encode(h) for _, _, data, offsets in slices for h in retained(data, offsets)], pa.string())
+        return _encoded(_retained_in(texts))
 
     return taken(text)
 
@@ -89,7 +101,21 @@ def likeness(fingerprints: Column | str, others: Column | str) -> Column:
 def compare_texts(rows: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
     """``rows`` with ``fingerprint`` of ``text`` and, for each other text column, its fingerprint and likeness.
 
-    ``others`` maps a name to a column; its results are ``<name>_fingerprint`` and ``near_<name>``.
+    ``others`` maps a name to a column; its results are ``<name>_fingerprint`` and ``near_<name>``. All are
+    computed together, so that each task needs one Python worker and fingerprints are not sent back to it.
     """
-    prints = {"fingerprint": fingerprint(text)} | {f"{name}_fingerprint": fingerprint(column) for name, column in others.items()}
-    return rows.withColumns(prints).withColumns({f"near_{name}": likeness("fingerprint", f"{name}_fingerprint") for name in others})
+    names = ["fingerprint", *(f"{name}_fingerprint" for name in others), *(f"near_{name}" for name in others)]
+    kinds = ["string"] * (len(others) + 1) + ["double"] * len(others)
+
+    @F.arrow_udf(", ".join(f"`{name}` {kind}" for name, kind in zip(names, kinds)))
+    def compared(*columns: pa.Array) -> pa.Array:
+        own = _retained_in(columns[0])
+        prints, near = [_encoded(own)], []
+        for column in columns[1:]:
+            found = _retained_in(column)
+            prints.append(_encoded(found))
+            near.append(pa.array([_share(a, b) for a, b in zip(own, found)], pa.float64()))
+        return pa.StructArray.from_arrays(prints + near, names)
+
+    found = rows.withColumn("_compared", compared(text, *others.values()))
+    return found.withColumns({name: F.col("_compared")[name] for name in names}).drop("_compared")

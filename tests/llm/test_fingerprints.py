@@ -46,3 +46,9 @@ def test_the_union_stands_for_both_texts(found):
 def test_an_empty_table(spark):
     rows = spark.createDataFrame([], "text string, other string")
     assert fingerprints.compare_texts(rows, "text", {"other": "other"}).collect() == []
+
+
+def test_a_comparison_runs_in_one_python_worker_per_task(spark):
+    rows = spark.createDataFrame([("a text", "another", "a third")], "text string, other string, third string")
+    plan = fingerprints.compare_texts(rows, "text", {"other": "other", "third": "third"})._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
