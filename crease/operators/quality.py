@@ -20,6 +20,7 @@ DUPLICATES_FOUND = "Duplicates Found"
 NO_DUPLICATES_FOUND = "No Duplicates Found"
 INTEGER_TEXT = re.compile("-?[0-9]+")
 _MARK_WORDS = 1 << 20
+_MARK_SHIFTS = (32, 38, 44, 50)
 
 
 def null_check(df: DataFrame, tokens: Iterable[str] = NULL_LIKE_TOKENS) -> DataFrame:
@@ -210,15 +211,22 @@ def split_repeated(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataF
 
     Only hashes of the keys are exchanged. Those found more than once are marked in a table of bits, which
     every task gets, so the rows themselves stay where they are read. The table has a bounded size: the more
-    keys repeat, the more single rows are taken for repeated ones, which is safe.
+    keys repeat, the more single rows are taken for repeated ones, which is safe. A key has four bits of one
+    word, so that few single rows are, even when a word holds several keys.
+
+    Hashes are dealt before they are counted, since hardly any repeats within the part of a table that one task
+    reads: counting them there would hold them all in memory and spare nothing. They are dealt to all shuffle
+    partitions, which are not merged, so that each counts few.
     """
     keyed = df.withColumn("_code", _digest(df, keys)["h1"])
     place = F.col("_code").bitwiseAND(F.lit(_MARK_WORDS - 1))
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(_code, 32) & 63 as int))")
-    repeated = keyed.groupBy("_code").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
-    marks = repeated.groupBy(place.alias("_place")).agg(F.bit_or(bit).alias("_bits"))
+    bits = F.expr(" | ".join(f"shiftleft(1L, cast(shiftrightunsigned(_code, {k}) & 63 as int))" for k in _MARK_SHIFTS))
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    codes = keyed.select("_code").repartition(parts, "_code")
+    repeated = codes.groupBy("_code").agg(F.count(F.lit(1)).alias("_rows")).where("_rows > 1")
+    marks = repeated.groupBy(place.alias("_place")).agg(F.bit_or(bits).alias("_bits"))
     marked = keyed.join(F.broadcast(marks), place == F.col("_place"), "left")
-    maybe = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(bit) != 0
+    maybe = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(bits) == bits
     extra = ["_code", "_place", "_bits"]
     return marked.where(maybe).drop(*extra), marked.where(~maybe).drop(*extra)
 

@@ -202,3 +202,18 @@ def test_null_like_cells_become_text_only_where_a_token_can_match(spark):
     assert tuple(found.first()) == (1, 1, 1)
     assert "cast(b" not in found._jdf.queryExecution().analyzed().toString()
     assert tuple(quality.null_check(df, ["5", "true"]).first()) == (2, 2, 2)
+
+
+def test_few_single_rows_are_taken_for_repeated_ones(spark, monkeypatch):
+    monkeypatch.setattr(quality, "_MARK_WORDS", 256)
+    rows = spark.range(10_000).unionAll(spark.range(1_000))
+    repeated, single = quality.split_repeated(rows, ["id"])
+    found, alone = {r.id for r in repeated.collect()}, [r.id for r in single.collect()]
+    assert found >= set(range(1_000)) and len(found) < 1_200
+    assert sorted([*found, *alone]) == list(range(10_000))
+
+
+def test_key_hashes_are_dealt_before_they_are_counted(spark):
+    rows = spark.range(10)
+    plan = quality.split_repeated(rows, ["id"])[1]._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate(keys=[_code") < plan.index("Exchange hashpartitioning(_code")
