@@ -89,6 +89,22 @@ def test_empty_season_content_clears_only_that_season(spark):
     assert read_table(spark, path, df.schema, "season_year", 2008).count() == 0
 
 
+def test_several_seasons_are_replaced_without_counting_their_rows(spark, monkeypatch):
+    path = f"{_root()}/t"
+    df = spark.createDataFrame([(1, 2008), (2, 2008), (3, 2009), (4, 2010)], "v int, season_year int")
+
+    def observe(*_args):
+        raise AssertionError("every row would be counted on its way to the writer")
+
+    monkeypatch.setattr(type(df), "observe", observe)
+    write_table(df, path, "season_year", seasons=[2008, 2009, 2010, 2011])
+    for _ in range(2):
+        write_table(df.where("v = 1"), path, "season_year", seasons=[2008, 2009, 2011])
+        rows = read_table(spark, path, df.schema).collect()
+        assert sorted((r.v, r.season_year) for r in rows) == [(1, 2008), (4, 2010)]
+        assert read_table(spark, path, df.schema, "season_year", 2011).count() == 0
+
+
 def test_backfill_resumes_without_redoing_finished_seasons(spark, sf_tiny):
     root = _root()
     jobs.refresh_season(spark, sf_tiny, root, 2008)
