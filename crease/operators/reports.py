@@ -66,8 +66,8 @@ def runs_by_batter(
     player_rows = _copies(players, ["player_id", "player_name"], "player_copies")
 
     per_player = (
-        per_batter_match.join(match_rows, match_keys)
-        .join(roster_rows, [*match_keys, "player_id"])
+        per_batter_match.join(roster_rows, [*match_keys, "player_id"])
+        .join(match_rows, match_keys)
         .groupBy("player_id", "season_year")
         .agg(F.sum(F.col("runs") * F.col("match_copies") * F.col("roster_copies")).alias("runs"))
     )
@@ -208,19 +208,16 @@ def runs_in_wins_by_season(
     player_rows = _copies(players, ["player_id", "player_name"], "player_copies")
     measures = ["runs", "scored_balls", "balls"]
 
-    in_wins = (
-        per_batter_match.join(roster_rows, [*match_keys, "player_id"])
-        .join(match_rows, match_keys)
-        .where(F.col("match_winner") == F.col("player_team"))
-        .groupBy("player_id", *match_keys)
-        .agg(
-            *[F.sum(F.col(m) * F.col("roster_copies") * F.col("match_copies")).alias(m) for m in measures]
-        )
-    )
+    # Only the winners' roster meets the deliveries, and the result is summed once, by name: a sum by player and
+    # match would keep nearly every row in memory to merge next to none.
+    winners = roster_rows.join(
+        match_rows.withColumnRenamed("match_winner", "player_team"), [*match_keys, "player_team"]
+    ).select(*match_keys, "player_id", (F.col("roster_copies") * F.col("match_copies")).alias("copies"))
     per_name_match = (
-        in_wins.join(player_rows, "player_id")
+        per_batter_match.join(winners, [*match_keys, "player_id"])
+        .join(player_rows, "player_id")
         .groupBy("player_name", *match_keys)
-        .agg(*[F.sum(F.col(m) * F.col("player_copies")).alias(m) for m in measures])
+        .agg(*[F.sum(F.col(m) * F.col("copies") * F.col("player_copies")).alias(m) for m in measures])
     )
     return (
         per_name_match.groupBy("player_name", "season_year")

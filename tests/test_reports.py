@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from crease import queries
+from crease.operators import reports
 from crease.reference_sql import sql_text
+from crease.sources.raw import read_raw
 from tests.oracle import assert_same_result
 
 SEASON_QUERIES = [
@@ -51,3 +53,11 @@ def test_reports_are_sorted(spark, sf_small):
 def test_season_must_be_an_int(spark, sf_small):
     with pytest.raises(TypeError):
         queries.toss_impact(spark, sf_small, "2008")
+
+
+def test_runs_in_wins_sum_the_players_of_each_match_once(spark, sf_tiny):
+    t = {name: read_raw(spark, sf_tiny, name) for name in ("ball_by_ball", "player_match", "player", "match_details")}
+    found = reports.runs_in_wins_by_season(t["ball_by_ball"], t["player_match"], t["player"], t["match_details"])
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    # Deliveries, roster, matches and players are summed before they meet; then names by match, and by season.
+    assert plan.count("Aggregate [") == 6
